@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 def _half_away(total_sql: str, count_sql: str, digits: int) -> Column:
     """round(total / count, digits) half away from zero, exactly, for a decimal(38,0) total."""
     scale = 10 ** digits
+    # The sign is applied to the integer quotient, so a mean that rounds to zero is 0.0,
+    # never -0.0.
     return F.expr(
-        f"CAST(sign({total_sql}) * ((abs({total_sql}) * {2 * scale} + {count_sql}) "
-        f"div (2 * {count_sql})) AS DOUBLE) / {scale}"
+        f"CAST(CASE WHEN {total_sql} < 0 THEN -1 ELSE 1 END "
+        f"* ((abs({total_sql}) * {2 * scale} + {count_sql}) div (2 * {count_sql})) AS DOUBLE) / {scale}"
     )
 
 
