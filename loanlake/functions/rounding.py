@@ -24,6 +24,12 @@ def _half_away(total_sql: str, count_sql: str, digits: int) -> Column:
     )
 
 
+def rounded_mean_of_sums(total: str, count: str, digits: int) -> Column:
+    """round(total / count) half away from zero, from an exact integer total and a count
+    kept in columns (for summaries merged from partial sums); null when count is 0."""
+    return F.when(F.col(count) > 0, _half_away(f"CAST(`{total}` AS DECIMAL(38,0))", f"`{count}`", digits))
+
+
 def rounded_int_mean(column: str, digits: int = 2) -> Column:
     """Exact mean of an integer column rounded half away from zero; null when no value."""
     total = f"CAST(sum(`{column}`) AS DECIMAL(38,0))"
