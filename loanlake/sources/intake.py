@@ -36,3 +36,14 @@ def read_intake_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_call_exports_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Nightly call exports as raw text rows plus ``export_file`` and ``line_no``."""
     return _read_csv_text(spark, path, RAW_CALL_SCHEMA, "export_file")
+
+
+def read_jsonl_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """JSON-lines files as ``file_name, line_no, line`` rows, one per line, unparsed.
+
+    The text reader keeps lines whole (no trimming); it gives no line numbers, so
+    ``line_no`` is null and lines keep their file order only within one read split.
+    """
+    df = spark.read.text(path)
+    return df.select(F.col("_metadata.file_path").alias("file_name"),
+                     F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))

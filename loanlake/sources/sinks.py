@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -39,15 +39,17 @@ def write_csv_export(df: DataFrame, path: str) -> str:
 
 
 def publish_values(values: DataFrame, value_column: str, path: str | None = None,
-                   kafka_options: dict[str, str] | None = None, topic: str | None = None) -> DataFrame:
-    """Publish each row's text as one keyless UTF-8 message.
+                   kafka_options: dict[str, str] | None = None, topic: str | None = None) -> int:
+    """Publish each row's text as one keyless UTF-8 message; return the number sent.
 
     With ``kafka_options`` the messages go to the topic through Spark's Kafka sink;
     otherwise they are appended, as a ``value`` binary column, to the Parquet folder
-    ``path`` that stands in for the topic. Returns the published messages, whose count
-    is the number sent.
+    ``path`` that stands in for the topic. The count is observed during the write
+    itself, so the values are computed once.
     """
-    messages = values.select(F.encode(F.col(value_column), "UTF-8").alias("value"))
+    sent = Observation("published")
+    messages = (values.select(F.encode(F.col(value_column), "UTF-8").alias("value"))
+                .observe(sent, F.count(F.lit(1)).alias("messages")))
     if kafka_options is not None:
         writer = messages.write.format("kafka").options(**kafka_options)
         if topic:
@@ -57,4 +59,4 @@ def publish_values(values: DataFrame, value_column: str, path: str | None = None
         messages.write.mode("append").parquet(path)
     else:
         raise ValueError("give a Parquet path or Kafka options to publish to")
-    return messages
+    return int(sent.get["messages"])
