@@ -158,10 +158,15 @@ def top_customers_by_requested_amount(clean: DataFrame, k: int = 100) -> DataFra
     )
 
 
-def approx_distinct_customers_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per event date and region (HyperLogLog++ sketches)."""
+def approx_distinct_customers_daily(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per event date and region.
+
+    Each task builds a mergeable HLL sketch per group (2^lg_k slots, about 0.8% error at
+    lg_k=14); small groups stay in the sketch's exact coupon list, so they do not suffer
+    the register collisions that make HyperLogLog++ miss by one on tiny counts.
+    """
     return clean.groupBy("event_date", "region_code").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers_estimate"),
         F.count(F.lit(1)).alias("applications_count"),
     )
 

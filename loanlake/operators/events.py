@@ -120,10 +120,10 @@ def documents_by_type_status(flat: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers (HyperLogLog++) and exact messages per region."""
+def approx_distinct_customers(parsed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers (mergeable HLL sketches) and exact messages per region."""
     return parsed.groupBy("region_code").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers_estimate"),
         F.count(F.lit(1)).alias("messages_count"),
     )
 
