@@ -45,31 +45,42 @@ def holds_object(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def parse_event(text: Column) -> Column:
-    """Parse event text into a struct of typed event fields (all null when unusable).
-
-    Struct fields: application_id, customer_id, region_code, loan_amount, term_months,
-    score, risk_level, decision_status, submitted_at, submitted_ts, documents
-    (array of struct<type, status>, a null element kept null) and documents_count.
-    """
-    j = F.when(holds_object(text), F.from_json(text, _PARSE_SCHEMA))
+def parse_event_json(text: Column) -> Column:
+    """The raw parse of event text: a struct with VARIANT text fields, null when the text
+    is not valid UTF-8 opening with one complete JSON object. Select it once into a
+    column and read it with ``event_fields`` in a later projection, so that the JSON
+    is parsed once per message (Spark keeps the two projections apart because merging
+    them would repeat the parse)."""
+    return F.when(holds_object(text), F.from_json(text, _PARSE_SCHEMA))
+
+
+def event_fields(j: Column) -> dict[str, Column]:
+    """Typed event fields from a ``parse_event_json`` column, by flat name:
+    application_id, customer_id, region_code, loan_amount, term_months, score,
+    risk_level, decision_status, submitted_at, submitted_ts, documents (array of
+    struct<type, status>, a null element kept null) and documents_count."""
     docs = F.transform(j["documents"], lambda d: F.when(d.isNotNull(), F.struct(
         _json_text(d["type"]).alias("type"), _json_text(d["status"]).alias("status"))))
     submitted_at = _json_text(j["submitted_at"])
-    return F.struct(
-        _json_text(j["application_id"]).alias("application_id"),
-        _json_text(j["customer"]["customer_id"]).alias("customer_id"),
-        _json_text(j["customer"]["region"]).alias("region_code"),
-        j["loan"]["amount"].alias("loan_amount"),
-        j["loan"]["term_months"].alias("term_months"),
-        j["scoring"]["score"].alias("score"),
-        _json_text(j["scoring"]["risk_level"]).alias("risk_level"),
-        _json_text(j["decision_status"]).alias("decision_status"),
-        submitted_at.alias("submitted_at"),
-        parse_iso_timestamp(submitted_at).alias("submitted_ts"),
-        docs.alias("documents"),
-        F.when(j["documents"].isNotNull(), F.size(j["documents"])).alias("documents_count"),
-    )
+    return {
+        "application_id": _json_text(j["application_id"]),
+        "customer_id": _json_text(j["customer"]["customer_id"]),
+        "region_code": _json_text(j["customer"]["region"]),
+        "loan_amount": j["loan"]["amount"],
+        "term_months": j["loan"]["term_months"],
+        "score": j["scoring"]["score"],
+        "risk_level": _json_text(j["scoring"]["risk_level"]),
+        "decision_status": _json_text(j["decision_status"]),
+        "submitted_at": submitted_at,
+        "submitted_ts": parse_iso_timestamp(submitted_at),
+        "documents": docs,
+        "documents_count": F.when(j["documents"].isNotNull(), F.size(j["documents"])),
+    }
+
+
+def event_application_id(text: Column) -> Column:
+    """Only the application id of event text (a JSON string), else null."""
+    return _json_text(parse_event_json(text)["application_id"])
 
 
 def iso_utc_text(ts: Column) -> Column:

@@ -79,6 +79,22 @@ def rejected_applications(enriched: DataFrame) -> DataFrame:
     return enriched.filter(~is_valid()).select(*ENRICHED_COLUMNS).distinct()
 
 
+def has_required_text() -> Column:
+    """The required-field check stated on the raw text columns.
+
+    It keeps a superset of the clean rows (the time must still parse) and is made of
+    plain comparisons, so Spark hands it to the Parquet scan as pushed filters.
+    """
+    return (F.col("application_id").isNotNull() & (F.col("application_id") != F.lit(""))
+            & F.col("region_code").isNotNull() & (F.col("region_code") != F.lit(""))
+            & F.col("event_time").isNotNull())
+
+
+def clean_from_raw(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
+    """Clean rows straight from raw intake lines, with the raw-text check pushed down."""
+    return clean_applications(enriched_from_raw(raw.filter(has_required_text()), keep_lineage))
+
+
 def enriched_from_raw(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
     """Typing and enrichment of raw intake lines in one projection."""
     return enrich_applications(type_applications(raw, keep_lineage=keep_lineage))

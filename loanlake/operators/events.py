@@ -10,17 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.events import decode_value, encode_event, holds_object, parse_event
+from loanlake.functions.events import (
+    decode_value, encode_event, event_application_id, event_fields, holds_object, parse_event_json,
+)
 from loanlake.schemas import EVENT_FIELD_COLUMNS, EVENT_SUMMARY_KEYS, FLAT_EVENT_COLUMNS
 
 PARSED_COLUMNS = EVENT_FIELD_COLUMNS + ["documents_count"]
 
 
 def parse_texts(df: DataFrame, text: F.Column, keep: list[str]) -> DataFrame:
-    """Parse event text; keeps ``keep`` columns, the event fields and ``documents``."""
-    return (df.select(*keep, parse_event(text).alias("e"))
-            .select(*keep, *[F.col(f"e.{c}").alias(c) for c in PARSED_COLUMNS],
-                    F.col("e.documents").alias("documents")))
+    """Parse event text; keeps ``keep`` columns, the event fields and ``documents``.
+
+    Two projections: the JSON is parsed once into a column, then read field by field.
+    """
+    fields = event_fields(F.col("_j"))
+    return (df.select(*keep, parse_event_json(text).alias("_j"))
+            .select(*keep, *[fields[c].alias(c) for c in PARSED_COLUMNS],
+                    fields["documents"].alias("documents")))
 
 
 def parse_messages(snapshot: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
@@ -72,7 +78,7 @@ def bad_messages(snapshot: DataFrame) -> DataFrame:
     """Messages carrying no usable event, with the first reason that applies."""
     value = F.col("msg_value")
     text = decode_value(value)
-    app_id = parse_event(text)["application_id"]
+    app_id = event_application_id(text)
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.length(value) == 0, F.lit("empty_value"))
               .when(~holds_object(text), F.lit("not_an_object"))
@@ -106,7 +112,7 @@ def republished_copies(snapshot: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("copies"), F.min("broker_ts").alias("first_broker_ts"),
                      F.max("broker_ts").alias("last_broker_ts"))
                 .filter(F.col("copies") >= 2))
-    return repeated.select("msg_value", parse_event(decode_value(value))["application_id"]
+    return repeated.select("msg_value", event_application_id(decode_value(value))
                            .alias("application_id"), "copies", "first_broker_ts", "last_broker_ts")
 
 

@@ -27,7 +27,8 @@ def enriched_applications(spark: SparkSession, root: str, lineage: bool = False)
 
 
 def clean_applications(spark: SparkSession, root: str, lineage: bool = False) -> DataFrame:
-    return apps.clean_applications(enriched_applications(spark, root, lineage))
+    """Clean rows; the required-field check on the raw text reaches the Parquet scan."""
+    return apps.clean_from_raw(raw_applications(spark, root), keep_lineage=lineage)
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -17,3 +17,4 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
+

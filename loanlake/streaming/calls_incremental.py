@@ -28,27 +28,36 @@ STORED_SCHEMA = StructType(
     CALL_TABLE_SCHEMA.fields + [StructField("export_file", StringType()), StructField("line_no", LongType()),
                                 StructField("bucket", IntegerType())])
 
-#: Number of hash buckets of the stored table.
+#: Number of hash buckets of the stored table; size it so that one bucket holds about
+#: a gigabyte (a 1 TB table: about 1024 buckets).
 DEFAULT_BUCKETS = 64
 
 
 def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("call_id"), F.lit(buckets)).cast("int")
+    """The bucket of a call id: Spark's own hash partitioning of ``call_id`` over
+    ``buckets`` partitions, so a table repartitioned on ``call_id`` into that many
+    partitions holds exactly one bucket per task."""
+    return F.pmod(F.hash("call_id"), F.lit(buckets)).cast("int")
 
 
 def merge_exports(batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of export rows into the keyed table (idempotent)."""
     spark = batch.sparkSession
-    latest = (calls.latest_calls_by_key(calls.type_calls(batch))
-              .withColumn("bucket", _bucket(buckets)).checkpoint(eager=True))
-    # Bucket numbers are bounded by ``buckets``; they select the partitions to replace.
-    touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = read_if_exists(spark, table_path, STORED_SCHEMA).filter(F.col("bucket").isin(touched))
-    merged = (calls.latest_calls_by_key(stored.select(*TABLE_COLUMNS).unionByName(latest.select(*TABLE_COLUMNS)))
-              .withColumn("bucket", _bucket(buckets)).checkpoint(eager=True))
-    overwrite_partitions(merged, table_path, "bucket")
+    latest = calls.latest_calls_by_key(calls.type_calls(batch)).persist()
+    try:
+        # Bucket numbers are bounded by ``buckets``; they select the partitions to replace.
+        touched = [r[0] for r in latest.select(_bucket(buckets)).distinct().collect()]
+        if not touched:
+            return
+        stored = (read_if_exists(spark, table_path, STORED_SCHEMA)
+                  .filter(F.col("bucket").isin(touched)).select(*TABLE_COLUMNS))
+        # Cut the lineage from the stored files before they are replaced.
+        merged = (calls.latest_calls_by_key(stored.unionByName(latest.select(*TABLE_COLUMNS))
+                                            .repartition(buckets, "call_id"))
+                  .withColumn("bucket", _bucket(buckets)).checkpoint(eager=True))
+        overwrite_partitions(merged, table_path, "bucket")
+    finally:
+        latest.unpersist()
 
 
 def load_call_exports(spark: SparkSession, landing: str, table_path: str, checkpoint: str,

@@ -3,14 +3,17 @@
 Late lines may land in files dated days after their event, so an arriving file can touch
 any earlier date. Each micro-batch rewrites only the dates its lines touch:
 
-1. the batch's clean rows are reduced to exact partial sums per summary group *and
-   source file* (integer and decimal sums, so merging never loses precision);
-2. for the touched dates, the stored partials of the batch's own files are replaced by
-   the new ones (a replayed batch therefore replaces itself and never double counts);
+1. the batch's clean rows are reduced to exact partial sums per summary group (integer
+   and decimal sums, so merging never loses precision), tagged with the batch id;
+2. for each touched date, the stored partials of earlier batches are compacted into one
+   base row per group and the rows of this batch id are replaced by the new ones; the
+   stream replays a failed batch with exactly the same files and only the last batch is
+   ever replayed, so a replay replaces itself and never double counts;
 3. the touched date partitions of both the partials table and the summary are replaced
    with dynamic partition overwrite; other dates are not rewritten.
 
-Progress (processed files) is kept in the stream's checkpoint.
+A date's partials stay bounded by about twice its number of groups, however many files
+arrive for it. Progress (processed files) is kept in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from loanlake.streaming.tables import overwrite_partitions, read_if_exists
 PARTIALS_SCHEMA = StructType([
     StructField("region_code", StringType()), StructField("product_type", StringType()),
     StructField("risk_level", StringType()), StructField("decision_status", StringType()),
-    StructField("source_file", StringType()),
+    StructField("batch_id", LongType()),
     StructField("n", LongType()), StructField("requested_sum", LongType()),
     StructField("approved_sum", LongType()), StructField("score_sum", LongType()),
     StructField("score_n", LongType()), StructField("time_sum", LongType()),
@@ -54,9 +57,13 @@ SUMMARY_COLUMNS = DAILY_KEYS + ["applications_count", "requested_amount_sum", "a
                                 "avg_credit_score", "avg_processing_time_sec", "avg_approval_rate_amount"]
 
 
-def file_partials(clean: DataFrame) -> DataFrame:
-    """Exact partial sums per summary group and source file."""
-    return clean.groupBy(*DAILY_KEYS, "source_file").agg(
+SUM_COLUMNS = ["n", "requested_sum", "approved_sum", "score_sum", "score_n", "time_sum", "time_n",
+               "ratio_sum", "ratio_n"]
+
+
+def batch_partials(clean: DataFrame, batch_id: int) -> DataFrame:
+    """Exact partial sums per summary group of one batch's clean rows."""
+    return clean.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("requested_amount").alias("requested_sum"),
         F.sum("approved_amount").alias("approved_sum"),
@@ -64,7 +71,16 @@ def file_partials(clean: DataFrame) -> DataFrame:
         F.sum("processing_time_sec").alias("time_sum"), F.count("processing_time_sec").alias("time_n"),
         F.sum(F.col("approval_rate_amount").cast("decimal(22,12)")).cast("decimal(38,12)").alias("ratio_sum"),
         F.count("approval_rate_amount").alias("ratio_n"),
-    ).select(*PARTIALS_SCHEMA.fieldNames())
+    ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*PARTIALS_SCHEMA.fieldNames())
+
+
+def compact(partials: DataFrame) -> DataFrame:
+    """One base row per group (batch id -1) holding the sums of the given partials."""
+    return (partials.groupBy(*DAILY_KEYS)
+            .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+            .withColumn("ratio_sum", F.col("ratio_sum").cast("decimal(38,12)"))
+            .withColumn("batch_id", F.lit(-1).cast("bigint"))
+            .select(*PARTIALS_SCHEMA.fieldNames()))
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
@@ -85,22 +101,25 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
         rounded_mean_of_sums("ratio_units", "ratio_units_n", 4).alias("avg_approval_rate_amount"))
 
 
-def merge_batch(batch: DataFrame, partials_path: str, summary_path: str) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, partials_path: str, summary_path: str) -> None:
     """Fold one batch of landed lines into the partials and the summary (idempotent)."""
     spark = batch.sparkSession
-    clean = apps.clean_applications(apps.enriched_from_raw(batch, keep_lineage=True))
-    new = file_partials(clean).checkpoint(eager=True)
-    # The touched dates are calendar days, a set bounded by the calendar; they select
-    # the partitions to read and to replace.
-    dates = [r[0] for r in new.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    files = batch.select("source_file").distinct()
-    stored = read_if_exists(spark, partials_path, PARTIALS_SCHEMA).filter(F.col("event_date").isin(dates))
-    merged = (stored.join(files, "source_file", "left_anti")
-              .select(*PARTIALS_SCHEMA.fieldNames()).unionByName(new)).checkpoint(eager=True)
-    overwrite_partitions(merged, partials_path, "event_date")
-    overwrite_partitions(summary_from_partials(merged), summary_path, "event_date")
+    clean = apps.clean_applications(apps.enriched_from_raw(batch))
+    new = batch_partials(clean, batch_id).persist()
+    try:
+        # The touched dates are calendar days, a set bounded by the calendar; they
+        # select the partitions to read and to replace.
+        dates = [r[0] for r in new.select("event_date").distinct().collect()]
+        if not dates:
+            return
+        stored = read_if_exists(spark, partials_path, PARTIALS_SCHEMA).filter(F.col("event_date").isin(dates))
+        earlier = compact(stored.filter(F.col("batch_id") != F.lit(batch_id)))
+        # Cut the lineage from the stored partials before they are replaced.
+        merged = earlier.unionByName(new).repartition("event_date").checkpoint(eager=True)
+        overwrite_partitions(merged, partials_path, "event_date")
+        overwrite_partitions(summary_from_partials(merged).repartition("event_date"), summary_path, "event_date")
+    finally:
+        new.unpersist()
 
 
 def update_daily_summary(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
@@ -110,7 +129,7 @@ def update_daily_summary(spark: SparkSession, landing: str, out_root: str, check
     summary_path = f"{out_root}/applications_daily_summary"
     stream = intake_stream(spark, landing, fmt, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: merge_batch(batch, partials_path, summary_path))
+        lambda batch, batch_id: merge_batch(batch, batch_id, partials_path, summary_path))
     run_available(writer, checkpoint)
     return summary_path
 

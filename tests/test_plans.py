@@ -41,3 +41,15 @@ def test_selection_join_is_an_equi_join(spark):
     p = plan(reports.dashboard_selection_rows(spark, ROOT))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
     assert "BroadcastHashJoin" in p or "SortMergeJoin" in p or "ShuffledHashJoin" in p
+
+
+def test_required_fields_reach_the_scan(spark):
+    p = plan(reports.applications_daily_summary(spark, ROOT))
+    scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
+    assert "IsNotNull(application_id)" in scan and "IsNotNull(region_code)" in scan
+    assert "channel" not in scan  # pruned: the summary never reads it
+
+
+def test_topic_filter_reaches_the_scan(spark):
+    p = plan(reports.loan_events_summary(spark, ROOT))
+    assert "EqualTo(topic,loan-applications)" in p

@@ -52,9 +52,17 @@ def test_daily_summary_updates_only_touched_dates(spark, scratch):
     assert sorted(os.listdir(untouched)) == before
     want = apps.daily_summary(apps.clean_applications(apps.enriched_from_raw(applications_frame(spark, early + late + other))))
     assert rows_of(daily_incremental.read_summary(spark, path)) == rows_of(want)
-    # Replaying a batch (same files again) replaces its own partials: no double count.
-    daily_incremental.merge_batch(applications_frame(spark, late), f"{out}/daily_partials", path)
+    # Replaying the last batch (same id, same files) replaces its own partials.
+    daily_incremental.merge_batch(applications_frame(spark, late), 1, f"{out}/daily_partials", path)
     assert rows_of(daily_incremental.read_summary(spark, path)) == rows_of(want)
+    partials = spark.read.parquet(f"{out}/daily_partials")
+    assert partials.filter("event_date = DATE'2026-05-01'").count() == 2  # base row + batch 1 row
+    # A new batch on top of the replayed one counts once more.
+    daily_incremental.merge_batch(applications_frame(spark, [application(9, source_file="f3")]), 2,
+                                  f"{out}/daily_partials", path)
+    again = apps.daily_summary(apps.clean_applications(apps.enriched_from_raw(
+        applications_frame(spark, early + late + other + [application(9, source_file="f3")]))))
+    assert rows_of(daily_incremental.read_summary(spark, path)) == rows_of(again)
 
 
 def test_call_exports_merge_is_idempotent(spark, scratch):
