@@ -155,3 +155,32 @@ def selection_event_summary(summary: DataFrame, filters: DataFrame) -> DataFrame
     """Event summary rows kept by each saved selection; products and dates are skipped
     because the event summary has no such columns."""
     return apply_selections(event_summary_table(summary), filters, EVENT_SELECTORS, with_dates=False)
+
+
+#: Selector name -> summary column it filters.
+SELECTOR_COLUMNS = {"regions": "region_code", "products": "product_type", "risks": "risk_level",
+                    "decisions": "decision_status"}
+
+
+def apply_selectors(summary: DataFrame, regions=None, products=None, risks=None, decisions=None,
+                    date_from=None, date_to=None) -> DataFrame:
+    """Filter one summary by one selection, before any aggregation.
+
+    A list selector keeps rows whose value equals one of its elements exactly (an empty
+    or missing list is no selector; a null value never passes); the dates bound
+    ``event_date`` inclusively. A selector whose column the summary lacks is skipped
+    (the monthly summary has no risk, decision or date; the event summary no product or
+    date).
+    """
+    out = summary
+    for name, values in (("regions", regions), ("products", products), ("risks", risks),
+                         ("decisions", decisions)):
+        col = SELECTOR_COLUMNS[name]
+        if values and col in summary.columns:
+            out = out.filter(F.col(col).isin([v for v in values if v is not None]))
+    if "event_date" in summary.columns:
+        if date_from is not None:
+            out = out.filter(F.col("event_date") >= F.lit(date_from))
+        if date_to is not None:
+            out = out.filter(F.col("event_date") <= F.lit(date_to))
+    return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,8 @@ from loanlake.plans import inputs
 from loanlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA, ENRICHED_COLUMNS
 from loanlake.session import run_dir, shared_dir, use_utc
 from loanlake.sources import (
-    write_csv_export, write_json_snapshot, write_parquet_overwrite,
+    read_catalog_table, save_catalog_table, write_csv_export, write_json_snapshot,
+    write_parquet_overwrite,
 )
 
 #: Dataset names written by the jobs below their output root.
@@ -94,14 +95,26 @@ def daily_summary_csv_export(spark: SparkSession, root: str, out_path: str | Non
 
 # --- Calls --------------------------------------------------------------------------------
 
-def run_calls_job(spark: SparkSession, raw: DataFrame, out_root: str, show: bool = True) -> JobResult:
-    """Call exports -> keyed table and violations, load checks, and a JSON snapshot."""
+def run_calls_job(spark: SparkSession, raw: DataFrame, out_root: str, show: bool = True,
+                  catalog_table: str | None = None) -> JobResult:
+    """Call exports -> keyed table and violations, load checks, and a JSON snapshot.
+
+    With ``catalog_table`` the keyed table is also registered under that name in the
+    session catalog (stored at the same output folder), and the checks read it from
+    the catalog.
+    """
     use_utc(spark)
     with_reasons = _pin(spark, calls.keyed_load_with_reasons(raw))
-    out = {CALLS_TABLE: write_parquet_overwrite(calls.keyed_calls(with_reasons), out_root, CALLS_TABLE),
-           CALL_VIOLATIONS: write_parquet_overwrite(calls.key_violations(with_reasons), out_root,
-                                                    CALL_VIOLATIONS)}
-    table = spark.read.parquet(out[CALLS_TABLE])
+    keyed = calls.keyed_calls(with_reasons)
+    if catalog_table:
+        path = f"{out_root.rstrip('/')}/{CALLS_TABLE}"
+        save_catalog_table(keyed, catalog_table, path)
+        out = {CALLS_TABLE: path}
+        table = read_catalog_table(spark, catalog_table)
+    else:
+        out = {CALLS_TABLE: write_parquet_overwrite(keyed, out_root, CALLS_TABLE)}
+        table = spark.read.parquet(out[CALLS_TABLE])
+    out[CALL_VIOLATIONS] = write_parquet_overwrite(calls.key_violations(with_reasons), out_root, CALL_VIOLATIONS)
     reports = {"row_count": calls.row_count(table),
                "top_call_groups": calls.top_call_groups(calls.calls_by_region_campaign(table)),
                "sample": calls.calls_sample(table)}
@@ -156,7 +169,8 @@ def loan_events_job(spark: SparkSession, root: str) -> DataFrame:
 def run_dashboard_refresh(spark: SparkSession, daily: DataFrame, monthly: DataFrame,
                           event_summary: DataFrame, filters: DataFrame, out_root: str) -> DataFrame:
     """Rebuild the six chart datasets, the selector values and the saved-selection views
-    from the three published summaries; returns one row per dataset written."""
+    from the three published summaries; returns one row per dataset written, with the
+    row count observed during its write."""
     datasets = {
         "chart_applications_by_day": dashboard.applications_by_day(daily),
         "chart_applications_by_region": dashboard.applications_by_region(daily),
@@ -170,19 +184,27 @@ def run_dashboard_refresh(spark: SparkSession, daily: DataFrame, monthly: DataFr
     }
     written = []
     for name, df in datasets.items():
-        path = write_parquet_overwrite(df, out_root, name)
-        written.append((name, path, spark.read.parquet(path).count()))
+        rows = Observation(name)
+        path = write_parquet_overwrite(df.observe(rows, F.count(F.lit(1)).alias("rows")), out_root, name)
+        written.append((name, path, int(rows.get["rows"])))
     return spark.createDataFrame(written, "dataset string, path string, rows_count bigint")
 
 
+def publish_summaries(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
+    """Write the three summaries the dashboard reads, from the landed tables."""
+    return {
+        DAILY: write_parquet_overwrite(inputs.daily_summary(spark, root), out_root, DAILY),
+        MONTHLY: write_parquet_overwrite(inputs.monthly_summary(spark, root), out_root, MONTHLY),
+        EVENTS_SUMMARY: write_parquet_overwrite(inputs.events_summary(spark, root), out_root, EVENTS_SUMMARY),
+    }
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the three summaries from the landed tables, then refresh the dashboard."""
+    """Publish the three summaries from the landed tables, then refresh the dashboard
+    from the published files."""
     out_root = run_dir(spark, "dashboard_refresh")
-    apps_out = run_applications_job(spark, inputs.raw_applications(spark, root), f"{out_root}/applications",
-                                    show=False).outputs
-    events_out = run_loan_events_job(spark, inputs.event_snapshot(spark, root), f"{out_root}/events",
-                                     show=False).outputs
+    published = publish_summaries(spark, root, f"{out_root}/summaries")
     return run_dashboard_refresh(
-        spark, spark.read.parquet(apps_out[DAILY]), spark.read.parquet(apps_out[MONTHLY]),
-        spark.read.parquet(events_out[EVENTS_SUMMARY]), inputs.dashboard_filters(spark, root),
+        spark, spark.read.parquet(published[DAILY]), spark.read.parquet(published[MONTHLY]),
+        spark.read.parquet(published[EVENTS_SUMMARY]), inputs.dashboard_filters(spark, root),
         f"{out_root}/dashboard")

@@ -18,3 +18,35 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``."""
     return spark.read.parquet(table_path(root, name))
 
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a whole table of the session catalog."""
+    return spark.table(name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a whole database table over JDBC.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` parallel range queries instead of one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
+    return reader.load()
+
+
+def save_catalog_table(df: DataFrame, name: str, path: str | None = None) -> str:
+    """Replace catalog table ``name`` with ``df`` (Parquet; at ``path`` when given)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return name

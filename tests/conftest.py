@@ -30,7 +30,8 @@ def spark():
     session = build_session(
         "loanlake-tests", master="local[4]",
         extra={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
-               "spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"})
+               "spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g",
+               "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="loanlake-warehouse-")})
     session.sparkContext.setCheckpointDir(checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -121,3 +121,12 @@ def test_dashboard_refresh_manifest(spark):
     assert manifest["chart_applications_by_decision"] == reports.chart_applications_by_decision(spark, ROOT).count()
     assert manifest["selection_decisions"] == reports.dashboard_selection_decisions(spark, ROOT).count()
     assert len(manifest) == 9
+
+
+def test_calls_job_with_catalog_table(spark, scratch):
+    raw = spark.read.parquet(f"{ROOT}/call_records.parquet")
+    result = jobs.run_calls_job(spark, raw, scratch, show=False, catalog_table="calls_keyed_test")
+    from loanlake.sources import read_catalog_table
+    assert rows_of(read_catalog_table(spark, "calls_keyed_test")) == rows_of(reports.calls_keyed_load(spark, ROOT))
+    assert result.reports["row_count"].collect()[0].row_count == result.result.count()
+    spark.sql("DROP TABLE IF EXISTS calls_keyed_test")
