@@ -230,3 +230,20 @@ def latest_application_versions(clean_with_lineage: DataFrame) -> DataFrame:
                           F.col("line_no").alias("_line"), *[F.col(c) for c in payload]))
     return (clean_with_lineage.groupBy("application_id").agg(best.alias("w"))
             .select("application_id", *[F.col(f"w.{c}").alias(c) for c in payload]))
+
+
+def funnel_by_channel(clean: DataFrame) -> DataFrame:
+    """Per event date and intake channel: applications, decisions, amounts, and the
+    approved share of the requested amount (exact sums divided once; null without a
+    positive requested total)."""
+    sums = clean.groupBy("event_date", "channel").agg(
+        F.count(F.lit(1)).alias("applications_count"),
+        F.sum("is_approved").cast("bigint").alias("approved_count"),
+        F.sum("is_rejected").cast("bigint").alias("rejected_count"),
+        F.sum("is_manual_review").cast("bigint").alias("manual_review_count"),
+        F.sum("requested_amount").alias("requested_amount_sum"),
+        F.sum("approved_amount").alias("approved_amount_sum"),
+    )
+    share = F.when(F.col("requested_amount_sum") > 0,
+                   F.col("approved_amount_sum").cast("double") / F.col("requested_amount_sum").cast("double"))
+    return sums.withColumn("approved_amount_share", share)

@@ -174,3 +174,16 @@ def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = 10000) -> D
             .select("campaign_type", "calls_count",
                     F.col("q")[0].cast("bigint").alias("p50_sec"),
                     F.col("q")[1].cast("bigint").alias("p95_sec")))
+
+
+def campaign_conversion(calls: DataFrame) -> DataFrame:
+    """Per campaign and region: calls, answered calls, answered calls asking for a
+    follow-up, and that follow-up share of answered calls (null when none answered)."""
+    answered = F.col("call_status") == F.lit("answered")
+    counts = calls.groupBy("campaign_type", "region_code").agg(
+        F.count(F.lit(1)).alias("calls_count"),
+        F.count_if(answered).alias("answered_count"),
+        F.count_if(answered & F.col("follow_up_required")).alias("follow_up_count"),
+    )
+    rate = F.when(F.col("answered_count") > 0, F.col("follow_up_count") / F.col("answered_count"))
+    return counts.withColumn("follow_up_rate", rate)

@@ -92,3 +92,20 @@ def decision_consistency(clean_with_lineage: DataFrame) -> DataFrame:
     return (clean_with_lineage
             .select("application_id", "source_file", "line_no", failed.alias("failed_rules"))
             .filter(F.size("failed_rules") > 0))
+
+
+def landing_date(source_file: F.Column) -> F.Column:
+    """The landing date named by a ``dt=YYYY-MM-DD`` folder in the file path, else null."""
+    text = F.regexp_extract(source_file, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.to_date(F.try_to_timestamp(F.when(text != F.lit(""), text), F.lit("yyyy-MM-dd")))
+
+
+def late_intake_lines(clean_with_lineage: DataFrame) -> DataFrame:
+    """Clean lines that landed after their event date, per landing date and lag in days:
+    the past dates an incremental summary must rewrite when a file lands."""
+    lag = F.datediff(landing_date(F.col("source_file")), F.col("event_date"))
+    return (clean_with_lineage
+            .select(landing_date(F.col("source_file")).alias("landing_date"), lag.alias("lag_days"))
+            .filter(F.col("lag_days") > 0)
+            .groupBy("landing_date", "lag_days")
+            .agg(F.count(F.lit(1)).alias("lines_count")))

@@ -95,6 +95,16 @@ def approx_processing_time_quantiles(spark: SparkSession, root: str) -> DataFram
     return apps.approx_processing_time_quantiles(inputs.clean_applications(spark, root))
 
 
+def application_funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions and amounts per event date and intake channel."""
+    return apps.funnel_by_channel(inputs.clean_applications(spark, root))
+
+
+def late_intake_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines landing after their event date, per landing date and lag."""
+    return quality.late_intake_lines(inputs.clean_applications(spark, root, lineage=True))
+
+
 # --- Calls --------------------------------------------------------------------------------
 
 
@@ -150,6 +160,11 @@ def approx_call_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return calls.approx_call_duration_quantiles(inputs.keyed_calls(spark, root))
 
 
+def call_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Answered calls and follow-up share per campaign and region."""
+    return calls.campaign_conversion(inputs.keyed_calls(spark, root))
+
+
 # --- Dashboard ----------------------------------------------------------------------------
 
 
