@@ -15,6 +15,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
+    # Streaming state (the quarantine's de-duplication keys, running counts) lives in
+    # RocksDB on local disk with its checkpoints in the shared folder, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
