@@ -19,15 +19,34 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.times import parse_iso_timestamp
 
-# Parse schema: text fields as VARIANT so their JSON type can be checked.
-_PARSE_SCHEMA = (
-    "application_id variant, "
-    "customer struct<customer_id: variant, region: variant>, "
-    "loan struct<amount: int, term_months: int>, "
-    "scoring struct<score: int, risk_level: variant>, "
-    "documents array<struct<type: variant, status: variant>>, "
-    "decision_status variant, submitted_at variant"
-)
+# Parse schema by top-level key: text fields as VARIANT so their JSON type can be checked.
+_TOP_LEVEL = {
+    "application_id": "variant",
+    "customer": "struct<customer_id: variant, region: variant>",
+    "loan": "struct<amount: int, term_months: int>",
+    "scoring": "struct<score: int, risk_level: variant>",
+    "documents": "array<struct<type: variant, status: variant>>",
+    "decision_status": "variant",
+    "submitted_at": "variant",
+}
+
+#: The top-level key each parsed field is read from.
+FIELD_SOURCE = {
+    "application_id": "application_id", "customer_id": "customer", "region_code": "customer",
+    "loan_amount": "loan", "term_months": "loan", "score": "scoring", "risk_level": "scoring",
+    "decision_status": "decision_status", "submitted_at": "submitted_at",
+    "submitted_ts": "submitted_at", "documents": "documents", "documents_count": "documents",
+}
+
+
+def parse_schema(fields: list[str] | None = None) -> str:
+    """The parse schema, limited to the top-level keys that ``fields`` are read from.
+
+    Keys left out are skipped by the parser instead of being built into values; the
+    fields kept follow exactly the same rules either way.
+    """
+    keys = set(_TOP_LEVEL) if fields is None else {FIELD_SOURCE[f] for f in fields}
+    return ", ".join(f"{k} {t}" for k, t in _TOP_LEVEL.items() if k in keys)
 
 
 def _json_text(v: Column) -> Column:
@@ -45,42 +64,54 @@ def holds_object(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def parse_event_json(text: Column) -> Column:
+def parse_event_json(text: Column, fields: list[str] | None = None) -> Column:
     """The raw parse of event text: a struct with VARIANT text fields, null when the text
     is not valid UTF-8 opening with one complete JSON object. Select it once into a
     column and read it with ``event_fields`` in a later projection, so that the JSON
     is parsed once per message (Spark keeps the two projections apart because merging
     them would repeat the parse)."""
-    return F.when(holds_object(text), F.from_json(text, _PARSE_SCHEMA))
-
-
-def event_fields(j: Column) -> dict[str, Column]:
-    """Typed event fields from a ``parse_event_json`` column, by flat name:
-    application_id, customer_id, region_code, loan_amount, term_months, score,
-    risk_level, decision_status, submitted_at, submitted_ts, documents (array of
-    struct<type, status>, a null element kept null) and documents_count."""
-    docs = F.transform(j["documents"], lambda d: F.when(d.isNotNull(), F.struct(
-        _json_text(d["type"]).alias("type"), _json_text(d["status"]).alias("status"))))
-    submitted_at = _json_text(j["submitted_at"])
-    return {
-        "application_id": _json_text(j["application_id"]),
-        "customer_id": _json_text(j["customer"]["customer_id"]),
-        "region_code": _json_text(j["customer"]["region"]),
-        "loan_amount": j["loan"]["amount"],
-        "term_months": j["loan"]["term_months"],
-        "score": j["scoring"]["score"],
-        "risk_level": _json_text(j["scoring"]["risk_level"]),
-        "decision_status": _json_text(j["decision_status"]),
-        "submitted_at": submitted_at,
-        "submitted_ts": parse_iso_timestamp(submitted_at),
-        "documents": docs,
-        "documents_count": F.when(j["documents"].isNotNull(), F.size(j["documents"])),
-    }
+    return F.when(holds_object(text), F.from_json(text, parse_schema(fields)))
+
+
+def event_fields(j: Column, fields: list[str] | None = None) -> dict[str, Column]:
+    """Typed event fields from a ``parse_event_json`` column, by flat name (all of them,
+    or only ``fields``): application_id, customer_id, region_code, loan_amount,
+    term_months, score, risk_level, decision_status, submitted_at, submitted_ts,
+    documents (array of struct<type, status>, a null element kept null) and
+    documents_count."""
+    wanted = set(FIELD_SOURCE) if fields is None else set(fields)
+    out: dict[str, Column] = {}
+    if "application_id" in wanted:
+        out["application_id"] = _json_text(j["application_id"])
+    if "customer_id" in wanted:
+        out["customer_id"] = _json_text(j["customer"]["customer_id"])
+    if "region_code" in wanted:
+        out["region_code"] = _json_text(j["customer"]["region"])
+    if "loan_amount" in wanted:
+        out["loan_amount"] = j["loan"]["amount"]
+    if "term_months" in wanted:
+        out["term_months"] = j["loan"]["term_months"]
+    if "score" in wanted:
+        out["score"] = j["scoring"]["score"]
+    if "risk_level" in wanted:
+        out["risk_level"] = _json_text(j["scoring"]["risk_level"])
+    if "decision_status" in wanted:
+        out["decision_status"] = _json_text(j["decision_status"])
+    if wanted & {"submitted_at", "submitted_ts"}:
+        submitted_at = _json_text(j["submitted_at"])
+        out["submitted_at"] = submitted_at
+        out["submitted_ts"] = parse_iso_timestamp(submitted_at)
+    if "documents" in wanted:
+        out["documents"] = F.transform(j["documents"], lambda d: F.when(d.isNotNull(), F.struct(
+            _json_text(d["type"]).alias("type"), _json_text(d["status"]).alias("status"))))
+    if "documents_count" in wanted:
+        out["documents_count"] = F.when(j["documents"].isNotNull(), F.size(j["documents"]))
+    return out
 
 
 def event_application_id(text: Column) -> Column:
     """Only the application id of event text (a JSON string), else null."""
-    return _json_text(parse_event_json(text)["application_id"])
+    return _json_text(parse_event_json(text, ["application_id"])["application_id"])
 
 
 def iso_utc_text(ts: Column) -> Column:

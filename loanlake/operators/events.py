@@ -18,20 +18,22 @@ from loanlake.schemas import EVENT_FIELD_COLUMNS, EVENT_SUMMARY_KEYS, FLAT_EVENT
 PARSED_COLUMNS = EVENT_FIELD_COLUMNS + ["documents_count"]
 
 
-def parse_texts(df: DataFrame, text: F.Column, keep: list[str]) -> DataFrame:
-    """Parse event text; keeps ``keep`` columns, the event fields and ``documents``.
+def parse_texts(df: DataFrame, text: F.Column, keep: list[str], fields: list[str] | None = None) -> DataFrame:
+    """Parse event text; keeps ``keep`` columns and the event fields (all of
+    ``PARSED_COLUMNS`` plus ``documents``, or only ``fields``).
 
     Two projections: the JSON is parsed once into a column, then read field by field.
     """
-    fields = event_fields(F.col("_j"))
-    return (df.select(*keep, parse_event_json(text).alias("_j"))
-            .select(*keep, *[fields[c].alias(c) for c in PARSED_COLUMNS],
-                    fields["documents"].alias("documents")))
+    names = PARSED_COLUMNS + ["documents"] if fields is None else list(fields)
+    parsed = event_fields(F.col("_j"), names)
+    return (df.select(*keep, parse_event_json(text, names).alias("_j"))
+            .select(*keep, *[parsed[c].alias(c) for c in names]))
 
 
-def parse_messages(snapshot: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
+def parse_messages(snapshot: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset"),
+                   fields: list[str] | None = None) -> DataFrame:
     """One row per message with its typed event fields; unusable messages give null fields."""
-    return parse_texts(snapshot, decode_value(F.col("msg_value")), list(keep))
+    return parse_texts(snapshot, decode_value(F.col("msg_value")), list(keep), fields)
 
 
 def parsed_view(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -57,6 +59,17 @@ def flatten_documents(parsed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+#: Fields the count summaries read.
+SUMMARY_FIELDS = ["region_code", "risk_level", "decision_status", "documents_count"]
+
+
+def events_summary_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The flat-row count summary computed per message, without exploding documents: a
+    message adds one row per document, and one row when it has none."""
+    rows = F.greatest(F.coalesce(F.col("documents_count"), F.lit(0)), F.lit(1))
+    return parsed.groupBy(*EVENT_SUMMARY_KEYS).agg(F.sum(rows).cast("bigint").alias("count"))
+
+
 def published_flat(flat: DataFrame) -> DataFrame:
     """The 11 published flat columns."""
     return flat.select(*FLAT_EVENT_COLUMNS)

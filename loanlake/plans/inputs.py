@@ -61,8 +61,10 @@ def event_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return topic_snapshot(event_messages(spark, root))
 
 
-def parsed_events(spark: SparkSession, root: str, keep=("msg_partition", "msg_offset")) -> DataFrame:
-    return events.parse_messages(event_snapshot(spark, root), keep=tuple(keep))
+def parsed_events(spark: SparkSession, root: str, keep=("msg_partition", "msg_offset"),
+                  fields: list[str] | None = None) -> DataFrame:
+    """Parsed messages; with ``fields`` only those event fields are parsed."""
+    return events.parse_messages(event_snapshot(spark, root), keep=tuple(keep), fields=fields)
 
 
 def flat_events(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +72,9 @@ def flat_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_summary(spark: SparkSession, root: str) -> DataFrame:
-    return events.events_summary(flat_events(spark, root))
+    """The published count summary, from the parsed messages (no document explode)."""
+    return events.events_summary_from_parsed(
+        parsed_events(spark, root, keep=(), fields=events.SUMMARY_FIELDS))
 
 
 def event_files(spark: SparkSession, root: str) -> DataFrame:

@@ -252,15 +252,18 @@ def documents_by_type_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_event_customers(spark: SparkSession, root: str) -> DataFrame:
-    return events.approx_distinct_customers(inputs.parsed_events(spark, root))
+    return events.approx_distinct_customers(
+        inputs.parsed_events(spark, root, keep=(), fields=["region_code", "customer_id"]))
 
 
 def loan_events_by_submission_day(spark: SparkSession, root: str) -> DataFrame:
-    return events.events_by_submission_day(inputs.parsed_events(spark, root))
+    return events.events_by_submission_day(inputs.parsed_events(
+        spark, root, keep=(), fields=["submitted_ts", "decision_status", "application_id", "documents_count"]))
 
 
 def loan_events_application_summary(spark: SparkSession, root: str) -> DataFrame:
-    return events.application_summary(inputs.parsed_events(spark, root))
+    return events.application_summary(inputs.parsed_events(
+        spark, root, keep=(), fields=["region_code", "risk_level", "decision_status", "application_id"]))
 
 
 def loan_event_json_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -276,5 +279,6 @@ def events_from_files_flat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_across_flows(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customers_across_flows(inputs.clean_applications(spark, root),
-                                            inputs.parsed_events(spark, root))
+    return customers.customers_across_flows(
+        inputs.clean_applications(spark, root),
+        inputs.parsed_events(spark, root, keep=(), fields=["customer_id", "submitted_ts"]))

@@ -2,7 +2,8 @@
 
 The flat stream appends one row per document through Spark's file sink (offsets and
 output commit together, so a restart neither loses nor repeats a message). The summary
-stream keeps running counts per region, risk and decision in the state store and
+stream keeps running counts per region, risk and decision in the state store (each
+message adds its number of documents, at least one, without exploding them) and
 rewrites the small summary table after each batch.
 """
 
@@ -39,7 +40,8 @@ def flatten_continuously(messages: DataFrame, out_path: str, checkpoint: str) ->
 
 def summarise_continuously(messages: DataFrame, out_path: str, checkpoint: str) -> str:
     """Fold all available messages into the running summary and rewrite it at ``out_path``."""
-    counts = events.events_summary(flat_stream(messages))
+    parsed = events.parse_messages(messages, keep=(), fields=events.SUMMARY_FIELDS)
+    counts = events.events_summary_from_parsed(parsed)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _batch_id: batch.write.mode("overwrite").parquet(out_path))
     run_available(writer, checkpoint)

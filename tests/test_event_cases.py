@@ -48,6 +48,9 @@ def test_flat_rows_per_message(spark):
     assert by[14][0].application_id is None and by[14][0].customer_id == "cust_1"
     summary = {(r.region_code, r.risk_level, r.decision_status): r["count"] for r in events.events_summary(flat).collect()}
     assert summary[("DE-BY", "low", "approved")] == 3 + 1 + 1 + 1 + 1 + 5
+    direct = events.events_summary_from_parsed(events.parse_messages(
+        snapshot(spark, values), keep=(), fields=events.SUMMARY_FIELDS))
+    assert {(r.region_code, r.risk_level, r.decision_status): r["count"] for r in direct.collect()} == summary
     bad = {r.msg_offset: r.reason for r in events.bad_messages(snapshot(spark, values)).collect()}
     assert bad == {5: "not_an_object", 6: "not_an_object", 7: "not_an_object", 8: "empty_value",
                    9: "null_value", 14: "no_application_id", 15: "not_an_object"}
