@@ -59,7 +59,7 @@ def enrich_applications(typed: DataFrame) -> DataFrame:
     )
 
 
-def is_valid(df: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
     """The required-field check: an id, a parsed event time and a region."""
     return (F.col("application_id").isNotNull() & F.col("event_ts").isNotNull()
             & F.col("region_code").isNotNull())
