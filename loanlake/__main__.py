@@ -27,8 +27,8 @@ def main(argv: list[str]) -> int:
     spark = build_session(f"loanlake-{command}")
     from loanlake.plans import jobs, reports
     from loanlake.sources import (
-        publish_values, read_call_exports_csv, read_intake_csv, read_jsonl_files, read_topic_bounded,
-        read_topic_table,
+        publish_values, read_call_exports_csv, read_intake_csv, read_jsonl_files, read_published,
+        read_topic_bounded, read_topic_table,
     )
     from loanlake.sources.topic import scram_jaas_from_env
     if command == "applications":
@@ -51,8 +51,9 @@ def main(argv: list[str]) -> int:
     elif command == "dashboard":
         apps_root, events_root, filters, out = args
         jobs.run_dashboard_refresh(
-            spark, spark.read.parquet(f"{apps_root}/{jobs.DAILY}"), spark.read.parquet(f"{apps_root}/{jobs.MONTHLY}"),
-            spark.read.parquet(f"{events_root}/{jobs.EVENTS_SUMMARY}"), spark.read.parquet(filters), out).show(truncate=False)
+            spark, read_published(spark, apps_root, jobs.DAILY), read_published(spark, apps_root, jobs.MONTHLY),
+            read_published(spark, events_root, jobs.EVENTS_SUMMARY), spark.read.parquet(filters), out,
+        ).show(truncate=False)
     elif command == "report":
         getattr(reports, args[0])(spark, args[1]).show(50, truncate=False)
     else:

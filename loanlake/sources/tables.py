@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one published dataset (such as ``applications_daily_summary``) below ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole table of the session catalog."""
     return spark.table(name)

@@ -66,3 +66,14 @@ def test_publish_strips_and_skips_blank_lines(spark):
     assert out[1].value_text == FULL % DOC and out[0].value_text == "{cut"
     flat = {(r.file_name, r.line_no): r for r in flat_events_from_lines(publishable_lines(df)).collect()}
     assert flat[("f1", 3)].application_id == "loan_1" and flat[("f0", 9)].application_id is None
+
+
+def test_topic_snapshot_keeps_one_topic(spark):
+    from loanlake.sources import topic_snapshot
+    rows = [("loan-applications", 0, 0, None, bytearray(b"{}"), dt.datetime(2026, 5, 1), 0),
+            ("other-topic", 0, 0, None, bytearray(b"{}"), dt.datetime(2026, 5, 1), 0)]
+    msgs = spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, msg_key binary, "
+                                       "msg_value binary, broker_ts timestamp, ts_type int")
+    snap = topic_snapshot(msgs)
+    assert snap.columns == ["topic", "msg_partition", "msg_offset", "msg_value", "broker_ts"]
+    assert [r.topic for r in snap.collect()] == ["loan-applications"]
