@@ -188,3 +188,18 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
                 (F.col("latest_offset") - F.col("earliest_offset") + 1 - F.col("messages_count"))
                 .alias("missing_offsets"),
                 "first_broker_ts", "last_broker_ts"))
+
+
+def broker_delay(parsed_with_ts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per submission date: messages, those reaching the broker more than
+    ``late_after_seconds`` after submission, and the longest delay in seconds.
+
+    Late messages land in a later bounded snapshot than their submission date suggests;
+    this sizes how much a day's figures move after the day is over.
+    """
+    delay = F.col("broker_ts").cast("long") - F.col("submitted_ts").cast("long")
+    return (parsed_with_ts.withColumn("submitted_date", F.to_date("submitted_ts"))
+            .groupBy("submitted_date").agg(
+                F.count(F.lit(1)).alias("messages_count"),
+                F.count_if(delay > late_after_seconds).alias("late_count"),
+                F.max(delay).alias("max_delay_sec")))

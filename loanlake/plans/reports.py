@@ -270,6 +270,12 @@ def loan_event_json_encode(spark: SparkSession, root: str) -> DataFrame:
     return events.encode_events(inputs.parsed_events(spark, root))
 
 
+def event_broker_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Messages reaching the broker over an hour after submission, per submission date."""
+    parsed = inputs.parsed_events(spark, root, keep=("broker_ts",), fields=["submitted_ts"])
+    return events.broker_delay(parsed)
+
+
 def event_file_publish(spark: SparkSession, root: str) -> DataFrame:
     return files.publishable_lines(inputs.event_files(spark, root))
 

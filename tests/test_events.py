@@ -166,3 +166,21 @@ def test_event_files(spark):
     flat = [fr for (f, n, text) in lines for fr in bf.flat_rows((f, n), text.encode("utf-8"))]
     got = spark_rows(reports.events_from_files_flat(spark, root))
     assert Counter(got) == Counter(norm_rows(flat)), diff(got, norm_rows(flat))
+
+
+def test_broker_delay(spark, topic):
+    root, rows = topic
+    days = defaultdict(lambda: [0, 0, None])
+    for r in rows:
+        f, _ = bf.parse(r.msg_value)
+        ts = f["submitted_ts"]
+        g = days[ts.date() if ts else None]
+        g[0] += 1
+        if ts is not None:
+            broker = r.broker_ts.replace(tzinfo=None) if r.broker_ts.tzinfo else r.broker_ts
+            delay = int((broker - ts).total_seconds() // 1)
+            g[1] += delay > 3600
+            g[2] = delay if g[2] is None else max(g[2], delay)
+    want = norm_rows([(d, n, late, mx) for d, (n, late, mx) in days.items()])
+    got = spark_rows(reports.event_broker_delay(spark, root))
+    assert Counter(got) == Counter(want), diff(got, want)
