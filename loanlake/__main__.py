@@ -5,6 +5,7 @@
     python -m loanlake events <bootstrap_servers> <topic> <output_root> [protocol] [mechanism]
     python -m loanlake events-table <messages_parquet> <output_root> [topic]
     python -m loanlake publish <jsonl_path> <topic_parquet_dir>
+    python -m loanlake publish-kafka <jsonl_path> <bootstrap_servers> <topic> [protocol] [mechanism]
     python -m loanlake dashboard <applications_root> <events_root> <filters_parquet> <output_root>
     python -m loanlake report <name> <tables_root>
 
@@ -27,10 +28,10 @@ def main(argv: list[str]) -> int:
     spark = build_session(f"loanlake-{command}")
     from loanlake.plans import jobs, reports
     from loanlake.sources import (
-        publish_values, read_call_exports_csv, read_intake_csv, read_jsonl_files, read_published,
-        read_topic_bounded, read_topic_table,
+        read_call_exports_csv, read_intake_csv, read_jsonl_files, read_published, read_topic_bounded,
+        read_topic_table,
     )
-    from loanlake.sources.topic import scram_jaas_from_env
+    from loanlake.sources.topic import kafka_write_options, scram_jaas_from_env
     if command == "applications":
         jobs.run_applications_job(spark, read_intake_csv(spark, args[0]), args[1])
     elif command == "calls":
@@ -45,8 +46,15 @@ def main(argv: list[str]) -> int:
         topic = args[2] if len(args) > 2 else "loan-applications"
         jobs.run_loan_events_job(spark, read_topic_table(spark, args[0], topic), args[1])
     elif command == "publish":
-        from loanlake.operators.files import publishable_lines
-        sent = publish_values(publishable_lines(read_jsonl_files(spark, args[0])), "value_text", path=args[1])
+        _, sent = jobs.run_event_file_publish(spark, read_jsonl_files(spark, args[0]), topic_path=args[1])
+        print(f"messages sent: {sent}")
+    elif command == "publish-kafka":
+        path, servers, topic = args[0], args[1], args[2]
+        protocol = args[3] if len(args) > 3 else None
+        mechanism = args[4] if len(args) > 4 else None
+        jaas = scram_jaas_from_env(mechanism or "SCRAM-SHA-512") if protocol else None
+        options = kafka_write_options(servers, protocol, mechanism, jaas)
+        _, sent = jobs.run_event_file_publish(spark, read_jsonl_files(spark, path), kafka_options=options, topic=topic)
         print(f"messages sent: {sent}")
     elif command == "dashboard":
         apps_root, events_root, filters, out = args

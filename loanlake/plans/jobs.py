@@ -18,11 +18,12 @@ from loanlake.operators import applications as apps
 from loanlake.operators import calls
 from loanlake.operators import dashboard
 from loanlake.operators import events
+from loanlake.operators.files import publishable_lines
 from loanlake.plans import inputs
 from loanlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA, ENRICHED_COLUMNS
 from loanlake.session import run_dir, shared_dir, use_utc
 from loanlake.sources import (
-    read_catalog_table, save_catalog_table, write_csv_export, write_json_snapshot,
+    publish_values, read_catalog_table, save_catalog_table, write_csv_export, write_json_snapshot,
     write_parquet_overwrite,
 )
 
@@ -164,6 +165,30 @@ def loan_events_job(spark: SparkSession, root: str) -> DataFrame:
                                run_dir(spark, "loan_events_job"), show=False).result
 
 
+# --- Publishing event files ---------------------------------------------------------------
+
+def run_event_file_publish(spark: SparkSession, files: DataFrame, topic_path: str | None = None,
+                           kafka_options: dict[str, str] | None = None,
+                           topic: str | None = None) -> tuple[DataFrame, int]:
+    """Publish the stripped, non-blank lines of JSON-lines files as keyless messages.
+
+    Returns the lines sent (file, line, text) and the number of messages sent. Lines
+    are not validated or de-duplicated. Broker credentials belong in ``kafka_options``
+    (see ``scram_jaas_from_env``); they are never printed.
+    """
+    lines = publishable_lines(files)
+    sent = publish_values(lines, "value_text", path=topic_path, kafka_options=kafka_options, topic=topic)
+    return lines, sent
+
+
+def event_file_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the landed event files to a topic folder below the shared folder and
+    return the lines sent."""
+    lines, _ = run_event_file_publish(spark, inputs.event_files(spark, root),
+                                      topic_path=f"{run_dir(spark, 'event_file_publish')}/topic")
+    return lines
+
+
 # --- Dashboard ----------------------------------------------------------------------------
 
 def run_dashboard_refresh(spark: SparkSession, daily: DataFrame, monthly: DataFrame,

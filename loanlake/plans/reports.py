@@ -276,10 +276,6 @@ def event_broker_delay(spark: SparkSession, root: str) -> DataFrame:
     return events.broker_delay(parsed)
 
 
-def event_file_publish(spark: SparkSession, root: str) -> DataFrame:
-    return files.publishable_lines(inputs.event_files(spark, root))
-
-
 def events_from_files_flat(spark: SparkSession, root: str) -> DataFrame:
     return files.flat_events_from_lines(files.publishable_lines(inputs.event_files(spark, root)))
 

@@ -48,6 +48,19 @@ def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
     return options
 
 
+def kafka_write_options(servers: str, security_protocol: str | None = None,
+                        sasl_mechanism: str | None = None, jaas_config: str | None = None) -> dict[str, str]:
+    """Options of a Kafka write; a security option is set only when non-empty."""
+    options = {"kafka.bootstrap.servers": servers}
+    if security_protocol:
+        options["kafka.security.protocol"] = security_protocol
+    if sasl_mechanism:
+        options["kafka.sasl.mechanism"] = sasl_mechanism
+    if jaas_config:
+        options["kafka.sasl.jaas.config"] = jaas_config
+    return options
+
+
 def scram_jaas_from_env(mechanism: str = "SCRAM-SHA-512") -> str | None:
     """A JAAS line built from credentials in the environment, or None when unset.
 

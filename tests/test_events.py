@@ -161,7 +161,8 @@ def test_event_files(spark):
     root = table_root("sf0.01")
     rows = spark.read.parquet(f"{root}/event_files.parquet").collect()
     lines = sorted((r.file_name, r.line_no, bf.strip_line(r.line)) for r in rows if bf.strip_line(r.line))
-    got = spark_rows(reports.event_file_publish(spark, root))
+    from loanlake.plans.jobs import event_file_publish
+    got = spark_rows(event_file_publish(spark, root))
     assert got == norm_rows(lines)
     flat = [fr for (f, n, text) in lines for fr in bf.flat_rows((f, n), text.encode("utf-8"))]
     got = spark_rows(reports.events_from_files_flat(spark, root))

@@ -130,3 +130,11 @@ def test_calls_job_with_catalog_table(spark, scratch):
     assert rows_of(read_catalog_table(spark, "calls_keyed_test")) == rows_of(reports.calls_keyed_load(spark, ROOT))
     assert result.reports["row_count"].collect()[0].row_count == result.result.count()
     spark.sql("DROP TABLE IF EXISTS calls_keyed_test")
+
+
+def test_event_file_publish_reports_messages_sent(spark, scratch):
+    files = spark.read.parquet(f"{ROOT}/event_files.parquet")
+    topic = os.path.join(scratch, "topic")
+    lines, sent = jobs.run_event_file_publish(spark, files, topic_path=topic)
+    assert sent == lines.count() == spark.read.parquet(topic).count()
+    assert sent < files.count()  # blank lines are skipped
