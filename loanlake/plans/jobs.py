@@ -83,7 +83,7 @@ def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
 def applications_job(spark: SparkSession, root: str) -> DataFrame:
     """The application job over the landed intake table; returns the written clean rows."""
     return run_applications_job(spark, inputs.raw_applications(spark, root),
-                                run_dir(spark, "applications_job"), show=False).result
+                                run_dir(spark, "applications_job")).result
 
 
 def daily_summary_csv_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -127,8 +127,7 @@ def run_calls_job(spark: SparkSession, raw: DataFrame, out_root: str, show: bool
 
 def calls_job(spark: SparkSession, root: str) -> DataFrame:
     """The call job over the landed exports; returns the written keyed table."""
-    return run_calls_job(spark, inputs.raw_calls(spark, root), run_dir(spark, "calls_job"),
-                         show=False).result
+    return run_calls_job(spark, inputs.raw_calls(spark, root), run_dir(spark, "calls_job")).result
 
 
 def calls_json_snapshot(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -162,7 +161,7 @@ def run_loan_events_job(spark: SparkSession, snapshot: DataFrame, out_root: str,
 def loan_events_job(spark: SparkSession, root: str) -> DataFrame:
     """The loan-event job over the consumed topic table; returns the written flat rows."""
     return run_loan_events_job(spark, inputs.event_snapshot(spark, root),
-                               run_dir(spark, "loan_events_job"), show=False).result
+                               run_dir(spark, "loan_events_job")).result
 
 
 # --- Publishing event files ---------------------------------------------------------------
