@@ -38,11 +38,18 @@ def flatten_continuously(messages: DataFrame, out_path: str, checkpoint: str) ->
     return out_path
 
 
-def summarise_continuously(messages: DataFrame, out_path: str, checkpoint: str) -> str:
+#: State partitions of the running summary. Its state is one row per (region, risk,
+#: decision) and each batch is combined per task before it reaches the state, so a few
+#: partitions serve any input volume.
+SUMMARY_STATE_PARTITIONS = 4
+
+
+def summarise_continuously(messages: DataFrame, out_path: str, checkpoint: str,
+                           state_partitions: int = SUMMARY_STATE_PARTITIONS) -> str:
     """Fold all available messages into the running summary and rewrite it at ``out_path``."""
     parsed = events.parse_messages(messages, keep=(), fields=events.SUMMARY_FIELDS)
     counts = events.events_summary_from_parsed(parsed)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _batch_id: batch.write.mode("overwrite").parquet(out_path))
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, spark=messages.sparkSession, state_partitions=state_partitions)
     return out_path

@@ -30,8 +30,13 @@ def intake_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
 
 
 def ingest_intake_files(spark: SparkSession, landing: str, out_root: str, checkpoint_root: str,
-                        fmt: str = "parquet", max_files_per_trigger: int | None = 10) -> dict[str, str]:
-    """Process every intake file landed so far; returns the clean and quarantine paths."""
+                        fmt: str = "parquet", max_files_per_trigger: int | None = 10,
+                        state_partitions: int | None = None) -> dict[str, str]:
+    """Process every intake file landed so far; returns the clean and quarantine paths.
+
+    The quarantine's de-duplication state grows with the distinct rejected rows; it uses
+    the session's shuffle partitions unless ``state_partitions`` is given on the first run.
+    """
     enriched = apps.enriched_from_raw(intake_stream(spark, landing, fmt, max_files_per_trigger))
     clean = enriched.filter(apps.is_valid()).select(*ENRICHED_COLUMNS)
     rejected = enriched.filter(~apps.is_valid()).select(*ENRICHED_COLUMNS).dropDuplicates()
@@ -39,7 +44,8 @@ def ingest_intake_files(spark: SparkSession, landing: str, out_root: str, checkp
     run_available(clean.writeStream.format("parquet").outputMode("append"),
                   f"{checkpoint_root}/clean", paths["clean"])
     run_available(rejected.writeStream.format("parquet").outputMode("append"),
-                  f"{checkpoint_root}/rejected", paths["rejected"])
+                  f"{checkpoint_root}/rejected", paths["rejected"], spark=spark,
+                  state_partitions=state_partitions)
     return paths
 
 

@@ -87,6 +87,7 @@ def test_event_streams_match_batch(spark, scratch):
                            "msg_value", "broker_ts", "0 AS ts_type")
     _land(full.filter("msg_offset < 2"), landing)
     flat_out, sum_out = os.path.join(scratch, "flat"), os.path.join(scratch, "summary")
+    shuffle_setting = spark.conf.get("spark.sql.shuffle.partitions")
     for wave in range(2):
         if wave == 1:
             _land(full.filter("msg_offset >= 2"), landing)
@@ -94,6 +95,7 @@ def test_event_streams_match_batch(spark, scratch):
         event_streams.flatten_continuously(stream, flat_out, os.path.join(scratch, "ck1"))
         stream = event_streams.landed_message_stream(spark, landing)
         event_streams.summarise_continuously(stream, sum_out, os.path.join(scratch, "ck2"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffle_setting
     flat = events.flatten_documents(events.parse_messages(snap), ["msg_partition", "msg_offset"])
     assert rows_of(spark.read.parquet(flat_out).select(*flat.columns)) == rows_of(flat)
     assert rows_of(spark.read.parquet(sum_out)) == rows_of(events.events_summary(flat))
