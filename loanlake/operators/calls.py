@@ -40,19 +40,30 @@ def type_calls(raw: DataFrame, keep_raw_duration: bool = False) -> DataFrame:
     return raw.select(*cols, *CALL_LINEAGE_COLUMNS)
 
 
+def _join_key() -> F.Column:
+    """The call id, or for a row without one a per-row marker (file and line) that can
+    match no call id: rows without a key then spread over the join's tasks instead of
+    all hashing to the partition of null."""
+    return F.coalesce(F.col("call_id"), F.concat(F.lit("\u0000"), F.col("export_file"), F.lit(":"),
+                                                 F.col("line_no").cast("string"), F.lit(":"),
+                                                 F.monotonically_increasing_id().cast("string")))
+
+
 def _with_load_reason(typed_with_text: DataFrame) -> DataFrame:
     """Attach the reason a row is refused by the keyed load (null when it loads)."""
     keyed = typed_with_text.filter(F.col("call_id").isNotNull())
     repeated = (keyed.groupBy("call_id").agg(F.count(F.lit(1)).alias("_rows"))
-                .filter(F.col("_rows") > 1).select("call_id", F.lit(True).alias("_repeated")))
+                .filter(F.col("_rows") > 1).select(F.col("call_id").alias("_key"),
+                                                   F.lit(True).alias("_repeated")))
     text = F.col("duration_text")
     duration_ok = (text.isNull() | (text == F.lit(""))
                    | F.col("duration_sec").between(F.lit(0), F.lit(UINT32_MAX)))
     reason = (F.when(F.col("call_id").isNull(), F.lit("null_key"))
               .when(F.col("_repeated"), F.lit("repeated_key"))
               .when(~F.coalesce(duration_ok, F.lit(False)), F.lit("bad_duration")))
-    return (typed_with_text.join(repeated, "call_id", "left")
-            .withColumn("reason", reason).drop("_repeated"))
+    rows = typed_with_text.withColumn("_key", _join_key())
+    return (rows.join(repeated, "_key", "left")
+            .withColumn("reason", reason).drop("_repeated", "_key"))
 
 
 def keyed_load_with_reasons(raw: DataFrame) -> DataFrame:
