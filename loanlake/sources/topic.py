@@ -26,19 +26,23 @@ PASSWORD_ENV = "LOANLAKE_KAFKA_PASSWORD"
 def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
                        security_protocol: str | None = None,
                        sasl_mechanism: str | None = None,
-                       jaas_config: str | None = None) -> dict[str, str]:
+                       jaas_config: str | None = None,
+                       min_partitions: int | None = None) -> dict[str, str]:
     """Options of a bounded Kafka read; a security option is set only when non-empty.
 
     The end offsets are resolved once, when the read is planned, so one run sees one
-    snapshot even while producers keep writing.
+    snapshot even while producers keep writing. Offsets lost to retention fail the read
+    (Spark's default) rather than silently shrinking the snapshot. ``min_partitions``
+    splits large topic partitions over more Spark tasks.
     """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "endingOffsets": "latest",
-        "failOnDataLoss": "false",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     if security_protocol:
         options["kafka.security.protocol"] = security_protocol
     if sasl_mechanism:
@@ -78,12 +82,14 @@ def scram_jaas_from_env(mechanism: str = "SCRAM-SHA-512") -> str | None:
 def read_topic_bounded(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
                        security_protocol: str | None = None,
                        sasl_mechanism: str | None = None,
-                       jaas_config: str | None = None) -> DataFrame:
+                       jaas_config: str | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
     """Bounded read of ``topic`` from a Kafka cluster, in snapshot columns.
 
     Needs the Spark Kafka connector on the classpath.
     """
-    options = kafka_read_options(servers, topic, security_protocol, sasl_mechanism, jaas_config)
+    options = kafka_read_options(servers, topic, security_protocol, sasl_mechanism, jaas_config,
+                                 min_partitions)
     raw = spark.read.format("kafka").options(**options).load()
     return raw.select(
         F.col("topic"), F.col("partition").alias("msg_partition"),

@@ -35,9 +35,11 @@ def read_landing_stream(spark: SparkSession, path: str, schema: StructType, fmt:
 def read_topic_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
                       security_protocol: str | None = None, sasl_mechanism: str | None = None,
                       jaas_config: str | None = None,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """The topic as an unbounded stream from the earliest offsets, in snapshot columns."""
-    options = kafka_read_options(servers, topic, security_protocol, sasl_mechanism, jaas_config)
+    options = kafka_read_options(servers, topic, security_protocol, sasl_mechanism, jaas_config,
+                                 min_partitions)
     options.pop("endingOffsets")
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

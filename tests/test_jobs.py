@@ -106,8 +106,9 @@ def test_kafka_options_only_when_given(monkeypatch):
     opts = kafka_read_options("b:9092", "loan-applications", "", None, "")
     assert opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
     assert not any(k.startswith("kafka.s") for k in opts)
-    opts = kafka_read_options("b:9092", "t", "SASL_SSL", "SCRAM-SHA-512", "jaas")
+    opts = kafka_read_options("b:9092", "t", "SASL_SSL", "SCRAM-SHA-512", "jaas", min_partitions=64)
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.jaas.config"] == "jaas"
+    assert opts["minPartitions"] == "64" and "failOnDataLoss" not in opts
     monkeypatch.delenv("LOANLAKE_KAFKA_USERNAME", raising=False)
     assert scram_jaas_from_env() is None
     # Made-up credentials for the test.
