@@ -13,6 +13,7 @@ from tests.compare import duckdb_views
 from tests.conftest import table_root
 
 ROOT = table_root("sf0.01")
+ODD = table_root("odd")
 
 
 def _within_rank(values, estimate, q):
@@ -29,7 +30,9 @@ def con():
     return duckdb_views(ROOT)
 
 
-def test_processing_time_quantiles(spark, con):
+@pytest.mark.parametrize("root", [ROOT, ODD])
+def test_processing_time_quantiles(spark, root):
+    con = duckdb_views(root)
     clean = con.execute(open_statement("applications_clean") + " ").fetchall()
     cols = [d[0] for d in con.description]
     ch, pt = cols.index("channel"), cols.index("processing_time_sec")
@@ -37,7 +40,7 @@ def test_processing_time_quantiles(spark, con):
     for r in clean:
         if r[pt] is not None:
             groups[r[ch]].append(r[pt])
-    got = {r.channel: r for r in reports.approx_processing_time_quantiles(spark, ROOT).collect()}
+    got = {r.channel: r for r in reports.approx_processing_time_quantiles(spark, root).collect()}
     assert set(got) == set(groups)
     for channel, values in groups.items():
         row = got[channel]
@@ -46,13 +49,14 @@ def test_processing_time_quantiles(spark, con):
             assert _within_rank(values, est, q), (channel, q, est)
 
 
-def test_call_duration_quantiles(spark, con):
-    rows = con.execute(open_statement("calls_keyed_load")).fetchall()
+@pytest.mark.parametrize("root", [ROOT, ODD])
+def test_call_duration_quantiles(spark, root):
+    rows = duckdb_views(root).execute(open_statement("calls_keyed_load")).fetchall()
     groups = defaultdict(list)
     for r in rows:
         if r[5] == "answered" and r[7] is not None:
             groups[r[4]].append(r[7])
-    got = {r.campaign_type: r for r in reports.approx_call_duration_quantiles(spark, ROOT).collect()}
+    got = {r.campaign_type: r for r in reports.approx_call_duration_quantiles(spark, root).collect()}
     assert set(got) == set(groups)
     for campaign, values in groups.items():
         assert got[campaign].calls_count == len(values)
@@ -60,12 +64,14 @@ def test_call_duration_quantiles(spark, con):
         assert _within_rank(values, got[campaign].p95_sec, 0.95)
 
 
-def test_distinct_customers_daily(spark, con):
+@pytest.mark.parametrize("root", [ROOT, ODD])
+def test_distinct_customers_daily(spark, root):
+    con = duckdb_views(root)
     exact = dict(((r[0], r[1]), r[2]) for r in con.execute(
         "SELECT event_date, region_code, count(DISTINCT customer_id) FROM (" + open_statement("applications_clean")
         + ") c GROUP BY ALL").fetchall())
     got = {(r.event_date, r.region_code): r.customers_estimate
-           for r in reports.approx_distinct_customers_daily(spark, ROOT).collect()}
+           for r in reports.approx_distinct_customers_daily(spark, root).collect()}
     assert set(got) == set(exact)
     close = sum(abs(got[k] - v) <= 0.02 * v for k, v in exact.items())
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
