@@ -19,6 +19,7 @@ from loanlake.operators import calls
 from loanlake.operators import dashboard
 from loanlake.operators import events
 from loanlake.operators.files import publishable_lines
+from loanlake.operators.generic import sql_over_views
 from loanlake.plans import inputs
 from loanlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA, ENRICHED_COLUMNS
 from loanlake.session import run_dir, shared_dir, use_utc
@@ -70,10 +71,9 @@ def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
     out[DAILY] = write_parquet_overwrite(apps.daily_summary(clean), out_root, DAILY)
     out[MONTHLY] = write_parquet_overwrite(apps.monthly_summary(clean), out_root, MONTHLY)
     daily = spark.read.parquet(out[DAILY])
-    clean.createOrReplaceTempView("applications_clean")
-    daily.createOrReplaceTempView("applications_daily_summary")
-    spark.read.parquet(out[MONTHLY]).createOrReplaceTempView("applications_monthly_summary")
-    reports = {"rows_count": spark.sql("SELECT count(*) AS rows_count FROM applications_clean"),
+    views = {"applications_clean": clean, "applications_daily_summary": daily,
+             "applications_monthly_summary": spark.read.parquet(out[MONTHLY])}
+    reports = {"rows_count": sql_over_views(spark, views, "SELECT count(*) AS rows_count FROM applications_clean"),
                "preview": apps.daily_summary_preview(daily)}
     _show(reports["rows_count"], show)
     _show(reports["preview"], show)

@@ -49,16 +49,19 @@ def shared_dir(spark: SparkSession) -> str:
     loss of any executor. Only a local-mode session without the setting gets a fresh
     scratch folder of its own (as in tests); a cluster must configure the setting.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (remote clients)
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     current = current or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running loanlake jobs")
     local = tempfile.mkdtemp(prefix="loanlake-")
     sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/") if hasattr(sc, "getCheckpointDir") else local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
