@@ -41,12 +41,11 @@ def type_calls(raw: DataFrame, keep_raw_duration: bool = False) -> DataFrame:
 
 
 def _join_key() -> F.Column:
-    """The call id, or for a row without one a per-row marker (file and line) that can
-    match no call id: rows without a key then spread over the join's tasks instead of
-    all hashing to the partition of null."""
-    return F.coalesce(F.col("call_id"), F.concat(F.lit("\u0000"), F.col("export_file"), F.lit(":"),
-                                                 F.col("line_no").cast("string"), F.lit(":"),
-                                                 F.monotonically_increasing_id().cast("string")))
+    """The call id, or for a row without one a per-row marker that can match no call id
+    (a NUL character and the row's unique id): rows without a key then spread over the
+    join's tasks instead of all hashing to the partition of null."""
+    return F.coalesce(F.col("call_id"),
+                      F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
 
 
 def _with_load_reason(typed_with_text: DataFrame) -> DataFrame:
