@@ -99,3 +99,56 @@ def test_event_streams_match_batch(spark, scratch):
     flat = events.flatten_documents(events.parse_messages(snap), ["msg_partition", "msg_offset"])
     assert rows_of(spark.read.parquet(flat_out).select(*flat.columns)) == rows_of(flat)
     assert rows_of(spark.read.parquet(sum_out)) == rows_of(events.events_summary(flat))
+
+
+def test_daily_summary_survives_a_crash_mid_batch(spark, scratch, monkeypatch):
+    wave1 = [application(i, source_file="f1", credit_score=str(600 + i)) for i in range(4)]
+    wave2 = [application(1, source_file="f2", credit_score="810"),
+             application(2, source_file="f2", event_time="2026-05-04 10:00:00")]
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    _land(applications_frame(spark, wave1), landing)
+    real = daily_incremental.overwrite_partitions
+    calls_made = []
+
+    def crash_before_summary(df, path, column):
+        calls_made.append(path)
+        if len(calls_made) == 2:  # partials written, summary not yet: the batch dies here
+            raise RuntimeError("simulated executor loss")
+        real(df, path, column)
+
+    monkeypatch.setattr(daily_incremental, "overwrite_partitions", crash_before_summary)
+    try:
+        daily_incremental.update_daily_summary(spark, landing, out, ck)
+        raise AssertionError("the first run should have failed")
+    except Exception as err:
+        assert "simulated executor loss" in str(err)
+    monkeypatch.setattr(daily_incremental, "overwrite_partitions", real)
+    path = daily_incremental.update_daily_summary(spark, landing, out, ck)  # replays the batch
+    _land(applications_frame(spark, wave2), landing)
+    daily_incremental.update_daily_summary(spark, landing, out, ck)
+    want = apps.daily_summary(apps.clean_applications(apps.enriched_from_raw(applications_frame(spark, wave1 + wave2))))
+    assert rows_of(daily_incremental.read_summary(spark, path)) == rows_of(want)
+
+
+def test_call_merge_survives_a_crash_before_replacing(spark, scratch, monkeypatch):
+    e1 = [call(1, "e1", call_id="a"), call(2, "e1", call_id="b")]
+    e2 = [call(1, "e2", call_id="a", client_response="callback"), call(2, "e2", call_id="c")]
+    landing, table, ck = (os.path.join(scratch, d) for d in ("landing", "table", "ck"))
+    _land(calls_frame(spark, e1), landing)
+    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    _land(calls_frame(spark, e2), landing)
+    real = calls_incremental.overwrite_partitions
+
+    def crash(df, path, column):
+        raise RuntimeError("simulated executor loss")
+
+    monkeypatch.setattr(calls_incremental, "overwrite_partitions", crash)
+    try:
+        calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+        raise AssertionError("the run should have failed")
+    except Exception as err:
+        assert "simulated executor loss" in str(err)
+    monkeypatch.setattr(calls_incremental, "overwrite_partitions", real)
+    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    want = calls.latest_calls_by_key(calls.type_calls(calls_frame(spark, e1 + e2)))
+    assert rows_of(calls_incremental.read_call_table(spark, table)) == rows_of(want)
