@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from loanlake.functions import (
     approval_ratio, blank_to_null, decision_flags, event_date, event_month, parse_bool,
-    parse_int32, parse_timestamp, rounded_int_mean, rounded_ratio_mean,
+    parse_int32, parse_timestamp,
 )
+from loanlake.functions.rounding import rounded_mean_of_sums
 from loanlake.schemas import (
     APPLICATION_COLUMNS, APPLICATION_FIELDS, DAILY_KEYS, ENRICHED_COLUMNS, LINEAGE_COLUMNS,
     MONTHLY_KEYS,
@@ -100,16 +101,67 @@ def enriched_from_raw(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
     return enrich_applications(type_applications(raw, keep_lineage=keep_lineage))
 
 
+#: Exact sums kept per daily group; both summaries are finished from them.
+SUM_COLUMNS = ["n", "requested_sum", "approved_sum", "score_sum", "score_n", "time_sum", "time_n",
+               "ratio_sum", "ratio_n", "approved_count", "rejected_count", "manual_review_count"]
+
+
+def group_sums(clean: DataFrame) -> DataFrame:
+    """Exact sums per daily group (and its month, which the date determines).
+
+    Integer sums and a decimal sum of the ratios: merging or re-grouping them never loses
+    precision, so the daily summary, the monthly summary and incremental updates all
+    round the same exact means.
+    """
+    return clean.groupBy(*DAILY_KEYS, "event_month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("requested_amount").alias("requested_sum"),
+        F.sum("approved_amount").alias("approved_sum"),
+        F.sum("credit_score").alias("score_sum"), F.count("credit_score").alias("score_n"),
+        F.sum("processing_time_sec").alias("time_sum"), F.count("processing_time_sec").alias("time_n"),
+        F.sum(F.col("approval_rate_amount").cast("decimal(22,12)")).cast("decimal(38,12)").alias("ratio_sum"),
+        F.count("approval_rate_amount").alias("ratio_n"),
+        F.sum("is_approved").cast("bigint").alias("approved_count"),
+        F.sum("is_rejected").cast("bigint").alias("rejected_count"),
+        F.sum("is_manual_review").cast("bigint").alias("manual_review_count"),
+    )
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """The daily summary from exact sums at daily grain (one row per daily group)."""
+    staged = sums.select(
+        "*", F.expr("CAST(ratio_sum * 1000000000000 AS DECIMAL(38,0))").alias("_u"),
+        (F.col("ratio_n").cast("decimal(38,0)") * F.lit(10 ** 12)).alias("_un"))
+    return staged.select(
+        *DAILY_KEYS,
+        F.col("n").alias("applications_count"),
+        F.col("requested_sum").alias("requested_amount_sum"),
+        F.col("approved_sum").alias("approved_amount_sum"),
+        rounded_mean_of_sums("score_sum", "score_n", 2).alias("avg_credit_score"),
+        rounded_mean_of_sums("time_sum", "time_n", 2).alias("avg_processing_time_sec"),
+        rounded_mean_of_sums("_u", "_un", 4).alias("avg_approval_rate_amount"),
+    )
+
+
+def monthly_from_sums(sums: DataFrame) -> DataFrame:
+    """The monthly summary from daily exact sums: sums add up exactly, so the monthly
+    mean is the mean over detail rows, never a mean of rounded daily means."""
+    return (sums.groupBy(*MONTHLY_KEYS).agg(
+        F.sum("n").alias("applications_count"),
+        F.sum("approved_count").alias("approved_count"),
+        F.sum("rejected_count").alias("rejected_count"),
+        F.sum("manual_review_count").alias("manual_review_count"),
+        F.sum("requested_sum").alias("requested_amount_sum"),
+        F.sum("approved_sum").alias("approved_amount_sum"),
+        F.sum("score_sum").alias("score_sum"), F.sum("score_n").alias("score_n"))
+        .select(*MONTHLY_KEYS, "applications_count", "approved_count", "rejected_count",
+                "manual_review_count", "requested_amount_sum", "approved_amount_sum",
+                rounded_mean_of_sums("score_sum", "score_n", 2).alias("avg_credit_score")))
+
+
 def daily_summary(clean: DataFrame) -> DataFrame:
     """Per event date, region, product, risk and decision: counts, sums and rounded means."""
-    return clean.groupBy(*DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("applications_count"),
-        F.sum("requested_amount").alias("requested_amount_sum"),
-        F.sum("approved_amount").alias("approved_amount_sum"),
-        rounded_int_mean("credit_score", 2).alias("avg_credit_score"),
-        rounded_int_mean("processing_time_sec", 2).alias("avg_processing_time_sec"),
-        rounded_ratio_mean("approval_rate_amount", 4).alias("avg_approval_rate_amount"),
-    )
+    return daily_from_sums(group_sums(clean))
 
 
 def monthly_summary(clean: DataFrame) -> DataFrame:
@@ -117,15 +169,7 @@ def monthly_summary(clean: DataFrame) -> DataFrame:
 
     The mean is taken over detail rows; it cannot be rebuilt from daily rounded means.
     """
-    return clean.groupBy(*MONTHLY_KEYS).agg(
-        F.count(F.lit(1)).alias("applications_count"),
-        F.sum("is_approved").cast("bigint").alias("approved_count"),
-        F.sum("is_rejected").cast("bigint").alias("rejected_count"),
-        F.sum("is_manual_review").cast("bigint").alias("manual_review_count"),
-        F.sum("requested_amount").alias("requested_amount_sum"),
-        F.sum("approved_amount").alias("approved_amount_sum"),
-        rounded_int_mean("credit_score", 2).alias("avg_credit_score"),
-    )
+    return monthly_from_sums(group_sums(clean))
 
 
 def clean_count(clean: DataFrame) -> DataFrame:

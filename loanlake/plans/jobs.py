@@ -68,8 +68,14 @@ def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
     out = {CLEAN: write_parquet_overwrite(apps.clean_applications(enriched), out_root, CLEAN),
            REJECTED: write_parquet_overwrite(apps.rejected_applications(enriched), out_root, REJECTED)}
     clean = spark.read.parquet(out[CLEAN])
-    out[DAILY] = write_parquet_overwrite(apps.daily_summary(clean), out_root, DAILY)
-    out[MONTHLY] = write_parquet_overwrite(apps.monthly_summary(clean), out_root, MONTHLY)
+    # One scan of the clean rows feeds both summaries: exact sums at daily grain (one row
+    # per daily group, kept in memory; recomputed from the written rows if lost).
+    sums = apps.group_sums(clean).persist()
+    try:
+        out[DAILY] = write_parquet_overwrite(apps.daily_from_sums(sums), out_root, DAILY)
+        out[MONTHLY] = write_parquet_overwrite(apps.monthly_from_sums(sums), out_root, MONTHLY)
+    finally:
+        sums.unpersist()
     daily = spark.read.parquet(out[DAILY])
     views = {"applications_clean": clean, "applications_daily_summary": daily,
              "applications_monthly_summary": spark.read.parquet(out[MONTHLY])}

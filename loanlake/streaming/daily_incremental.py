@@ -24,7 +24,6 @@ from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
-from loanlake.functions.rounding import rounded_mean_of_sums
 from loanlake.operators import applications as apps
 from loanlake.schemas import DAILY_KEYS
 from loanlake.streaming.intake import intake_stream
@@ -34,12 +33,14 @@ from loanlake.streaming.tables import overwrite_partitions, read_if_exists
 PARTIALS_SCHEMA = StructType([
     StructField("region_code", StringType()), StructField("product_type", StringType()),
     StructField("risk_level", StringType()), StructField("decision_status", StringType()),
-    StructField("batch_id", LongType()),
+    StructField("event_month", StringType()), StructField("batch_id", LongType()),
     StructField("n", LongType()), StructField("requested_sum", LongType()),
     StructField("approved_sum", LongType()), StructField("score_sum", LongType()),
     StructField("score_n", LongType()), StructField("time_sum", LongType()),
     StructField("time_n", LongType()), StructField("ratio_sum", DecimalType(38, 12)),
-    StructField("ratio_n", LongType()), StructField("event_date", DateType()),
+    StructField("ratio_n", LongType()), StructField("approved_count", LongType()),
+    StructField("rejected_count", LongType()), StructField("manual_review_count", LongType()),
+    StructField("event_date", DateType()),
 ])
 
 SUMMARY_SCHEMA = StructType([
@@ -55,50 +56,29 @@ SUMMARY_SCHEMA = StructType([
 
 SUMMARY_COLUMNS = DAILY_KEYS + ["applications_count", "requested_amount_sum", "approved_amount_sum",
                                 "avg_credit_score", "avg_processing_time_sec", "avg_approval_rate_amount"]
-
-
-SUM_COLUMNS = ["n", "requested_sum", "approved_sum", "score_sum", "score_n", "time_sum", "time_n",
-               "ratio_sum", "ratio_n"]
+GROUP_KEYS = DAILY_KEYS + ["event_month"]
 
 
 def batch_partials(clean: DataFrame, batch_id: int) -> DataFrame:
     """Exact partial sums per summary group of one batch's clean rows."""
-    return clean.groupBy(*DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("requested_amount").alias("requested_sum"),
-        F.sum("approved_amount").alias("approved_sum"),
-        F.sum("credit_score").alias("score_sum"), F.count("credit_score").alias("score_n"),
-        F.sum("processing_time_sec").alias("time_sum"), F.count("processing_time_sec").alias("time_n"),
-        F.sum(F.col("approval_rate_amount").cast("decimal(22,12)")).cast("decimal(38,12)").alias("ratio_sum"),
-        F.count("approval_rate_amount").alias("ratio_n"),
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*PARTIALS_SCHEMA.fieldNames())
+    return (apps.group_sums(clean).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .select(*PARTIALS_SCHEMA.fieldNames()))
+
+
+def _merged(partials: DataFrame) -> DataFrame:
+    sums = partials.groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in apps.SUM_COLUMNS])
+    return sums.withColumn("ratio_sum", F.col("ratio_sum").cast("decimal(38,12)"))
 
 
 def compact(partials: DataFrame) -> DataFrame:
     """One base row per group (batch id -1) holding the sums of the given partials."""
-    return (partials.groupBy(*DAILY_KEYS)
-            .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-            .withColumn("ratio_sum", F.col("ratio_sum").cast("decimal(38,12)"))
-            .withColumn("batch_id", F.lit(-1).cast("bigint"))
+    return (_merged(partials).withColumn("batch_id", F.lit(-1).cast("bigint"))
             .select(*PARTIALS_SCHEMA.fieldNames()))
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     """The daily summary rows of the dates present in ``partials``."""
-    merged = partials.groupBy(*DAILY_KEYS).agg(
-        F.sum("n").alias("applications_count"),
-        F.sum("requested_sum").alias("requested_amount_sum"),
-        F.sum("approved_sum").alias("approved_amount_sum"),
-        F.sum("score_sum").alias("score_sum"), F.sum("score_n").alias("score_n"),
-        F.sum("time_sum").alias("time_sum"), F.sum("time_n").alias("time_n"),
-        F.sum("ratio_sum").alias("ratio_sum"), F.sum("ratio_n").alias("ratio_n"))
-    ratio = F.expr("CAST(ratio_sum * 1000000000000 AS DECIMAL(38,0))").alias("ratio_units")
-    merged = merged.select("*", ratio, (F.col("ratio_n").cast("decimal(38,0)") * F.lit(10 ** 12)).alias("ratio_units_n"))
-    return merged.select(
-        *DAILY_KEYS, "applications_count", "requested_amount_sum", "approved_amount_sum",
-        rounded_mean_of_sums("score_sum", "score_n", 2).alias("avg_credit_score"),
-        rounded_mean_of_sums("time_sum", "time_n", 2).alias("avg_processing_time_sec"),
-        rounded_mean_of_sums("ratio_units", "ratio_units_n", 4).alias("avg_approval_rate_amount"))
+    return apps.daily_from_sums(_merged(partials))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, partials_path: str, summary_path: str) -> None:
