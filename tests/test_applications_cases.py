@@ -154,3 +154,19 @@ def test_latest_version_and_repeats(spark):
     assert len(latest) == 1 and latest[0].line_no == 4 and latest[0].decision_status == "rejected"
     rep = apps.repeated_application_ids(clean).collect()[0]
     assert (rep.rows_count, rep.distinct_rows, rep.files_count) == (4, 2, 2)
+
+
+def test_direct_rounded_means_equal_the_sum_path(spark):
+    from collections import Counter
+
+    from loanlake.functions import rounded_int_mean, rounded_ratio_mean
+    from loanlake.plans import inputs
+    from loanlake.schemas import DAILY_KEYS
+    from tests.conftest import table_root
+    clean = inputs.clean_applications(spark, table_root("sf0.01"))
+    direct = clean.groupBy(*DAILY_KEYS).agg(
+        rounded_int_mean("credit_score", 2).alias("a"), rounded_int_mean("processing_time_sec", 2).alias("b"),
+        rounded_ratio_mean("approval_rate_amount", 4).alias("c"))
+    via_sums = apps.daily_summary(clean).select(*DAILY_KEYS, "avg_credit_score", "avg_processing_time_sec",
+                                                "avg_approval_rate_amount")
+    assert Counter(tuple(r) for r in direct.collect()) == Counter(tuple(r) for r in via_sums.collect())
