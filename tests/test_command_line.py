@@ -34,3 +34,23 @@ def test_report_command_and_usage():
     assert "row_count" in done.stdout
     usage = subprocess.run([sys.executable, "-m", "loanlake"], env=env, capture_output=True, text=True, timeout=60)
     assert usage.returncode == 2 and "applications" in usage.stdout
+
+
+def test_calls_and_events_commands(spark, scratch):
+    from tests.rows import call, calls_frame
+    exports = os.path.join(scratch, "exports")
+    calls_frame(spark, [call(1, call_id="a"), call(2, call_id="a"), call(3, call_id="b")]).drop(
+        "export_file", "line_no").write.option("header", True).csv(exports)
+    env = {**os.environ, "PYTHONPATH": REPO}
+    out = os.path.join(scratch, "calls_out")
+    done = subprocess.run([sys.executable, "-m", "loanlake", "calls", exports, out], env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert spark.read.parquet(os.path.join(out, "calls")).count() == 1  # "a" repeats, so only "b" loads
+    assert spark.read.parquet(os.path.join(out, "call_key_violations")).count() == 2
+    events_out = os.path.join(scratch, "events_out")
+    messages = os.path.join(table_root("sf0.001"), "loan_event_messages.parquet")
+    done = subprocess.run([sys.executable, "-m", "loanlake", "events-table", messages, events_out], env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert spark.read.parquet(os.path.join(events_out, "loan_events_summary")).count() > 0
