@@ -97,7 +97,7 @@ def daily_summary_csv_export(spark: SparkSession, root: str, out_path: str | Non
     daily = inputs.daily_summary(spark, root)
     schema: StructType = daily.schema
     path = write_csv_export(daily, out_path or f"{run_dir(spark, 'daily_summary_csv_export')}/csv")
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
 # --- Calls --------------------------------------------------------------------------------

@@ -3,7 +3,8 @@
 The files are read with every field as a string, so that typing (and its permissive
 failure rules) is done once, by the same expressions, whether rows come from landed
 files or from a table of raw lines. The header line is skipped, fields are taken by
-position, nothing is trimmed and an empty field reads as null.
+position, quotes inside a quoted field are doubled (RFC 4180), nothing is trimmed and an
+empty field reads as null.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ def _read_csv_text(spark: SparkSession, path: str | list[str], schema: StructTyp
                    file_column: str) -> DataFrame:
     df = (spark.read.schema(schema)
           .option("header", True)
+          .option("escape", '"')
           .option("mode", "PERMISSIVE")
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)

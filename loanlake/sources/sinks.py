@@ -25,11 +25,13 @@ def write_json_snapshot(df: DataFrame, path: str) -> str:
 def write_csv_export(df: DataFrame, path: str) -> str:
     """Export ``df`` as headered CSV at ``path``, replacing an earlier export.
 
-    Text is written as is (no trimming); a null is an empty field and an empty string
-    is quoted, so both read back as they were written.
+    Text is written as is (no trimming), quotes inside a field are doubled (RFC 4180, as
+    dashboard tools expect); a null is an empty field and an empty string is quoted, so
+    both read back as they were written.
     """
     (df.write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "")

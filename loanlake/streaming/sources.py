@@ -20,7 +20,7 @@ def read_landing_stream(spark: SparkSession, path: str, schema: StructType, fmt:
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+        reader = (reader.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -139,3 +139,16 @@ def test_event_file_publish_reports_messages_sent(spark, scratch):
     lines, sent = jobs.run_event_file_publish(spark, files, topic_path=topic)
     assert sent == lines.count() == spark.read.parquet(topic).count()
     assert sent < files.count()  # blank lines are skipped
+
+
+def test_intake_csv_reads_doubled_quotes(spark, scratch):
+    # A made-up intake file as written by common CSV tools: quotes doubled inside fields.
+    path = os.path.join(scratch, "landing")
+    os.makedirs(path)
+    header = "application_id,event_time,customer_id,region_code,product_type,requested_amount,term_months," \
+             "credit_score,risk_level,decision_status,approved_amount,channel,employee_review_flag,processing_time_sec"
+    line = 'app_1,2026-05-01 10:00:00,cust_1,DE-BY,"cash ""plus"", loan",10000,12,720,low,approved,10000,web,False,100'
+    with open(os.path.join(path, "apps-1.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\n" + line + "\n")
+    row = read_intake_csv(spark, path).collect()[0]
+    assert row.product_type == 'cash "plus", loan' and row.processing_time_sec == "100"
