@@ -17,9 +17,10 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_no_python_evaluation(spark, name):
+def test_no_python_evaluation_and_no_cross_join(spark, name):
     p = plan(getattr(reports, name)(spark, ROOT))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+    assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
 
 
 def test_scan_reads_only_needed_columns(spark):
