@@ -7,7 +7,6 @@ Jobs that also write datasets live in ``loanlake.plans.jobs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.operators import applications as apps
 from loanlake.operators import calls
@@ -17,8 +16,7 @@ from loanlake.operators import events
 from loanlake.operators import files
 from loanlake.operators import quality
 from loanlake.plans import inputs
-from loanlake.schemas import APPLICATION_COLUMNS, CALL_COLUMNS, ENRICHED_COLUMNS
-from loanlake.sources import topic_snapshot
+from loanlake.schemas import ENRICHED_COLUMNS
 
 # --- Applications -------------------------------------------------------------------------
 
