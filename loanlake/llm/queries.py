@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import bpe, exact_dedup, packing, sharding
+from loanlake.llm import bpe, exact_dedup, html_text, language, near_dedup, packing, quality, sharding
 
 SHARDS = 8
 
@@ -14,6 +14,33 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    Documents whose crc32(doc_id) leaves 2 when divided by 4 are held out to measure accuracy.
+    """
+    docs = documents(spark, root)
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies of every document, of which one stays."""
+    rows = documents(spark, root).withColumn("row_id", F.monotonically_increasing_id())
+    return near_dedup.near_duplicates(rows).drop("row_id")
+
+
+def rated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality statistics of every document, and whether it is worth keeping."""
+    return quality.rate(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(spark.read.parquet(f"{root}/pages.parquet"))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A uniform shuffle of all documents into eight shards whose counts differ by one at most."""
     text = F.coalesce("text", F.lit(""))

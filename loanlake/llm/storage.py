@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,3 +26,18 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     """A DataFrame of a few driver-side rows, made by Spark's own JSON reader."""
     text = F.lit(json.dumps(rows))
     return spark.range(1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+
+
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, dealt into buckets by ``key``: joins on it then leave these rows where they are."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, table = run_dir(spark, name), f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.option("path", path).bucketBy(buckets, key).saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Store the rows with a number of their own: ``row_id``, and the row itself in ``document``."""
+    rows = df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document"))
+    return stored_by(rows, "row_id", "documents")
