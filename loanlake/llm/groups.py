@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.storage import stored
@@ -35,41 +35,49 @@ def components(edges: DataFrame) -> DataFrame:
         state = reached
 
 
-def similar_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                   similar: Callable[[Column, Column], Column]) -> DataFrame:
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
-    ``members`` (key, node) says which nodes share a key and may thus be similar. ``verify``
-    takes pairs (a, b) and returns those that are similar. Up to ``SMALL`` nodes of a key are
-    all compared. Among more, a few nodes are compared with all others and then left out; a
-    key is finished when its remaining nodes are in one group. Nodes that share the most keys
-    with others come first, as the original of many changed copies does, so that mostly one
-    step is enough. In the end, any two nodes that share a key were compared or are in one group.
+    ``members`` (key, node) says which nodes share a key and may thus be similar. ``describe``
+    takes such nodes and returns node and ``about``, a struct that ``similar`` compares; its
+    field ``items`` is an array of what the node consists of.
+
+    Up to ``SMALL`` nodes of a key are all compared with each other. Among more, all are
+    compared with one centre, the node that shares the most keys with others, as the original
+    of many changed copies does. Two nodes that are both unlike the centre but like each other
+    have something in common that the centre lacks, so each such item becomes a key of the
+    next round; nodes that mostly lie within the centre share one key more. The work thus
+    grows with the number of nodes and their differences, not with the pairs of a large key.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(sizes, "key"), "members")
-    together = members.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-    pairs = together.select(F.posexplode("nodes").alias("i", "a"), "nodes").select(
-        "a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL)).alias("b"))
-    links = stored(verify(pairs.distinct()), "links")
-    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    left = stored(members.where(F.col("n") > SMALL).select("key", "node").join(weight, "node")
-                  .withColumn("root", F.lit(None).cast("long")), "members")
-    lanes = 8
-    while not left.isEmpty():
-        # Lone nodes first: only they can still hold a key's nodes apart.
-        rank = F.struct(F.col("root").isNull().alias("alone"), "weight", "node", "root")
-        lane = F.pmod(F.xxhash64("node", F.lit(lanes)), F.lit(lanes))
-        centres = stored(left.groupBy("key", lane.alias("lane")).agg(F.max(rank).alias("c")).select(
-            "key", F.col("c.node").alias("centre"), F.col("c.root").alias("centre_root")), "centres")
-        apart = F.coalesce("root", "node") != F.coalesce("centre_root", "centre")
-        pairs = left.join(centres, "key").where(apart).select(
-            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        links = stored(links.union(verify(pairs)), "links")
-        rest = left.select("key", "node", "weight").join(
-            centres.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
-        rest = stored(rest.join(components(links), "node", "left"), "members")
-        group = F.coalesce("root", "node")
-        open_ = rest.groupBy("key").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low <> high").select("key")
-        left = stored(rest.join(open_, "key", "left_semi"), "members")
-        lanes *= 4
-    return components(links)
+    members = members.withColumn("linked", F.lit(False))
+    about, links = None, None
+    while True:
+        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 and not done")
+        members = stored(members.join(sizes.drop("done"), "key"), "members")
+        if about is None:
+            about = stored(describe(members.select("node").distinct()), "described")
+        elif members.isEmpty():
+            return components(links)
+        together = members.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+        pairs = together.select(F.posexplode("nodes").alias("i", "a"), "nodes").select(
+            "a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL)).alias("b"))
+        weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
+        large = members.where(F.col("n") > SMALL).join(weight, "node").select("key", F.struct("weight", "node").alias("own"))
+        centres = large.groupBy("key").agg(F.max("own").alias("centre"))
+        spokes = stored(large.join(centres, "key").where("own.node <> centre.node").select(
+            F.col("own.node").alias("node"), "centre").distinct(), "spokes")
+        pairs = pairs.union(spokes.select(F.least("node", "centre.node"), F.greatest("node", "centre.node"))).distinct()
+        compared = (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
+                    .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b"))
+        found = stored(compared.where(similar(F.col("x"), F.col("y"))).select("a", "b"), "links")
+        links = found if links is None else links.union(found)
+        both = found.select(F.col("a").alias("node"), F.col("b").alias("c")).union(found.select("b", "a"))
+        nearest = (spokes.groupBy("node").agg(F.max("centre").alias("centre")).select("node", F.col("centre.node").alias("c"))
+                   .join(both.withColumn("linked", F.lit(True)), ["node", "c"], "left")
+                   .join(about, "node").join(about.select(F.col("node").alias("c"), F.col("about.items").alias("held")), "c"))
+        own = F.array_except("about.items", "held")
+        within = 9 * F.size(own) <= F.size("about.items")
+        keys = F.transform(own, lambda item: F.xxhash64("c", item))
+        members = nearest.select(F.explode(F.when(within, F.array_append(keys, F.xxhash64("c"))).otherwise(keys)).alias("key"),
+                                 "node", F.coalesce("linked", F.lit(False)).alias("linked"))

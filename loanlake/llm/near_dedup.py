@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.arrow import with_text_columns
@@ -32,24 +32,26 @@ def signature(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The earliest point in each register, for distinct ``items`` with integer weights."""
     registers = np.full(REGISTERS, np.inf)
     # One process for each item and each interval of the weight axis that its weight reaches.
-    seeds, low, size, weight = [], [], [], []
-    for level in range(int(weights.max()).bit_length() + 1):
-        start = 0 if level == 0 else 1 << (level - 1)
-        reached = weights > start
-        seeds.append(mixed(items[reached] + np.uint64(level + 1)))
-        low.append(np.full(len(seeds[-1]), start))
-        size.append(np.full(len(seeds[-1]), max(start, 1)))
-        weight.append(weights[reached])
-    seed, low, size, weight = map(np.concatenate, (seeds, low, size, weight))
-    time, drawn = np.zeros(len(seed)), 0
+    levels = [(0, items, weights)]
+    for level in range(1, int(weights.max() - 1).bit_length() + 1):
+        reached = weights > 1 << (level - 1)
+        levels.append((level, items[reached], weights[reached]))
+    seed = np.concatenate([x + np.uint64(level * 0xD1342543DE82EF95 % 2 ** 64) for level, x, _ in levels])
+    low = np.concatenate([np.full(len(x), 1 << level >> 1) for level, x, _ in levels])
+    weight = np.concatenate([w for _, _, w in levels])
+    size, time, drawn = np.maximum(low, 1), np.zeros(len(seed)), 0
     while len(seed):
-        points = max(1, 2 * REGISTERS // len(seed))
-        for _ in range(points):
-            waited, place, height = (mixed(seed + np.uint64((3 * drawn + k) * 0xD1342543DE82EF95 % 2 ** 64)) for k in (1, 2, 3))
-            time = time - np.log(((waited >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / size
-            seen = low + ((height >> np.uint64(11)) * 2.0 ** -53 * size).astype(np.int64) < weight
-            np.minimum.at(registers, (place % np.uint64(REGISTERS)).astype(np.int64)[seen], time[seen])
+        for _ in range(max(1, 2 * REGISTERS // len(seed))):
             drawn += 1
+            point = mixed(seed + np.uint64(drawn * 0x9E3779B97F4A7C15 % 2 ** 64))
+            time = time - np.log(((point >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / size
+            place = (point % np.uint64(REGISTERS)).astype(np.int64)
+            if len(levels) == 1:  # all weights are 1, and every point counts
+                np.minimum.at(registers, place, time)
+                continue
+            height = low + ((mixed(point) >> np.uint64(11)) * 2.0 ** -53 * size).astype(np.int64)
+            seen = height < weight
+            np.minimum.at(registers, place[seen], time[seen])
         early = time < registers.max()
         seed, low, size, weight, time = (x[early] for x in (seed, low, size, weight, time))
     return registers
@@ -66,8 +68,9 @@ def sketches(texts: list[str | None]) -> list[tuple]:
         if not len(runs):
             rows.append((None, None, None))
             continue
-        distinct, first, counts = np.unique(runs, return_index=True, return_counts=True)
-        registers = signature(distinct, counts).view(np.uint64).reshape(BANDS, ROWS)
+        first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+        counts = np.diff(np.append(first, len(runs)))
+        registers = signature(runs[first], counts).view(np.uint64).reshape(BANDS, ROWS)
         keys = np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
             keys = mixed(keys + registers[:, k])
@@ -91,16 +94,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = stored(drawn.where("digest is not null").groupBy("digest").agg(
         F.min(order).alias("first"), F.count("*").alias("n"), F.min("row_id").alias("node")), "copies")
     # One document stands for all with the same bag of word runs.
-    chosen = drawn.join(copies.select(F.col("node").alias("row_id")), "row_id", "left_semi")
-    bags = chosen.select(F.col("row_id").alias("node"), "items")
+    nodes = drawn.withColumnRenamed("row_id", "node").join(copies.select("node"), "node", "left_semi")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(bags.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-                .join(bags.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    def similar(x: Column, y: Column) -> Column:
+        shared = F.size(F.array_intersect(x["items"], y["items"]))
+        return shared >= SIMILARITY * (F.size(x["items"]) + F.size(y["items"]) - shared)
 
-    groups = similar_groups(chosen.select(F.explode("bands").alias("key"), F.col("row_id").alias("node")), verify)
+    groups = similar_groups(nodes.select(F.explode("bands").alias("key"), "node"),
+                            lambda some: drawn.select(F.col("row_id").alias("node"), F.struct("items").alias("about"))
+                            .join(some, "node", "left_semi"), similar)
     placed = stored(copies.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
     classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")

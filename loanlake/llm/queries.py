@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import bpe, exact_dedup, html_text, language, near_dedup, packing, quality, sharding
+from loanlake.llm import bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality, sharding
 
 SHARDS = 8
 
@@ -25,6 +25,11 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that documents name."""
+    return licences.find_notices(documents(spark, root))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies of every document, of which one stays."""
     rows = documents(spark, root).withColumn("row_id", F.monotonically_increasing_id())
@@ -41,6 +46,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract(spark.read.parquet(f"{root}/pages.parquet"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already holds."""
+    return line_dedup.without_repeated_lines(documents(spark, root))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A uniform shuffle of all documents into eight shards whose counts differ by one at most."""
     text = F.coalesce("text", F.lit(""))

@@ -61,5 +61,5 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     size = min(size, len(words))
     total = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
-        total = mixed(total + words[k:len(words) - size + 1 + k])
-    return total
+        total = total * POWERS[0] + words[k:len(words) - size + 1 + k]
+    return mixed(total)
