@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.storage import stored
 
 #: Keys with at most so many items have all their pairs compared.
 SMALL = 12
+#: Rounds after which nodes of the remaining keys are all compared, unless they are in one group already.
+ROUNDS = 4
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
-                   similar: Callable[[Column, Column], Column]) -> DataFrame:
+                   similar: Callable[[Column, Column], Column], differ: float) -> DataFrame:
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
     ``members`` (key, node) says which nodes share a key and may thus be similar. ``describe``
@@ -47,18 +49,40 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
     compared with one centre, the node that shares the most keys with others, as the original
     of many changed copies does. Two nodes that are both unlike the centre but like each other
     have something in common that the centre lacks, so each such item becomes a key of the
-    next round; nodes that mostly lie within the centre share one key more. The work thus
-    grows with the number of nodes and their differences, not with the pairs of a large key.
+    next round; nodes that mostly lie within the centre share one key more. Of a node's items
+    only the rarest are needed: similar nodes lack at most the share ``differ`` of each other's
+    items, so that they meet in one of as many and one more. What many texts have in common
+    thus makes no keys. The work grows with the nodes and their differences, not with the pairs.
     """
-    members = members.withColumn("linked", F.lit(False))
+    members = members.select("key", "node", F.lit(False).alias("linked"), F.lit(None).cast("int").alias("most"),
+                             F.lit(None).cast("long").alias("centre"))
     about, links = None, None
-    while True:
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 and not done")
-        members = stored(members.join(sizes.drop("done"), "key"), "members")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
+                .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b"))
+        return both.where(similar(F.col("x"), F.col("y"))).select("a", "b")
+
+    for turn in range(ROUNDS + 1):
+        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done"))
+        members = members.join(sizes, "key")
+        if turn:
+            rarest = Window.partitionBy("node", "centre").orderBy("n", "key")
+            members = members.withColumn("_rank", F.row_number().over(rarest)).where("_rank <= most").drop("_rank")
+        members = stored(members.where("n > 1 and not done").select("key", "node", "n"), "members")
         if about is None:
             about = stored(describe(members.select("node").distinct()), "described")
         elif members.isEmpty():
-            return components(links)
+            break
+        if turn == ROUNDS:
+            # Only nodes that are still in different groups need comparing.
+            grouped = members.join(stored(components(links), "roots"), "node", "left").select(
+                "key", "node", F.coalesce("root", "node").alias("root"))
+            other = grouped.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+            pairs = grouped.join(other, (grouped["key"] == other["key"]) & (F.col("node") < F.col("b")) & (F.col("root") != F.col("other")))
+            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
+            links = links.union(stored(compared(pairs), "links"))
+            break
         together = members.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
         pairs = together.select(F.posexplode("nodes").alias("i", "a"), "nodes").select(
             "a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL)).alias("b"))
@@ -68,16 +92,16 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
         spokes = stored(large.join(centres, "key").where("own.node <> centre.node").select(
             F.col("own.node").alias("node"), "centre").distinct(), "spokes")
         pairs = pairs.union(spokes.select(F.least("node", "centre.node"), F.greatest("node", "centre.node"))).distinct()
-        compared = (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
-                    .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b"))
-        found = stored(compared.where(similar(F.col("x"), F.col("y"))).select("a", "b"), "links")
+        found = stored(compared(pairs), "links")
         links = found if links is None else links.union(found)
         both = found.select(F.col("a").alias("node"), F.col("b").alias("c")).union(found.select("b", "a"))
-        nearest = (spokes.groupBy("node").agg(F.max("centre").alias("centre")).select("node", F.col("centre.node").alias("c"))
+        around = (spokes.select("node", F.col("centre.node").alias("c"))
                    .join(both.withColumn("linked", F.lit(True)), ["node", "c"], "left")
                    .join(about, "node").join(about.select(F.col("node").alias("c"), F.col("about.items").alias("held")), "c"))
         own = F.array_except("about.items", "held")
         within = 9 * F.size(own) <= F.size("about.items")
         keys = F.transform(own, lambda item: F.xxhash64("c", item))
-        members = nearest.select(F.explode(F.when(within, F.array_append(keys, F.xxhash64("c"))).otherwise(keys)).alias("key"),
-                                 "node", F.coalesce("linked", F.lit(False)).alias("linked"))
+        members = around.select(F.explode(F.when(within, F.array_append(keys, F.xxhash64("c"))).otherwise(keys)).alias("key"),
+                                 "node", F.coalesce("linked", F.lit(False)).alias("linked"),
+                                 (F.floor(differ * F.size("about.items")) + 1).cast("int").alias("most"), F.col("c").alias("centre"))
+    return components(links)

@@ -117,8 +117,12 @@ def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for an empty page."""
+    html = html or ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"<([/!?a-zA-Z]|$)", html[last:]):
+        html = html[:last]  # cut off within a tag
     parser = Blocks()
-    parser.feed(html or "")
+    parser.feed(html)
     parser.close()
     parser.flush()
     return "\n".join(article_blocks(parser.blocks))

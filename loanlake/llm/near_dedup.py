@@ -102,7 +102,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     groups = similar_groups(nodes.select(F.explode("bands").alias("key"), "node"),
                             lambda some: drawn.select(F.col("row_id").alias("node"), F.struct("items").alias("about"))
-                            .join(some, "node", "left_semi"), similar)
+                            .join(some, "node", "left_semi"), similar, 1 - SIMILARITY)
     placed = stored(copies.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
     classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")

@@ -166,6 +166,7 @@ def score_limit(counts: list[tuple[int, int, int]]) -> int:
     for s in sorted(good, reverse=True):
         allowed -= good[s]
         if allowed < 0:
+            limit = s + 1
             break
         limit = s
     above = [s for s in bad if s >= limit]
