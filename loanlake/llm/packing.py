@@ -26,10 +26,10 @@ from loanlake.llm.storage import small_table, stored
 SEQUENCE_TOKENS = 2048
 
 
-def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three lengths with ``left`` pieces that add up to ``gap``, longest first."""
-    def pair(total: int, most: int) -> tuple[int, int] | None:
-        top = min(total - 1, most)
+def exact_fill(left: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
+    """At most ``most`` (1 to 3) lengths with ``left`` pieces that add up to ``gap``, longest first."""
+    def pair(total: int, longest: int) -> tuple[int, int] | None:
+        top = min(total - 1, longest)
         a = np.arange(top, (total - 1) // 2, -1)
         fits = a[(left[a] > 0) & (left[total - a] > (total - a == a))]
         return (int(fits[0]), int(total - fits[0])) if len(fits) else None
@@ -38,9 +38,9 @@ def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
         return None
     if left[gap]:
         return (gap,)
-    if found := pair(gap, gap):
+    if most > 1 and (found := pair(gap, gap)):
         return found
-    for a in range(gap - 2, (gap - 1) // 3, -1):
+    for a in range(gap - 2, (gap - 1) // 3, -1) if most > 2 else ():
         if left[a]:
             left[a] -= 1
             found = pair(gap - a, a)
@@ -51,7 +51,16 @@ def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (lengths in order, how many such sequences), using every piece once."""
+    """Sequences as (lengths in order, how many such sequences), using every piece once.
+
+    Triples and pairs spend short pieces that may be needed elsewhere, so the shortest of the
+    plans with up to three, up to two and single lengths is taken.
+    """
+    return min((plan_with(counts, size, most) for most in (3, 2, 1)), key=lambda plan: sum(n for _, n in plan))
+
+
+def plan_with(counts: dict[int, int], size: int, most: int) -> list[tuple[tuple[int, ...], int]]:
+    """The plan that fills gaps exactly with at most ``most`` lengths before the best fit."""
     left = np.zeros(size + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -59,7 +68,7 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[
     for length in range(size, 0, -1):
         while left[length]:
             left[length] -= 1
-            fill = exact_fill(left, size - length)
+            fill = exact_fill(left, size - length, most)
             left[length] += 1
             if fill is None and length < size:
                 rest[length] = int(left[length])
