@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 #: The only accepted layout of intake and call times.
 STRICT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+#: A date and time with 'Z' or an offset. Spark's own cast also takes times without a date as today's.
+ISO_TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+            r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +24,7 @@ def parse_timestamp(c: Column | str, pattern: str = STRICT_TIME_PATTERN) -> Colu
 
 def parse_iso_timestamp(c: Column | str) -> Column:
     """ISO-8601 text with 'Z' or an offset, as a UTC instant; null when unparsable."""
-    return F.try_to_timestamp(_col(c))
+    return F.when(_col(c).rlike(ISO_TIME), F.try_to_timestamp(_col(c)))
 
 
 def event_date(ts: Column | str) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional minus sign followed by ASCII digits only (no '+', spaces, fractions or exponents).
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Optional minus sign followed by ASCII digits only (no '+', spaces, fractions, exponents or line ends).
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
