@@ -40,22 +40,20 @@ def main(argv: list[str]) -> int:
         servers, topic, out = args[0], args[1], args[2]
         protocol = args[3] if len(args) > 3 else None
         mechanism = args[4] if len(args) > 4 else None
-        jaas = scram_jaas_from_env(mechanism or "SCRAM-SHA-512") if protocol else None
+        jaas = scram_jaas_from_env(mechanism or "SCRAM-SHA-512")
         jobs.run_loan_events_job(spark, read_topic_bounded(spark, servers, topic, protocol, mechanism, jaas), out)
     elif command == "events-table":
         topic = args[2] if len(args) > 2 else "loan-applications"
         jobs.run_loan_events_job(spark, read_topic_table(spark, args[0], topic), args[1])
     elif command == "publish":
-        _, sent = jobs.run_event_file_publish(spark, read_jsonl_files(spark, args[0]), topic_path=args[1])
-        print(f"messages sent: {sent}")
+        jobs.run_event_file_publish(spark, read_jsonl_files(spark, args[0]), topic_path=args[1])
     elif command == "publish-kafka":
         path, servers, topic = args[0], args[1], args[2]
         protocol = args[3] if len(args) > 3 else None
         mechanism = args[4] if len(args) > 4 else None
-        jaas = scram_jaas_from_env(mechanism or "SCRAM-SHA-512") if protocol else None
+        jaas = scram_jaas_from_env(mechanism or "SCRAM-SHA-512")
         options = kafka_write_options(servers, protocol, mechanism, jaas)
-        _, sent = jobs.run_event_file_publish(spark, read_jsonl_files(spark, path), kafka_options=options, topic=topic)
-        print(f"messages sent: {sent}")
+        jobs.run_event_file_publish(spark, read_jsonl_files(spark, path), kafka_options=options, topic=topic)
     elif command == "dashboard":
         apps_root, events_root, filters, out = args
         jobs.run_dashboard_refresh(

@@ -60,8 +60,13 @@ def decode_value(value: Column) -> Column:
 
 
 def holds_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 and opens with one complete JSON object."""
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is valid UTF-8 and opens with one complete JSON object.
+
+    Names and strings must stand in double quotes.
+    """
+    # Without any field to read, the parse reports only text that is not JSON.
+    broken = F.from_json(text, "_broken string", {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"})["_broken"]
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A[ \t\r\n]*\{") & broken.isNull(), F.lit(False))
 
 
 def parse_event_json(text: Column, fields: list[str] | None = None) -> Column:

@@ -8,17 +8,14 @@ to four value lists (region, product, risk, decision) and an inclusive date rang
 * a null date bound is open, and a reversed range passes nothing;
 * selectors combine with AND and are applied before any aggregation.
 
-Applying every selection to a summary is an equi-join, not a cross join: each selection
-expands into the combinations of its listed values, with an empty marker in the
-dimensions it leaves open, tagged by a bit mask of its selected dimensions; each summary
-row is offered under every mask with the open dimensions blanked the same way. The
-expanded selections are broadcast only after their row count is checked; otherwise the
-join shuffles both sides.
+Applying every selection to a summary is an equi-join on the region: each selection is
+listed once per region it names, or once as open, and each summary row is offered under its
+region and as open. The other lists are tested on the joined rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Selector list column -> summary column it selects.
@@ -27,11 +24,6 @@ DAILY_SELECTORS = [("regions", "region_code"), ("products", "product_type"),
 EVENT_SELECTORS = [("regions", "region_code"), ("risks", "risk_level"),
                    ("decisions", "decision_status")]
 
-#: Largest expanded selection table that is broadcast to the summary's tasks.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-_OPEN = ""  # marker of a dimension a selection leaves open
-
 
 # --- Charts -------------------------------------------------------------------------------
 
@@ -94,45 +86,29 @@ def selector_values(daily: DataFrame) -> DataFrame:
 
 # --- Saved selections ---------------------------------------------------------------------
 
-def _expand_selections(filters: DataFrame, selectors: list[tuple[str, str]],
-                       with_dates: bool) -> DataFrame:
-    """One row per (selection, combination of listed values) with its dimension mask."""
-    cols = [F.col("filter_id")]
-    mask = F.lit(0)
-    for bit, (lst, _) in enumerate(selectors):
-        selected = F.coalesce(F.size(F.col(lst)) > 0, F.lit(False))
-        mask = mask + F.when(selected, F.lit(1 << bit)).otherwise(F.lit(0))
-        values = F.array_distinct(F.filter(F.col(lst), lambda x: x.isNotNull()))
-        cols.append(F.when(selected, values).otherwise(F.array(F.lit(_OPEN))).alias(f"_v{bit}"))
-    if with_dates:
-        cols += [F.col("date_from"), F.col("date_to")]
-    df = filters.select(*cols, mask.alias("_mask"))
-    for bit in range(len(selectors)):
-        df = df.withColumn(f"_k{bit}", F.explode(f"_v{bit}")).drop(f"_v{bit}")
-    return df
-
-
-def _offer_rows(summary: DataFrame, selectors: list[tuple[str, str]]) -> DataFrame:
-    """Each summary row under every mask, with the dimensions outside the mask blanked."""
-    masks = F.explode(F.sequence(F.lit(0), F.lit((1 << len(selectors)) - 1))).alias("_mask")
-    df = summary.select("*", masks)
-    for bit, (_, col) in enumerate(selectors):
-        df = df.withColumn(f"_k{bit}", F.when((F.col("_mask").bitwiseAND(1 << bit)) != 0,
-                                               F.col(col)).otherwise(F.lit(_OPEN)))
-    return df
-
-
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _no_selector(values: Column) -> Column:
+    return values.isNull() | (F.size(values) == 0)
 
 
 def apply_selections(summary: DataFrame, filters: DataFrame,
                      selectors: list[tuple[str, str]], with_dates: bool) -> DataFrame:
-    """(filter_id, summary row) for every summary row each saved selection keeps."""
-    expanded = _expand_selections(filters, selectors, with_dates)
-    keys = ["_mask"] + [f"_k{bit}" for bit in range(len(selectors))]
-    joined = _offer_rows(summary, selectors).join(_maybe_broadcast(expanded), keys)
+    """(filter_id, summary row) for every summary row each saved selection keeps.
+
+    The first of ``selectors`` is the one joined on.
+    """
+    (first, first_column), *others = selectors
+    named = F.transform(F.array_distinct(F.filter(first, lambda v: v.isNotNull())),
+                        lambda v: F.struct(F.lit(False).alias("_open"), v.alias("_value")))
+    as_open = F.array(F.struct(F.lit(True).alias("_open"), F.lit("").alias("_value")))
+    dates = ["date_from", "date_to"] if with_dates else []
+    chosen = filters.select("filter_id", *[lst for lst, _ in others], *dates,
+                            F.inline(F.when(_no_selector(F.col(first)), as_open).otherwise(named)))
+    offered = summary.select("*", F.inline(F.array(
+        F.struct(F.lit(False).alias("_open"), F.col(first_column).alias("_value")),
+        F.struct(F.lit(True).alias("_open"), F.lit("").alias("_value")))))
+    joined = offered.join(chosen, ["_open", "_value"])
+    for lst, column in others:
+        joined = joined.filter(_no_selector(F.col(lst)) | F.array_contains(lst, F.col(column)))
     if with_dates:
         d = F.col("event_date")
         joined = joined.filter((F.col("date_from").isNull() | (d >= F.col("date_from")))

@@ -56,6 +56,20 @@ def _show(df: DataFrame, enabled: bool, n: int = 20) -> None:
 
 # --- Applications -------------------------------------------------------------------------
 
+def write_application_summaries(clean: DataFrame, out_root: str) -> dict[str, str]:
+    """Write the daily and the monthly summary of clean rows, from one scan of them.
+
+    Both come from exact sums at daily grain: one row per daily group, kept by the
+    executors and recomputed from the clean rows if lost.
+    """
+    sums = apps.group_sums(clean).persist()
+    try:
+        return {DAILY: write_parquet_overwrite(apps.daily_from_sums(sums), out_root, DAILY),
+                MONTHLY: write_parquet_overwrite(apps.monthly_from_sums(sums), out_root, MONTHLY)}
+    finally:
+        sums.unpersist()
+
+
 def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
                          show: bool = True) -> JobResult:
     """Intake lines -> clean rows, quarantine, daily and monthly summaries (4 datasets).
@@ -68,14 +82,7 @@ def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
     out = {CLEAN: write_parquet_overwrite(apps.clean_applications(enriched), out_root, CLEAN),
            REJECTED: write_parquet_overwrite(apps.rejected_applications(enriched), out_root, REJECTED)}
     clean = spark.read.parquet(out[CLEAN])
-    # One scan of the clean rows feeds both summaries: exact sums at daily grain (one row
-    # per daily group, kept in memory; recomputed from the written rows if lost).
-    sums = apps.group_sums(clean).persist()
-    try:
-        out[DAILY] = write_parquet_overwrite(apps.daily_from_sums(sums), out_root, DAILY)
-        out[MONTHLY] = write_parquet_overwrite(apps.monthly_from_sums(sums), out_root, MONTHLY)
-    finally:
-        sums.unpersist()
+    out |= write_application_summaries(clean, out_root)
     daily = spark.read.parquet(out[DAILY])
     views = {"applications_clean": clean, "applications_daily_summary": daily,
              "applications_monthly_summary": spark.read.parquet(out[MONTHLY])}
@@ -97,7 +104,7 @@ def daily_summary_csv_export(spark: SparkSession, root: str, out_path: str | Non
     daily = inputs.daily_summary(spark, root)
     schema: StructType = daily.schema
     path = write_csv_export(daily, out_path or f"{run_dir(spark, 'daily_summary_csv_export')}/csv")
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
 
 
 # --- Calls --------------------------------------------------------------------------------
@@ -149,12 +156,11 @@ def run_loan_events_job(spark: SparkSession, snapshot: DataFrame, out_root: str,
                         show: bool = True) -> JobResult:
     """Topic snapshot -> flat rows per document and their count summary (2 datasets).
 
-    The snapshot is pinned first, so both outputs describe the same messages even when
-    the topic keeps growing.
+    The topic is read once, for the flat rows; the summary counts the rows written, so
+    both outputs describe the same messages even when the topic keeps growing.
     """
     use_utc(spark)
-    messages = _pin(spark, snapshot)
-    flat = events.flatten_documents(events.parse_messages(messages), ["msg_partition", "msg_offset"])
+    flat = events.flatten_documents(events.parse_messages(snapshot), ["msg_partition", "msg_offset"])
     out = {EVENTS_FLAT: write_parquet_overwrite(events.published_flat(flat), out_root, EVENTS_FLAT)}
     written = spark.read.parquet(out[EVENTS_FLAT])
     out[EVENTS_SUMMARY] = write_parquet_overwrite(events.events_summary(written), out_root, EVENTS_SUMMARY)
@@ -174,15 +180,18 @@ def loan_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def run_event_file_publish(spark: SparkSession, files: DataFrame, topic_path: str | None = None,
                            kafka_options: dict[str, str] | None = None,
-                           topic: str | None = None) -> tuple[DataFrame, int]:
+                           topic: str | None = None, show: bool = True) -> tuple[DataFrame, int]:
     """Publish the stripped, non-blank lines of JSON-lines files as keyless messages.
 
-    Returns the lines sent (file, line, text) and the number of messages sent. Lines
+    Returns the lines sent (file, line, text) and the number of messages sent, which is
+    also printed. Lines
     are not validated or de-duplicated. Broker credentials belong in ``kafka_options``
     (see ``scram_jaas_from_env``); they are never printed.
     """
     lines = publishable_lines(files)
     sent = publish_values(lines, "value_text", path=topic_path, kafka_options=kafka_options, topic=topic)
+    if show:
+        print(f"messages sent: {sent}")
     return lines, sent
 
 
@@ -222,11 +231,8 @@ def run_dashboard_refresh(spark: SparkSession, daily: DataFrame, monthly: DataFr
 
 def publish_summaries(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
     """Write the three summaries the dashboard reads, from the landed tables."""
-    return {
-        DAILY: write_parquet_overwrite(inputs.daily_summary(spark, root), out_root, DAILY),
-        MONTHLY: write_parquet_overwrite(inputs.monthly_summary(spark, root), out_root, MONTHLY),
-        EVENTS_SUMMARY: write_parquet_overwrite(inputs.events_summary(spark, root), out_root, EVENTS_SUMMARY),
-    }
+    return write_application_summaries(inputs.clean_applications(spark, root), out_root) | {
+        EVENTS_SUMMARY: write_parquet_overwrite(inputs.events_summary(spark, root), out_root, EVENTS_SUMMARY)}
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:

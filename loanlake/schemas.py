@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
+    BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -70,22 +70,6 @@ UINT32_MAX = 4294967295
 
 # --- Loan events ------------------------------------------------------------------------
 
-_DOCUMENT = StructType([StructField("type", StringType()), StructField("status", StringType())])
-
-#: The nested loan event as published on the topic.
-LOAN_EVENT_SCHEMA = StructType([
-    StructField("application_id", StringType()),
-    StructField("customer", StructType([
-        StructField("customer_id", StringType()), StructField("region", StringType())])),
-    StructField("loan", StructType([
-        StructField("amount", IntegerType()), StructField("term_months", IntegerType())])),
-    StructField("scoring", StructType([
-        StructField("score", IntegerType()), StructField("risk_level", StringType())])),
-    StructField("documents", ArrayType(_DOCUMENT)),
-    StructField("decision_status", StringType()),
-    StructField("submitted_at", StringType()),
-])
-
 #: Event fields after parsing, under their flat names.
 EVENT_FIELD_COLUMNS = [
     "application_id", "customer_id", "region_code", "loan_amount", "term_months", "score",

@@ -23,6 +23,17 @@ USER_ENV = "LOANLAKE_KAFKA_USERNAME"
 PASSWORD_ENV = "LOANLAKE_KAFKA_PASSWORD"
 
 
+def security_options(protocol: str | None, mechanism: str | None, jaas_config: str | None) -> dict[str, str]:
+    """Broker login options, only those that are non-empty.
+
+    Credentials alone select an encrypted SCRAM-SHA-512 login.
+    """
+    if jaas_config:
+        protocol, mechanism = protocol or "SASL_SSL", mechanism or "SCRAM-SHA-512"
+    named = {"kafka.security.protocol": protocol, "kafka.sasl.mechanism": mechanism, "kafka.sasl.jaas.config": jaas_config}
+    return {k: v for k, v in named.items() if v}
+
+
 def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
                        security_protocol: str | None = None,
                        sasl_mechanism: str | None = None,
@@ -43,26 +54,13 @@ def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
     }
     if min_partitions:
         options["minPartitions"] = str(min_partitions)
-    if security_protocol:
-        options["kafka.security.protocol"] = security_protocol
-    if sasl_mechanism:
-        options["kafka.sasl.mechanism"] = sasl_mechanism
-    if jaas_config:
-        options["kafka.sasl.jaas.config"] = jaas_config
-    return options
+    return options | security_options(security_protocol, sasl_mechanism, jaas_config)
 
 
 def kafka_write_options(servers: str, security_protocol: str | None = None,
                         sasl_mechanism: str | None = None, jaas_config: str | None = None) -> dict[str, str]:
     """Options of a Kafka write; a security option is set only when non-empty."""
-    options = {"kafka.bootstrap.servers": servers}
-    if security_protocol:
-        options["kafka.security.protocol"] = security_protocol
-    if sasl_mechanism:
-        options["kafka.sasl.mechanism"] = sasl_mechanism
-    if jaas_config:
-        options["kafka.sasl.jaas.config"] = jaas_config
-    return options
+    return {"kafka.bootstrap.servers": servers} | security_options(security_protocol, sasl_mechanism, jaas_config)
 
 
 def scram_jaas_from_env(mechanism: str = "SCRAM-SHA-512") -> str | None:

@@ -56,6 +56,14 @@ def test_flat_rows_per_message(spark):
                    9: "null_value", 14: "no_application_id", 15: "not_an_object"}
 
 
+def test_only_double_quoted_json_is_an_object(spark):
+    values = ["{'application_id':'x'}", '{"application_id":"x",\'a\':1}', ' {"application_id":"it\'s"} isn\'t']
+    got = events.parse_messages(snapshot(spark, values)).orderBy("msg_offset").collect()
+    assert [r.application_id for r in got] == [None, None, "it's"]
+    assert {r.msg_offset: r.reason for r in events.bad_messages(snapshot(spark, values)).collect()} == {
+        0: "not_an_object", 1: "not_an_object"}
+
+
 def test_publish_strips_and_skips_blank_lines(spark):
     # Padding below uses tab, no-break space, ideographic space, CR and U+001F.
     lines = [("f1", 1, ""), ("f1", 2, "\t  "), ("f1", 3, "  " + (FULL % DOC) + "　\r"),

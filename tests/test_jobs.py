@@ -11,7 +11,7 @@ from loanlake.sources import (
     publish_values, read_call_exports_csv, read_intake_csv, read_jsonl_files, read_topic_table,
     write_csv_export,
 )
-from loanlake.sources.topic import kafka_read_options, scram_jaas_from_env
+from loanlake.sources.topic import kafka_read_options, kafka_write_options, scram_jaas_from_env
 from tests.conftest import table_root
 from tests.rows import application, applications_frame, call, calls_frame
 
@@ -62,6 +62,16 @@ def test_daily_csv_export_round_trip(spark, scratch):
     assert got.count() == reports.applications_daily_summary(spark, ROOT).count()
 
 
+def test_csv_export_keeps_line_breaks(spark, scratch):
+    # Made-up product names with line breaks and quotes.
+    names = ["two\nlines", 'a "quoted"\r\nname', " padded ", ""]
+    source = os.path.join(scratch, "tables")
+    applications_frame(spark, [application(i, product_type=n) for i, n in enumerate(names)]).write.parquet(
+        f"{source}/loan_applications.parquet")
+    got = jobs.daily_summary_csv_export(spark, source, os.path.join(scratch, "csv"))
+    assert rows_of(got) == rows_of(reports.applications_daily_summary(spark, source))
+
+
 def test_calls_job_and_snapshot(spark, scratch):
     raw = spark.read.parquet(f"{ROOT}/call_records.parquet")
     result = jobs.run_calls_job(spark, raw, scratch, show=False)
@@ -109,6 +119,8 @@ def test_kafka_options_only_when_given(monkeypatch):
     opts = kafka_read_options("b:9092", "t", "SASL_SSL", "SCRAM-SHA-512", "jaas", min_partitions=64)
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.jaas.config"] == "jaas"
     assert opts["minPartitions"] == "64" and "failOnDataLoss" not in opts
+    for login in (kafka_read_options("b:9092", "t", jaas_config="jaas"), kafka_write_options("b:9092", jaas_config="jaas")):
+        assert (login["kafka.security.protocol"], login["kafka.sasl.mechanism"]) == ("SASL_SSL", "SCRAM-SHA-512")
     monkeypatch.delenv("LOANLAKE_KAFKA_USERNAME", raising=False)
     assert scram_jaas_from_env() is None
     # Made-up credentials for the test.
@@ -133,12 +145,13 @@ def test_calls_job_with_catalog_table(spark, scratch):
     spark.sql("DROP TABLE IF EXISTS calls_keyed_test")
 
 
-def test_event_file_publish_reports_messages_sent(spark, scratch):
+def test_event_file_publish_reports_messages_sent(spark, scratch, capsys):
     files = spark.read.parquet(f"{ROOT}/event_files.parquet")
     topic = os.path.join(scratch, "topic")
     lines, sent = jobs.run_event_file_publish(spark, files, topic_path=topic)
     assert sent == lines.count() == spark.read.parquet(topic).count()
     assert sent < files.count()  # blank lines are skipped
+    assert f"messages sent: {sent}" in capsys.readouterr().out
 
 
 def test_intake_csv_reads_doubled_quotes(spark, scratch):
