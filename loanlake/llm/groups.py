@@ -11,7 +11,9 @@ from loanlake.llm.storage import stored
 
 #: Keys with at most so many items have all their pairs compared.
 SMALL = 12
-#: Rounds after which nodes of the remaining keys are all compared, unless they are in one group already.
+#: Nodes outside a key's largest group that are compared with all nodes of that key.
+STRAYS = 256
+#: Rounds after which all nodes outside a key's largest group are compared, however many.
 ROUNDS = 4
 
 
@@ -37,71 +39,75 @@ def components(edges: DataFrame) -> DataFrame:
         state = reached
 
 
-def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame],
-                   similar: Callable[[Column, Column], Column], differ: float) -> DataFrame:
+def star_pairs(large: DataFrame) -> DataFrame:
+    """Each node (``node``) of each key beside the key's centre: the node that shares most with others."""
+    weight = large.groupBy("node").agg(F.sum("n").alias("weight"))
+    own = stored(large.join(weight, "node").select("key", F.struct("weight", "node").alias("own")), "weighted")
+    centres = own.groupBy("key").agg(F.max("own").alias("centre"))
+    return own.join(centres, "key").where("own.node <> centre.node").select(
+        F.col("own.node").alias("node"), F.col("centre.node").alias("centre")).distinct()
+
+
+def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame], similar: Callable[[Column, Column], Column],
+                   differ: float, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
     ``members`` (key, node) says which nodes share a key and may thus be similar. ``describe``
     takes such nodes and returns node and ``about``, a struct that ``similar`` compares; its
-    field ``items`` is an array of what the node consists of.
+    field ``items`` is an array of what the node consists of. With ``likely``, members also
+    have a ``sketch``, and pairs whose sketches it refuses are not looked at again.
 
     Up to ``SMALL`` nodes of a key are all compared with each other. Among more, all are
-    compared with one centre, the node that shares the most keys with others, as the original
-    of many changed copies does. Two nodes that are both unlike the centre but like each other
-    have something in common that the centre lacks, so each such item becomes a key of the
-    next round; nodes that mostly lie within the centre share one key more. Of a node's items
-    only the rarest are needed: similar nodes lack at most the share ``differ`` of each other's
-    items, so that they meet in one of as many and one more. What many texts have in common
-    thus makes no keys. The work grows with the nodes and their differences, not with the pairs.
+    compared with one centre, as most changed copies are like their original. What this leaves
+    in different groups is looked at again: two nodes that are like each other, but not both
+    like the centre, have an item in common that the centre lacks, or both lie mostly within
+    the centre. Each such item makes a key. Of a node's items only the rarest are needed:
+    similar nodes lack at most the share ``differ`` of each other's items, so that they meet in
+    one of as many and one more. What many texts have in common thus makes no keys. Only pairs
+    from different groups are compared, and keys with many small groups get a centre again.
     """
-    members = members.select("key", "node", F.lit(False).alias("linked"), F.lit(None).cast("int").alias("most"),
-                             F.lit(None).cast("long").alias("centre"))
-    about, links = None, None
+    if likely is None:
+        members = members.withColumn("sketch", F.lit(None).cast("long"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "key"), "members")
+    together = shared.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("node", "sketch"))).alias("all"))
+    pairs = together.select(F.posexplode("all").alias("i", "x"), "all").select("x", F.explode(F.slice("all", F.col("i") + 2, SMALL)).alias("y"))
+    if likely is not None:
+        pairs = pairs.where(likely(F.col("x.sketch"), F.col("y.sketch")))
+    spokes = stored(star_pairs(shared.where(F.col("n") > SMALL)), "spokes")
+    pairs = stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(
+        spokes.select(F.least("node", "centre"), F.greatest("node", "centre"))).distinct(), "pairs")
+    about = stored(describe(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "described")
 
     def compared(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
                 .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b"))
-        return both.where(similar(F.col("x"), F.col("y"))).select("a", "b")
-
-    for turn in range(ROUNDS + 1):
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done"))
-        members = members.join(sizes, "key")
-        if turn:
-            rarest = Window.partitionBy("node", "centre").orderBy("n", "key")
-            members = members.withColumn("_rank", F.row_number().over(rarest)).where("_rank <= most").drop("_rank")
-        members = stored(members.where("n > 1 and not done").select("key", "node", "n"), "members")
-        if about is None:
-            about = stored(describe(members.select("node").distinct()), "described")
-        elif members.isEmpty():
-            break
-        if turn == ROUNDS:
-            # Only nodes that are still in different groups need comparing.
-            grouped = members.join(stored(components(links), "roots"), "node", "left").select(
-                "key", "node", F.coalesce("root", "node").alias("root"))
-            other = grouped.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = grouped.join(other, (grouped["key"] == other["key"]) & (F.col("node") < F.col("b")) & (F.col("root") != F.col("other")))
-            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
-            links = links.union(stored(compared(pairs), "links"))
+        return stored(both.where(similar(F.col("x"), F.col("y"))).select("a", "b"), "links")
+
+    links = compared(pairs)
+    roots = components(links)
+    for turn in range(1, ROUNDS + 1):
+        if spokes.isEmpty():
             break
-        together = members.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-        pairs = together.select(F.posexplode("nodes").alias("i", "a"), "nodes").select(
-            "a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL)).alias("b"))
-        weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
-        large = members.where(F.col("n") > SMALL).join(weight, "node").select("key", F.struct("weight", "node").alias("own"))
-        centres = large.groupBy("key").agg(F.max("own").alias("centre"))
-        spokes = stored(large.join(centres, "key").where("own.node <> centre.node").select(
-            F.col("own.node").alias("node"), "centre").distinct(), "spokes")
-        pairs = pairs.union(spokes.select(F.least("node", "centre.node"), F.greatest("node", "centre.node"))).distinct()
-        found = stored(compared(pairs), "links")
-        links = found if links is None else links.union(found)
-        both = found.select(F.col("a").alias("node"), F.col("b").alias("c")).union(found.select("b", "a"))
-        around = (spokes.select("node", F.col("centre.node").alias("c"))
-                   .join(both.withColumn("linked", F.lit(True)), ["node", "c"], "left")
-                   .join(about, "node").join(about.select(F.col("node").alias("c"), F.col("about.items").alias("held")), "c"))
-        own = F.array_except("about.items", "held")
-        within = 9 * F.size(own) <= F.size("about.items")
-        keys = F.transform(own, lambda item: F.xxhash64("c", item))
-        members = around.select(F.explode(F.when(within, F.array_append(keys, F.xxhash64("c"))).otherwise(keys)).alias("key"),
-                                 "node", F.coalesce("linked", F.lit(False)).alias("linked"),
-                                 (F.floor(differ * F.size("about.items")) + 1).cast("int").alias("most"), F.col("c").alias("centre"))
-    return components(links)
+        grouped = about.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "about.items")
+        around = spokes.join(grouped, "node").join(grouped.select(F.col("node").alias("centre"), F.col("items").alias("held")), "centre")
+        allowed = F.floor(differ * F.size("items")).cast("int")
+        own = F.array_except("items", "held")
+        keys = F.transform(own, lambda item: F.xxhash64("centre", item))
+        keys = F.when(F.size(own) <= allowed, F.array_append(keys, F.xxhash64("centre"))).otherwise(keys)
+        keyed = around.select(F.explode(keys).alias("key"), "node", "root", "centre", (allowed + 1).alias("most"))
+        sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("open"))
+        rarest = Window.partitionBy("node", "centre").orderBy("n", "key")
+        left = stored(keyed.join(sizes, "key").withColumn("rank", F.row_number().over(rarest))
+                      .where("rank <= most and open").select("key", "node", "root", "n"), "members")
+        by_root = left.groupBy("key", "root").agg(F.count("*").alias("n"))
+        main = by_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"))
+        placed = left.join(main.select("key", F.col("main.root").alias("main"), (F.col("total") - F.col("main.n")).alias("strays")), "key")
+        few = F.lit(True) if turn == ROUNDS else F.col("strays") <= STRAYS
+        stray = placed.where(few & (F.col("root") != F.col("main"))).select("key", F.col("node").alias("a"), F.col("root").alias("own"), "main")
+        pairs = stray.join(left.select("key", F.col("node").alias("b"), "root"), "key").where(
+            "own <> root and (root = main or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        spokes = stored(star_pairs(placed.where(~few)), "spokes")
+        links = links.union(compared(pairs.union(spokes.select(F.least("node", "centre"), F.greatest("node", "centre")))))
+        roots = components(links)
+    return roots

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.arrow import with_text_columns
 from loanlake.llm.groups import similar_groups
-from loanlake.llm.shingles import mixed, shingles, word_hashes
+from loanlake.llm.shingles import mixed, shingles, words_by_text
 from loanlake.llm.storage import stored
 
 SIMILARITY = 0.8
@@ -28,33 +28,30 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 
 
-def signature(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The earliest point in each register, for distinct ``items`` with integer weights."""
-    registers = np.full(REGISTERS, np.inf)
+def signatures(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """The earliest point in each register of ``n`` documents, whose distinct ``items`` have integer weights."""
+    registers = np.full(n * REGISTERS, np.inf)
     # One process for each item and each interval of the weight axis that its weight reaches.
-    levels = [(0, items, weights)]
-    for level in range(1, int(weights.max() - 1).bit_length() + 1):
+    levels = [(0, items, weights, owner)]
+    for level in range(1, int(weights.max(initial=1) - 1).bit_length() + 1):
         reached = weights > 1 << (level - 1)
-        levels.append((level, items[reached], weights[reached]))
-    seed = np.concatenate([x + np.uint64(level * 0xD1342543DE82EF95 % 2 ** 64) for level, x, _ in levels])
-    low = np.concatenate([np.full(len(x), 1 << level >> 1) for level, x, _ in levels])
-    weight = np.concatenate([w for _, _, w in levels])
+        levels.append((level, items[reached], weights[reached], owner[reached]))
+    seed = np.concatenate([x + np.uint64(level * 0xD1342543DE82EF95 % 2 ** 64) for level, x, _, _ in levels])
+    low = np.concatenate([np.full(len(x), 1 << level >> 1) for level, x, _, _ in levels])
+    weight, owner = (np.concatenate([x[k] for x in levels]) for k in (2, 3))
     size, time, drawn = np.maximum(low, 1), np.zeros(len(seed)), 0
     while len(seed):
-        for _ in range(max(1, 2 * REGISTERS // len(seed))):
+        for _ in range(1 if len(seed) > 4096 else 8):
             drawn += 1
             point = mixed(seed + np.uint64(drawn * 0x9E3779B97F4A7C15 % 2 ** 64))
             time = time - np.log(((point >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / size
-            place = (point % np.uint64(REGISTERS)).astype(np.int64)
-            if len(levels) == 1:  # all weights are 1, and every point counts
-                np.minimum.at(registers, place, time)
-                continue
             height = low + ((mixed(point) >> np.uint64(11)) * 2.0 ** -53 * size).astype(np.int64)
             seen = height < weight
+            place = owner * REGISTERS + (point % np.uint64(REGISTERS)).astype(np.int64)
             np.minimum.at(registers, place[seen], time[seen])
-        early = time < registers.max()
-        seed, low, size, weight, time = (x[early] for x in (seed, low, size, weight, time))
-    return registers
+        early = time < registers.reshape(n, REGISTERS).max(axis=1)[owner]
+        seed, low, size, weight, time, owner = (x[early] for x in (seed, low, size, weight, time, owner))
+    return registers.reshape(n, REGISTERS)
 
 
 SKETCH = pa.schema([("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("items", pa.list_(pa.int32()))])
@@ -63,20 +60,26 @@ SKETCH = pa.schema([("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("
 def sketches(texts: list[str | None]) -> list[tuple]:
     """A digest of the bag, a key per band, and the bag as a set in which repeats are told apart."""
     rows = []
-    for text in texts:
-        runs = np.sort(shingles(word_hashes(text or "")))
-        if not len(runs):
-            rows.append((None, None, None))
-            continue
-        first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    for words, ends in words_by_text(texts):
+        bags = [np.sort(shingles(words[a:b])) for a, b in zip(ends[:-1], ends[1:])]
+        owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+        runs = np.concatenate(bags)
+        new = np.ones(len(runs), dtype=bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+        first = np.flatnonzero(new)
         counts = np.diff(np.append(first, len(runs)))
-        registers = signature(runs[first], counts).view(np.uint64).reshape(BANDS, ROWS)
-        keys = np.arange(BANDS, dtype=np.uint64)
+        registers = signatures(runs[first], counts, owner[first], len(bags)).view(np.uint64).reshape(-1, BANDS, ROWS)
+        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bags), 1))
         for k in range(ROWS):
-            keys = mixed(keys + registers[:, k])
+            keys = mixed(keys + registers[:, :, k])
         repeat = (np.arange(len(runs)) - np.repeat(first, counts)).astype(np.uint64)
-        items = np.unique((mixed(runs + repeat * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32))
-        rows.append((hashlib.md5(runs.tobytes()).digest(), keys.view(np.int64), items.view(np.int32)))
+        items = (mixed(runs + repeat * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+        at = 0
+        for bag, bands in zip(bags, keys.view(np.int64)):
+            own = np.sort(items[at:at + len(bag)])
+            own = own[np.diff(own, prepend=~own[:1]) != 0].view(np.int32)
+            rows.append((hashlib.md5(bag.tobytes()).digest(), bands, own) if len(bag) else (None, None, None))
+            at += len(bag)
     return rows
 
 

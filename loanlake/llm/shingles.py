@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -11,6 +11,8 @@ WORD_BYTE = np.zeros(256, dtype=bool)
 WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 #: Bytes hashed at a time.
 PIECE = 1 << 22
+#: Bytes of short texts that are hashed together.
+TOGETHER = 1 << 20
 #: Powers of an odd number, by which the letters of a word are weighted; they repeat in longer words.
 POWERS = np.multiply.accumulate(np.full(1024, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
@@ -32,26 +34,50 @@ def pieces(data: bytes) -> Iterator[bytes]:
         at = end
 
 
+def hashes_in(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a lower-case text starts, and its hash."""
+    codes = np.frombuffer(piece, np.uint8)
+    word = WORD_BYTE[codes]
+    # Dashes, quotes, ellipsis and ideographic full stops are punctuation too.
+    wide = np.flatnonzero(((codes[:-2] == 0xE2) & ((codes[1:-1] | 1) == 0x81)) | ((codes[:-2] == 0xE3) & (codes[1:-1] == 0x80)))
+    latin = np.flatnonzero((codes[:-1] == 0xC2) & (codes[1:] < 0xC0))
+    for at in (wide, wide + 1, wide + 2, latin, latin + 1):
+        word[at] = False
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], word.view(np.int8), [0]])))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, np.zeros(0, np.uint64)
+    letters = codes[word].astype(np.uint64) + np.uint64(1)
+    first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
+    place = np.arange(len(letters)) - np.repeat(first, ends - starts)
+    return starts, mixed(np.add.reduceat(letters * POWERS[place % len(POWERS)], first) + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word, in order. Words are runs of letters and digits, without regard to case."""
-    found = [np.zeros(0, np.uint64)]
-    for piece in pieces(text.lower().encode()):
-        codes = np.frombuffer(piece, np.uint8)
-        word = WORD_BYTE[codes]
-        # Dashes, quotes, ellipsis and ideographic full stops are punctuation too.
-        wide = np.flatnonzero(((codes[:-2] == 0xE2) & ((codes[1:-1] | 1) == 0x81)) | ((codes[:-2] == 0xE3) & (codes[1:-1] == 0x80)))
-        latin = np.flatnonzero((codes[:-1] == 0xC2) & (codes[1:] < 0xC0))
-        for at in (wide, wide + 1, wide + 2, latin, latin + 1):
-            word[at] = False
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], word.view(np.int8), [0]])))
-        starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            continue
-        letters = codes[word].astype(np.uint64) + np.uint64(1)
-        first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
-        place = np.arange(len(letters)) - np.repeat(first, ends - starts)
-        found.append(mixed(np.add.reduceat(letters * POWERS[place % len(POWERS)], first) + (ends - starts).astype(np.uint64)))
-    return np.concatenate(found)
+    return np.concatenate([np.zeros(0, np.uint64), *(hashes_in(piece)[1] for piece in pieces(text.lower().encode()))])
+
+
+def words_by_text(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of many texts, some texts at a time: all hashes, and where each text starts and the last ends."""
+    group, size = [], 0
+    for text in texts:
+        data = (text or "").lower().encode()
+        if group and size + len(data) > TOGETHER:
+            yield joined_hashes(group)
+            group, size = [], 0
+        group.append(data)
+        size += len(data) + 1
+    if group:
+        yield joined_hashes(group)
+
+
+def joined_hashes(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    if len(group) == 1:
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes_in(piece)[1] for piece in pieces(group[0]))])
+        return hashes, np.array([0, len(hashes)])
+    starts, hashes = hashes_in(b"\n".join(group))
+    return hashes, np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(x) + 1 for x in group])]))
 
 
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
