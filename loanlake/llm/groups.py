@@ -12,7 +12,7 @@ from loanlake.llm.storage import stored
 #: Keys with at most so many items have all their pairs compared.
 SMALL = 12
 #: Nodes outside a key's largest group that are compared with all nodes of that key.
-STRAYS = 256
+STRAYS = 1024
 #: Rounds after which all nodes outside a key's largest group are compared, however many.
 ROUNDS = 4
 
@@ -28,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         now = stored(small.select("a", F.col("m").alias("b")).union(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "edges")
@@ -87,27 +87,34 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
     links = compared(pairs)
     roots = components(links)
     for turn in range(1, ROUNDS + 1):
-        if spokes.isEmpty():
+        if spokes is None or spokes.isEmpty():
             break
         grouped = about.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "about.items")
         around = spokes.join(grouped, "node").join(grouped.select(F.col("node").alias("centre"), F.col("items").alias("held")), "centre")
         allowed = F.floor(differ * F.size("items")).cast("int")
         own = F.array_except("items", "held")
-        keys = F.transform(own, lambda item: F.xxhash64("centre", item))
-        keys = F.when(F.size(own) <= allowed, F.array_append(keys, F.xxhash64("centre"))).otherwise(keys)
-        keyed = around.select(F.explode(keys).alias("key"), "node", "root", "centre", (allowed + 1).alias("most"))
+        # ``inside`` bounds what two nodes of a key can have in common.
+        keys = F.transform(own, lambda item: F.struct(F.xxhash64("centre", item).alias("key"), F.size("items").alias("inside")))
+        inner = F.struct(F.xxhash64("centre").alias("key"), (F.size("items") - F.size(own)).alias("inside"))
+        keys = F.when(F.size(own) <= allowed, F.array_append(keys, inner)).otherwise(keys)
+        keyed = around.select(F.explode(keys).alias("k"), "node", "root", "centre", F.size("items").alias("size"), (allowed + 1).alias("most")).select("k.*", "*").drop("k")
         sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("open"))
         rarest = Window.partitionBy("node", "centre").orderBy("n", "key")
-        left = stored(keyed.join(sizes, "key").withColumn("rank", F.row_number().over(rarest))
-                      .where("rank <= most and open").select("key", "node", "root", "n"), "members")
+        left = keyed.join(sizes, "key").withColumn("rank", F.row_number().over(rarest)).where("rank <= most and open")
+        left = stored(left.select("key", "node", "root", "n", "inside", "size"), "members")
         by_root = left.groupBy("key", "root").agg(F.count("*").alias("n"))
         main = by_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"))
-        placed = left.join(main.select("key", F.col("main.root").alias("main"), (F.col("total") - F.col("main.n")).alias("strays")), "key")
+        placed = stored(left.join(main.select("key", F.col("main.root").alias("main"), (F.col("total") - F.col("main.n")).alias("strays")), "key"), "placed")
         few = F.lit(True) if turn == ROUNDS else F.col("strays") <= STRAYS
-        stray = placed.where(few & (F.col("root") != F.col("main"))).select("key", F.col("node").alias("a"), F.col("root").alias("own"), "main")
-        pairs = stray.join(left.select("key", F.col("node").alias("b"), "root"), "key").where(
-            "own <> root and (root = main or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        spokes = stored(star_pairs(placed.where(~few)), "spokes")
-        links = links.union(compared(pairs.union(spokes.select(F.least("node", "centre"), F.greatest("node", "centre")))))
-        roots = components(links)
+        x = placed.where(few & (F.col("root") != F.col("main"))).alias("x")
+        met = x.join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
+                     & ((F.col("y.root") == F.col("x.main")) | (F.col("x.node") < F.col("y.node")))
+                     & (F.least("x.inside", "y.inside") >= (1 - differ) * F.greatest("x.size", "y.size") - 1e-6))
+        pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        many = placed.where(~few)
+        spokes = None if many.isEmpty() else stored(star_pairs(many), "spokes")
+        if spokes is not None:
+            pairs = pairs.union(spokes.select(F.least("node", "centre"), F.greatest("node", "centre")))
+        links = compared(pairs)
+        roots = components(links.union(roots.select("node", "root")))
     return roots
