@@ -49,7 +49,8 @@ def star_pairs(large: DataFrame) -> DataFrame:
 
 
 def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame], similar: Callable[[Column, Column], Column],
-                   differ: float, likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                   differ: float, enough: Callable[[Column, Column, Column], Column],
+                   likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
     ``members`` (key, node) says which nodes share a key and may thus be similar. ``describe``
@@ -57,6 +58,8 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
     field ``items`` is an array of what the node consists of. With ``likely``, members also
     have a ``sketch``, and pairs whose sketches it refuses are not looked at again.
 
+    ``enough`` tells from the number of common items and both sizes whether nodes may be similar.
+
     Up to ``SMALL`` nodes of a key are all compared with each other. Among more, all are
     compared with one centre, as most changed copies are like their original. What this leaves
     in different groups is looked at again: two nodes that are like each other, but not both
@@ -109,7 +112,7 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
         x = placed.where(few & (F.col("root") != F.col("main"))).alias("x")
         met = x.join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
                      & ((F.col("y.root") == F.col("x.main")) | (F.col("x.node") < F.col("y.node")))
-                     & (F.least("x.inside", "y.inside") >= (1 - differ) * F.greatest("x.size", "y.size") - 1e-6))
+                     & enough(F.least("x.inside", "y.inside"), F.col("x.size"), F.col("y.size")))
         pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         many = placed.where(~few)
         spokes = None if many.isEmpty() else stored(star_pairs(many), "spokes")

@@ -99,13 +99,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One document stands for all with the same bag of word runs.
     nodes = drawn.withColumnRenamed("row_id", "node").join(copies.select("node"), "node", "left_semi")
 
+    def enough(shared: Column, x: Column, y: Column) -> Column:
+        return shared >= SIMILARITY * (x + y - shared)
+
     def similar(x: Column, y: Column) -> Column:
-        shared = F.size(F.array_intersect(x["items"], y["items"]))
-        return shared >= SIMILARITY * (F.size(x["items"]) + F.size(y["items"]) - shared)
+        return enough(F.size(F.array_intersect(x["items"], y["items"])), F.size(x["items"]), F.size(y["items"]))
 
     groups = similar_groups(nodes.select(F.explode("bands").alias("key"), "node"),
                             lambda some: drawn.select(F.col("row_id").alias("node"), F.struct("items").alias("about"))
-                            .join(some, "node", "left_semi"), similar, 1 - SIMILARITY)
+                            .join(some, "node", "left_semi"), similar, 1 - SIMILARITY, enough)
     placed = stored(copies.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
     classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")
