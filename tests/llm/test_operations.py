@@ -172,6 +172,32 @@ def test_repeated_and_changed_lines_go_once(spark):
     assert out == {1: (rows[0][1], 0), 2: ("Another start\n\n", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_a_changed_word_or_letter_go(spark):
+    """Made-up lines of 12 to 40 words, each once as it is, once with another word and once with another letter."""
+    rng, rows = random.Random(8), []
+    for _ in range(100):
+        words = sentence(rng, rng.randint(12, 40)).split()
+        at = rng.randrange(len(words))
+        letter = [*words[:at], "z" + words[at][1:], *words[at + 1:]]
+        at = rng.randrange(len(words))
+        word = [*words[:at], "".join(rng.choices("stuvw", k=4)), *words[at + 1:]]
+        rows += [" ".join(x) for x in (words, letter, word)]
+    near = [i for i, line in enumerate(rows) if i % 3 and 10 * edits(rows[i - i % 3], line) <= max(len(rows[i - i % 3]), len(line))]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    gone = {r["doc_id"] for r in out if r["n_removed"]}
+    assert len(near) > 180 and len(gone & set(near)) >= 0.98 * len(near)
+    assert gone <= {i for i in range(len(rows)) if i % 3}
+
+
 def test_licences_found_anywhere(spark):
     rng = random.Random(6)
     rows = [(i, f"{sentence(rng, 30)} {text}. {sentence(rng, 30)}") for i, (_, text) in enumerate(licences.NOTICES)]
