@@ -5,12 +5,16 @@ by one run. For each of eight orders of all hashes, a window is known by its lea
 window that agrees with a window of a notice in any order retrieves that notice, which is then
 compared run by run with the text around the window.
 
+Notices of related licences have most of their runs in common. The phrases that tell them apart,
+such as a version, are marked in the notice, and the text must hold a run with each of them.
+
 A notice of a single run lies in two text windows and is the least of neither with probability
 1/3, so that all eight orders miss it once in 6,500 cases; longer notices have more windows.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +26,7 @@ from loanlake.llm.storage import small_table
 CONTAINMENT = 0.8
 
 #: Notices by SPDX identifier, as their licences ask to have them written, or as commonly written.
+#: Braces mark phrases of up to five words that the text must hold.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -30,9 +35,12 @@ NOTICES = [
                      "provided that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, {version 2}"),
+    ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, {either version 2} of the License"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, {version 3}"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+                "Public License as published by the Free Software Foundation, {either version 3} of the License"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -48,6 +56,17 @@ def word_runs(text: str) -> Column:
     return F.transform(F.regexp_extract_all(words, F.lit(r"(?=(\S+ \S+ \S+ \S+ \S+))\S+"), 1), lambda run: F.xxhash64(run))
 
 
+def marked_runs(notice: str) -> list[list[str]]:
+    """For each marked phrase of a notice, the runs of five words that hold all of it."""
+    words, phrases = [], []
+    for i, part in enumerate(re.split(r"[{}]", notice)):
+        start = len(words)
+        words += re.findall(r"[^\W_]+", part.lower())
+        if i % 2:
+            phrases.append((start, len(words)))
+    return [[" ".join(words[at:at + 5]) for at in range(max(0, end - 5), min(start, len(words) - 5) + 1)] for start, end in phrases]
+
+
 def windows(runs: Column) -> Column:
     """The place and the two runs of each window; the last run stands alone."""
     return F.transform(runs, lambda run, i: F.struct(
@@ -65,8 +84,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
     shorter than five words name none. A notice must have five words or more.
     """
     spark = docs.sparkSession
-    templates = small_table(spark, [{"notice": i, "licence": n, "text": t} for i, (n, t) in enumerate(notices)],
-                            "notice int, licence string, text string").withColumn("runs", word_runs("text"))
+    templates = small_table(spark, [{"notice": i, "licence": n, "text": t, "marked": marked_runs(t)} for i, (n, t) in enumerate(notices)],
+                            "notice int, licence string, text string, marked array<array<string>>").withColumn("runs", word_runs("text"))
+    templates = templates.withColumn("marked", F.transform("marked", lambda runs: F.transform(runs, lambda run: F.xxhash64(run))))
     known = templates.select("notice", F.explode(windows(F.col("runs"))).alias("w")).select(
         "notice", F.posexplode(F.array(*[least(F.col("w"), m) for m in MASKS])).alias("order", "value"))
     values = known.groupBy("order").agg(F.collect_set("value").alias("v")).collect()
@@ -86,7 +106,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
     retrieved = found.join(F.broadcast(known.distinct()), ["order", "value"]).join(F.broadcast(templates.drop("text")), "notice")
     shared = F.array_intersect("near", "runs")
     share = F.size(shared) / F.size(F.array_distinct("runs"))
-    return (retrieved.withColumn("containment", share).where(F.col("containment") >= CONTAINMENT)
+    told_apart = F.forall("marked", lambda runs: F.arrays_overlap(runs, F.col("near")))
+    return (retrieved.where(told_apart).withColumn("containment", share).where(F.col("containment") >= CONTAINMENT)
             .withColumn("first_word", F.col("start") + F.array_position("near", F.get(shared, F.lit(0))) - 1)
             .groupBy("row", "doc_id", "licence").agg(F.max("containment").alias("containment"),
                                                      F.min("first_word").cast("long").alias("first_word")).drop("row"))

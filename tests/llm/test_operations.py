@@ -206,6 +206,12 @@ def test_licences_found_anywhere(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in out) == [(i, name) for i, (name, _) in enumerate(licences.NOTICES)]
 
 
+def test_versions_of_a_licence_are_told_apart(spark):
+    texts = [f"This work is licensed under the GNU General Public License, version {v}" for v in (2, 3)]
+    out = licences.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in out) == [(0, "GPL-2.0"), (1, "GPL-3.0")]
+
+
 def test_article_text_without_the_rest():
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home, here.</a></nav><div class='ad'>Buy this, now.</div>"
             "<article><h1>Title</h1><p>One &amp; two,\n three. <b>Four</b>, five.<p>Short.</article>"
