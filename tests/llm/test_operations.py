@@ -212,6 +212,31 @@ def test_versions_of_a_licence_are_told_apart(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in out) == [(0, "GPL-2.0"), (1, "GPL-3.0")]
 
 
+def test_licences_in_other_words(spark):
+    """Made-up headers in the usual wordings."""
+    gnu = ("This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU %s Public License\n"
+           "# as published by the Free Software Foundation; either version %s\n# of the License, or (at your option) any later version.")
+    texts = {
+        "Licensed under the MIT License.": ["MIT"], "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "# SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"], "Our code is available under GPLv3, as is this.": ["GPL-3.0"],
+        gnu % ("General", "2"): ["GPL-2.0"], gnu % ("General", "3"): ["GPL-3.0"], gnu % ("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu % ("Lesser General", "3"): ["LGPL-3.0"], gnu % ("Affero General", "3"): ["AGPL-3.0"],
+        "Photos are shared under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "Text released under CC0 by its author": ["CC0-1.0"], "It is distributed under the 2-clause BSD license": ["BSD-2-Clause"],
+        "Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.": ["BSD-3-Clause"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        "released under pressure and mit": [], "licensed under the Apache License, Version 1.1": []}
+    out = licences.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = defaultdict(list)
+    for row in sorted(out, key=lambda r: r["licence"]):
+        found[row["doc_id"]].append(row["licence"])
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_article_text_without_the_rest():
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home, here.</a></nav><div class='ad'>Buy this, now.</div>"
             "<article><h1>Title</h1><p>One &amp; two,\n three. <b>Four</b>, five.<p>Short.</article>"
