@@ -4,6 +4,9 @@ Text blocks that share the path of tags from the root belong to one kind of node
 path of a page, the text length and the punctuation per node are smoothed over neighbouring
 paths and multiplied; article text scores high on both. The paths above a threshold show which
 element holds the article, and its blocks are the result.
+
+Menus, comments and the like are left out first. Forms and elements that only a class or id
+marks as such may also be wrapped around the article, and then stay.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ THRESHOLD = 0.3
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
+#: Share of a page's text from which a form, or an element marked by its class or id, is a wrapper.
+WRAPPER = 0.5
 #: Elements whose content is never article text.
-ASIDE = frozenset("aside audio button canvas dialog fieldset footer form head iframe menu nav noscript object "
+ASIDE = frozenset("aside audio button canvas dialog fieldset footer head iframe menu nav noscript object "
                   "script select style svg template textarea title video".split())
 ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 #: Words in a class or id that name such content.
@@ -40,11 +45,17 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class Blocks(HTMLParser):
-    """Collects (path of the holding elements, text) for each run of text outside ``ASIDE``."""
+    """Collects (path of the holding elements, text) for each run of text outside ``ASIDE``.
+
+    ``doubtful`` has the first and last block of each element that is aside unless it is a wrapper.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it or one around it is aside
+        self.doubts: list[tuple[int, int]] = []  # depth and number in ``doubtful`` of the open ones
+        self.doubtful: list[list[int]] = []  # first block, the one after the last, whether the article is inside or around
+        self.seen: set[str] = set()  # of "main" and "article"; comments may be further articles
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.parts: list[str] = []
 
@@ -53,6 +64,28 @@ class Blocks(HTMLParser):
             self.blocks.append((tuple(t for t, _ in self.open if t not in INLINE), text))
         self.parts = []
 
+    def close_from(self, at: int) -> None:
+        """Close the open elements from depth ``at`` on."""
+        while self.doubts and self.doubts[-1][0] >= at:
+            self.flush()
+            self.doubtful[self.doubts.pop()[1]][1] = len(self.blocks)
+        del self.open[at:]
+
+    def kept_blocks(self) -> list[tuple[tuple[str, ...], str]]:
+        """The blocks outside all doubtful elements that are no wrappers."""
+        self.flush()
+        self.close_from(0)
+        sums = [0]
+        for _, text in self.blocks:
+            sums.append(sums[-1] + len(text))
+        kept, at = [], 0
+        for first, end, inside, around in self.doubtful:
+            elsewhere = "article" in self.seen and not around
+            if first >= at and not inside and (elsewhere or sums[end] - sums[first] < WRAPPER * sums[-1]):
+                kept += self.blocks[at:first]
+                at = end
+        return kept + self.blocks[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -65,18 +98,26 @@ class Blocks(HTMLParser):
             for at in range(len(self.open) - 1, -1, -1):
                 name = self.open[at][0]
                 if name in ended:
-                    del self.open[at:]
+                    self.close_from(at)
                 elif name in within or name not in INLINE:
                     break
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         # The header of an article holds its title; any other header belongs to the site.
         site_header = tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
-        aside = (tag in ASIDE or site_header or "hidden" in given or (given.get("role") or "").lower() in ASIDE_ROLES
-                 or tag not in ("html", "body", "main", "article") and bool(ASIDE_NAMES.search(names)))
-        if aside and tag in INLINE:
+        aside = (tag in ASIDE or site_header or "hidden" in given or (given.get("role") or "").lower() in ASIDE_ROLES)
+        doubtful = tag == "form" or tag not in ("html", "body", "main", "article") and bool(ASIDE_NAMES.search(names))
+        if (aside or doubtful) and tag in INLINE:
             self.flush()
-        self.open.append((tag, aside or bool(self.open) and self.open[-1][1]))
+        aside = aside or bool(self.open) and self.open[-1][1]
+        if tag in ("main", "article") and not aside and tag not in self.seen:
+            self.seen.add(tag)
+            for _, i in self.doubts:
+                self.doubtful[i][2] = True
+        if doubtful and not aside:
+            self.doubts.append((len(self.open), len(self.doubtful)))
+            self.doubtful.append([len(self.blocks), len(self.blocks), False, any(t == "article" for t, _ in self.open)])
+        self.open.append((tag, aside))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -85,7 +126,7 @@ class Blocks(HTMLParser):
                     self.flush()
                 elif self.open[at][1]:
                     self.parts = []
-                del self.open[at:]
+                self.close_from(at)
                 return
             if tag in INLINE and self.open[at][0] not in INLINE:
                 return
@@ -124,8 +165,7 @@ def main_text(html: str | None) -> str:
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    parser.flush()
-    return "\n".join(article_blocks(parser.blocks))
+    return "\n".join(article_blocks(parser.kept_blocks()))
 
 
 def extract(pages: DataFrame) -> DataFrame:

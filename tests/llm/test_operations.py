@@ -245,6 +245,20 @@ def test_article_text_without_the_rest():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div class='post comments-open'", "form"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_article_in_a_wrapper(wrapper, article):
+    text = "One, two and three. Four, five and six, which is all there is to say here."
+    page = (f"<body><nav>Home</nav><{wrapper}><{article}><p>{text}</p><p>{text}</p></{article}><div class=sidebar><p>More, here.</p></div>"
+            f"</{wrapper.split()[0]}><div class=ad><p>Buy this, now.</p></div>")
+    assert html_text.main_text(page) == f"{text}\n{text}"
+
+
+def test_long_comments_are_no_wrapper():
+    comment = "<article><p>Me too, and yes, really, I do think so. It goes on, and on, and on.</p></article>"
+    assert html_text.main_text(f"<main><article><p>One, two.</p></article><div id=comments>{comment * 9}</div></main>") == "One, two."
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
