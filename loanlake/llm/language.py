@@ -20,8 +20,12 @@ from loanlake.llm.arrow import with_text_columns
 
 #: Hashed n-grams, centres per language, and training documents per language for the centres.
 DIMENSIONS, CENTRES, SAMPLE_PER_LANGUAGE = 4096, 3, 400
-#: Standard deviations below the usual cosine for its length from which a text is rejected.
-REJECTED_BELOW = 8
+#: A text is rejected below this share of the cosine that all but ``LOWEST`` of the texts of its length reach.
+REJECTED_BELOW, LOWEST = 0.75, 0.001
+#: Texts that such a cosine must rest on; lengths with fewer are taken together with the nearest ones.
+ENOUGH = 50
+#: Size classes: bits of the number of characters.
+SIZES = range(1, 33)
 #: Characters taken at a time.
 CHUNK = 1 << 20
 
@@ -61,11 +65,11 @@ def centres_of(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 class Model:
-    """Rarity of the n-grams, centres with their languages, and the usual cosine by text length."""
+    """Rarity of the n-grams, centres with their languages, and the least cosine by text length."""
 
     def __init__(self, rarity: np.ndarray, centres: np.ndarray, languages: list[str]) -> None:
         self.rarity, self.centres, self.languages = rarity, centres, languages
-        self.usual: dict[int, tuple[float, float]] = {}
+        self.limits: dict[int, float] = {}
 
     def predict(self, texts: list[str | None]) -> list[tuple]:
         """(language, cosine, size class) of each text; ``und`` without a letter."""
@@ -80,13 +84,27 @@ class Model:
         return rows
 
 
+def limits_by_size(lowest: dict[int, tuple[float, int]]) -> dict[int, float]:
+    """The limit of each size class from the low cosine and the number of texts of the classes seen."""
+    limits = {}
+    for size in SIZES if lowest else ():
+        cosines, texts, last = [], 0, 0
+        for distance, near in sorted((abs(size - s), s) for s in lowest):
+            if texts >= ENOUGH and distance > last:
+                break
+            cosines.append(lowest[near][0])
+            texts, last = texts + lowest[near][1], distance
+        limits[size] = REJECTED_BELOW * min(cosines)
+    return limits
+
+
 PREDICTION = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("_size", pa.int32())])
 
 
 def train(docs: DataFrame) -> Model:
     """Learn from ``docs`` (text, lang). Rows without text, letter or language are left out.
 
-    Rarities and usual cosines come from all rows; only the centres are made from about
+    Rarities and least cosines come from all rows; only the centres are made from about
     ``SAMPLE_PER_LANGUAGE`` documents of each language.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text rlike '\\\\p{L}' and lang is not null")
@@ -122,9 +140,9 @@ def train(docs: DataFrame) -> Model:
     clusters = vectors.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>").collect()
     clusters.sort(key=lambda r: (r["lang"], r["centre"]))
     model = Model(rarity, np.array([r["centre"] for r in clusters], dtype=np.float32), [r["lang"] for r in clusters])
-    usual = with_text_columns(docs, model.predict, PREDICTION).where("lang = lang_pred").groupBy("_size").agg(
-        F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()
-    model.usual = {r["_size"]: (r["mean"], r["spread"]) for r in usual}
+    lowest = with_text_columns(docs, model.predict, PREDICTION).where("lang = lang_pred").groupBy("_size").agg(
+        F.percentile_approx("score", LOWEST, 100000).alias("score"), F.count("*").alias("n")).collect()
+    model.limits = limits_by_size({r["_size"]: (r["score"], r["n"]) for r in lowest})
     return model
 
 
@@ -137,7 +155,7 @@ def identify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ()) -> Data
     found = with_text_columns(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry),
                               model.predict, PREDICTION)
     floor = F.lit(0.0)
-    for size, (mean, spread) in model.usual.items():
-        floor = F.when(F.col("_size") == size, F.lit(mean - REJECTED_BELOW * max(spread, 0.01))).otherwise(floor)
+    for size, limit in model.limits.items():
+        floor = F.when(F.col("_size") == size, F.lit(limit)).otherwise(floor)
     rejected = (F.col("lang_pred") == "und") | (F.col("score") < floor)
     return found.select("doc_id", "lang_pred", "score", rejected.alias("rejected"), *carry)

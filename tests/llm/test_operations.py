@@ -147,6 +147,18 @@ def test_language_of_held_out_texts(spark):
     assert {(r["lang_pred"], r["rejected"]) for r in odd.collect()} == {("und", True)}
 
 
+def test_unknown_languages_are_rejected_at_any_length(spark):
+    """Made-up languages of different letters, of which one is not learned."""
+    rng, letters = random.Random(9), {"xx": "abcdefg", "yy": "nopqrst", "zz": "hijkuvw"}
+    rows = [(i, " ".join("".join(rng.choices(letters[k], k=5)) for _ in range(n)), k)
+            for i in range(40) for k in letters for n in (3, 12, 300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(table.where("doc_id < 30 and lang <> 'zz'"))
+    assert min(model.limits.values()) > 0
+    out = language.identify(table.where("doc_id >= 30"), model, carry=("lang",)).collect()
+    assert len(out) == 90 and all(r["rejected"] == (r["lang"] == "zz") for r in out)
+
+
 def test_near_copies_against_all_pairs(docs):
     rows = docs.withColumn("row_id", F.monotonically_increasing_id())
     bags = []
