@@ -94,7 +94,8 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
             break
         grouped = about.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "about.items")
         around = spokes.join(grouped, "node").join(grouped.select(F.col("node").alias("centre"), F.col("items").alias("held")), "centre")
-        allowed = F.floor(differ * F.size("items")).cast("int")
+        # The tolerance makes up for shares such as 1 - 0.8, which is just below 0.2.
+        allowed = F.floor(differ * F.size("items") + 1e-6).cast("int")
         own = F.array_except("items", "held")
         # ``inside`` bounds what two nodes of a key can have in common.
         keys = F.transform(own, lambda item: F.struct(F.xxhash64("centre", item).alias("key"), F.size("items").alias("inside")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality,
+from loanlake.llm import (bpe, exact_dedup, groups, html_text, language, licences, line_dedup, near_dedup, packing, quality,
                           sharding)
 
 SCHEMA = "doc_id long, text string, kept string, lang string"
@@ -176,6 +176,24 @@ def test_near_copies_against_all_pairs(docs):
     assert sorted(r["class_size"] for r in out if r["kept"]) == sorted(Counter(group).values())
 
 
+def test_large_key_links_pairs_of_just_the_similarity(spark):
+    sets = [[1, 2, 3, 4, 6, 7], [1, 2, 3, 4, 5], [1, 2, 3, 4], *([100 * i + k for k in range(5)] for i in range(1, 13))]
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, items array<long>")
+    # The second key makes the first node the centre.
+    members = spark.createDataFrame([(1, i) for i in range(len(sets))] + [(2, 0)] + [(2, 100 + i) for i in range(12)], "key long, node long")
+
+    def enough(shared, x, y):
+        return shared >= 0.8 * (x + y - shared)
+
+    def similar(x, y):
+        return enough(F.size(F.array_intersect(x["items"], y["items"])), F.size(x["items"]), F.size(y["items"]))
+
+    found = groups.similar_groups(members, lambda some: table.join(some, "node", "left_semi").select("node", F.struct("items").alias("about")),
+                                  similar, 1 - 0.8, enough).collect()
+    alike = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if len({*x} & {*y}) >= 0.8 * len({*x} | {*y})}
+    assert alike == {(2, 1)} and {(r["node"], r["root"]) for r in found} == {(1, 1), (2, 1)}
+
+
 def test_repeated_and_changed_lines_go_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today"
     rows = [(1, f"{line}\nown words one"), (2, f"Another start\n{line.upper()}!\n\n"), (3, None), (4, ""), (5, "own words one")]
