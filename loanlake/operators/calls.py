@@ -48,8 +48,11 @@ def _join_key() -> F.Column:
                       F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")))
 
 
-def _with_load_reason(typed_with_text: DataFrame) -> DataFrame:
-    """Attach the reason a row is refused by the keyed load (null when it loads)."""
+def with_load_reason(typed_with_text: DataFrame) -> DataFrame:
+    """Attach the reason a row is refused by the keyed load (null when it loads).
+
+    Reads the typed rows twice: for the repeated keys, and for the rows themselves.
+    """
     keyed = typed_with_text.filter(F.col("call_id").isNotNull())
     repeated = (keyed.groupBy("call_id").agg(F.count(F.lit(1)).alias("_rows"))
                 .filter(F.col("_rows") > 1).select(F.col("call_id").alias("_key"),
@@ -67,7 +70,7 @@ def _with_load_reason(typed_with_text: DataFrame) -> DataFrame:
 
 def keyed_load_with_reasons(raw: DataFrame) -> DataFrame:
     """Typed call rows with ``duration_text`` and the refusal ``reason`` of each."""
-    return _with_load_reason(type_calls(raw, keep_raw_duration=True))
+    return with_load_reason(type_calls(raw, keep_raw_duration=True))
 
 
 def keyed_calls(with_reasons: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Whole jobs: read once, write every output as a full refresh, report, return a result.
 
-Each job first pins its input with ``checkpoint()`` in the shared checkpoint folder, so
-all of its outputs describe one read even if the source changes meanwhile, and a lost
-executor recomputes from the pinned copy rather than from the source. Summaries are
-then built from the written detail datasets (column-pruned Parquet scans).
+The outputs of a job describe one state of its input: which files belong to it is settled
+when the input is first named, and landed files never change. Summaries are built from the
+written detail datasets (column-pruned Parquet scans).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,13 @@ from loanlake.operators import events
 from loanlake.operators.files import publishable_lines
 from loanlake.operators.generic import sql_over_views
 from loanlake.plans import inputs
-from loanlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA, ENRICHED_COLUMNS
-from loanlake.session import run_dir, shared_dir, use_utc
+from loanlake.schemas import CALL_COLUMNS, CALL_TABLE_SCHEMA
+from loanlake.session import run_dir, use_utc
 from loanlake.sources import (
     publish_values, read_catalog_table, save_catalog_table, write_csv_export, write_json_snapshot,
     write_parquet_overwrite,
 )
+from loanlake.sources.releases import Dataset, Releases
 
 #: Dataset names written by the jobs below their output root.
 CLEAN, REJECTED, DAILY, MONTHLY = ("applications_clean", "applications_rejected_rows",
@@ -43,12 +43,6 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _pin(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage."""
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 def _show(df: DataFrame, enabled: bool, n: int = 20) -> None:
     if enabled:
         df.show(n, truncate=False)
@@ -56,6 +50,26 @@ def _show(df: DataFrame, enabled: bool, n: int = 20) -> None:
 
 # --- Applications -------------------------------------------------------------------------
 
+def application_datasets(store: Releases, raw: DataFrame) -> dict[str, Dataset]:
+    """Write clean rows, quarantine and both summaries of intake lines, for the next release."""
+    clean, refused = store.write_split(apps.enriched_from_raw(raw), apps.is_valid(), CLEAN)
+    sums = apps.group_sums(store.load(clean)).persist()
+    try:
+        return {CLEAN: clean, REJECTED: store.write(apps.rejected_applications(store.load(refused)), REJECTED),
+                DAILY: store.write(apps.daily_from_sums(sums), DAILY),
+                MONTHLY: store.write(apps.monthly_from_sums(sums), MONTHLY)}
+    finally:
+        sums.unpersist()
+
+
+def call_datasets(store: Releases, raw: DataFrame) -> dict[str, Dataset]:
+    """Write the keyed call table and the refused rows of call exports, for the next release."""
+    typed = store.write(calls.type_calls(raw, keep_raw_duration=True), "typed_calls")
+    loaded, refused = store.write_split(calls.with_load_reason(store.load(typed)), F.col("reason").isNull(), CALLS_TABLE)
+    return {CALLS_TABLE: replace(loaded, schema=calls.keyed_calls(store.load(loaded)).schema),
+            CALL_VIOLATIONS: replace(refused, schema=calls.key_violations(store.load(refused)).schema)}
+
+
 def write_application_summaries(clean: DataFrame, out_root: str) -> dict[str, str]:
     """Write the daily and the monthly summary of clean rows, from one scan of them.
 
@@ -78,9 +92,8 @@ def run_applications_job(spark: SparkSession, raw: DataFrame, out_root: str,
     the job prints after its run; rerunning replaces all four datasets.
     """
     use_utc(spark)
-    enriched = _pin(spark, apps.enriched_from_raw(raw).select(*ENRICHED_COLUMNS))
-    out = {CLEAN: write_parquet_overwrite(apps.clean_applications(enriched), out_root, CLEAN),
-           REJECTED: write_parquet_overwrite(apps.rejected_applications(enriched), out_root, REJECTED)}
+    out = {CLEAN: write_parquet_overwrite(apps.clean_from_raw(raw), out_root, CLEAN),
+           REJECTED: write_parquet_overwrite(apps.rejected_applications(apps.enriched_from_raw(raw)), out_root, REJECTED)}
     clean = spark.read.parquet(out[CLEAN])
     out |= write_application_summaries(clean, out_root)
     daily = spark.read.parquet(out[DAILY])
@@ -115,11 +128,13 @@ def run_calls_job(spark: SparkSession, raw: DataFrame, out_root: str, show: bool
 
     With ``catalog_table`` the keyed table is also registered under that name in the
     session catalog (stored at the same output folder), and the checks read it from
-    the catalog.
+    the catalog. The rows are joined with the repeated keys once and kept until both
+    outputs are written.
     """
     use_utc(spark)
-    with_reasons = _pin(spark, calls.keyed_load_with_reasons(raw))
-    keyed = calls.keyed_calls(with_reasons)
+    staged = Releases(spark, run_dir(spark, "calls_staged"))
+    rows = call_datasets(staged, raw)
+    keyed = staged.load(rows[CALLS_TABLE])
     if catalog_table:
         path = f"{out_root.rstrip('/')}/{CALLS_TABLE}"
         save_catalog_table(keyed, catalog_table, path)
@@ -128,7 +143,8 @@ def run_calls_job(spark: SparkSession, raw: DataFrame, out_root: str, show: bool
     else:
         out = {CALLS_TABLE: write_parquet_overwrite(keyed, out_root, CALLS_TABLE)}
         table = spark.read.parquet(out[CALLS_TABLE])
-    out[CALL_VIOLATIONS] = write_parquet_overwrite(calls.key_violations(with_reasons), out_root, CALL_VIOLATIONS)
+    out[CALL_VIOLATIONS] = write_parquet_overwrite(staged.load(rows[CALL_VIOLATIONS]), out_root, CALL_VIOLATIONS)
+    staged.remove_unused()
     reports = {"row_count": calls.row_count(table),
                "top_call_groups": calls.top_call_groups(calls.calls_by_region_campaign(table)),
                "sample": calls.calls_sample(table)}
