@@ -26,7 +26,7 @@ def main(argv: list[str]) -> int:
         return 2
     command, args = argv[0], argv[1:]
     spark = build_session(f"loanlake-{command}")
-    from loanlake.plans import jobs, reports
+    from loanlake.plans import jobs, merges, releases, reports
     from loanlake.sources import (
         read_call_exports_csv, read_intake_csv, read_jsonl_files, read_published, read_topic_bounded,
         read_topic_table,
@@ -61,7 +61,8 @@ def main(argv: list[str]) -> int:
             read_published(spark, events_root, jobs.EVENTS_SUMMARY), spark.read.parquet(filters), out,
         ).show(truncate=False)
     elif command == "report":
-        getattr(reports, args[0])(spark, args[1]).show(50, truncate=False)
+        report = next(getattr(m, args[0]) for m in (reports, jobs, merges, releases) if hasattr(m, args[0]))
+        report(spark, args[1]).show(50, truncate=False)
     else:
         print(__doc__)
         return 2

@@ -17,6 +17,7 @@ from loanlake.functions import (
     parse_int32, parse_timestamp,
 )
 from loanlake.functions.rounding import rounded_mean_of_sums
+from loanlake.operators.generic import greatest_rows
 from loanlake.schemas import (
     APPLICATION_COLUMNS, APPLICATION_FIELDS, DAILY_KEYS, ENRICHED_COLUMNS, LINEAGE_COLUMNS,
     MONTHLY_KEYS,
@@ -262,18 +263,16 @@ def repeated_application_ids(clean: DataFrame) -> DataFrame:
                     "first_event_ts", "last_event_ts"))
 
 
+#: What makes a version of an application later than another.
+VERSION_ORDER = ["event_ts", "source_file", "line_no"]
+
+
 def latest_application_versions(clean_with_lineage: DataFrame) -> DataFrame:
     """One row per application id: greatest event time, then source file, then line.
 
-    The winner is the maximum of a struct led by the ordering keys, which Spark computes
-    as a partial aggregate, so a key with many versions costs no more than a small one.
     The result does not depend on the order or batching of the files merged.
     """
-    payload = [c for c in ENRICHED_COLUMNS + LINEAGE_COLUMNS if c != "application_id"]
-    best = F.max(F.struct(F.col("event_ts").alias("_ts"), F.col("source_file").alias("_file"),
-                          F.col("line_no").alias("_line"), *[F.col(c) for c in payload]))
-    return (clean_with_lineage.groupBy("application_id").agg(best.alias("w"))
-            .select("application_id", *[F.col(f"w.{c}").alias(c) for c in payload]))
+    return greatest_rows(clean_with_lineage.select(*ENRICHED_COLUMNS, *LINEAGE_COLUMNS), ["application_id"], VERSION_ORDER)
 
 
 def funnel_by_channel(clean: DataFrame) -> DataFrame:

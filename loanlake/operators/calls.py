@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlake.functions import (
     blank_to_null, exact_double_mean, hour_of_day, parse_bool, parse_int64, parse_timestamp,
 )
+from loanlake.operators.generic import greatest_rows
 from loanlake.schemas import CALL_COLUMNS, CALL_FIELDS, CALL_LINEAGE_COLUMNS, UINT32_MAX
 
 CALL_STATUSES = ("answered", "missed", "busy", "failed")
@@ -109,16 +110,9 @@ def calls_sample(calls: DataFrame, n: int = 10) -> DataFrame:
 
 
 def latest_calls_by_key(typed: DataFrame) -> DataFrame:
-    """One row per call id from the latest export (greatest file name, then line).
-
-    A partial max over a struct led by the ordering keys: order- and batch-independent,
-    and a key's rows are combined map-side rather than collected.
-    """
-    payload = [c for c in CALL_COLUMNS + CALL_LINEAGE_COLUMNS if c != "call_id"]
-    best = F.max(F.struct(F.col("export_file").alias("_file"), F.col("line_no").alias("_line"),
-                          *[F.col(c) for c in payload]))
-    return (typed.filter(F.col("call_id").isNotNull()).groupBy("call_id").agg(best.alias("w"))
-            .select("call_id", *[F.col(f"w.{c}").alias(c) for c in payload]))
+    """One row per call id from the latest export (greatest file name, then line)."""
+    rows = typed.filter(F.col("call_id").isNotNull()).select(*CALL_COLUMNS, *CALL_LINEAGE_COLUMNS)
+    return greatest_rows(rows, ["call_id"], CALL_LINEAGE_COLUMNS)
 
 
 def outcome_inconsistencies(calls: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.events import (
     decode_value, encode_event, event_application_id, event_fields, holds_object, parse_event_json,
 )
+from loanlake.operators.generic import greatest_rows
 from loanlake.schemas import EVENT_FIELD_COLUMNS, EVENT_SUMMARY_KEYS, FLAT_EVENT_COLUMNS
 
 PARSED_COLUMNS = EVENT_FIELD_COLUMNS + ["documents_count"]
@@ -101,16 +102,14 @@ def bad_messages(snapshot: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+#: What makes a message of the topic later than another.
+MESSAGE_ORDER = ["broker_ts", "msg_partition", "msg_offset"]
+
+
 def latest_event_per_application(parsed_with_ts: DataFrame) -> DataFrame:
-    """Per application id, the message with the greatest broker time, then partition,
-    then offset: a partial max over an ordering-led struct, independent of batching."""
-    payload = ["msg_partition", "msg_offset"] + [c for c in PARSED_COLUMNS if c != "application_id"] + ["broker_ts"]
-    best = F.max(F.struct(F.col("broker_ts").alias("_ts"), *[F.col(c) for c in payload]))
-    out = (parsed_with_ts.filter(F.col("application_id").isNotNull())
-           .groupBy("application_id").agg(best.alias("w"))
-           .select("application_id", *[F.col(f"w.{c}").alias(c) for c in payload]))
-    return out.select("msg_partition", "msg_offset", "application_id",
-                      *[c for c in PARSED_COLUMNS if c != "application_id"], "broker_ts")
+    """Per application id, the message with the greatest broker time, then partition, then offset."""
+    rows = parsed_with_ts.filter(F.col("application_id").isNotNull())
+    return greatest_rows(rows.select("msg_partition", "msg_offset", *PARSED_COLUMNS, "broker_ts"), ["application_id"], MESSAGE_ORDER)
 
 
 def republished_copies(snapshot: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small generic steps the jobs share: named views, counts and ordered limits."""
+"""Small generic steps the jobs share: named views, counts, ordered limits, the greatest row of a key."""
 
 from __future__ import annotations
 
@@ -24,3 +24,14 @@ def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> Data
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     return df.limit(n)
+
+
+def greatest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per ``key``: the greatest by ``order`` (nulls least), then by all other columns.
+
+    The maximum of a struct is a partial aggregate: however many rows a key has, each task
+    passes on one of them.
+    """
+    rest = [c for c in df.columns if c not in key]
+    best = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)], *rest)).alias("_best")
+    return df.groupBy(*key).agg(best).select(*[F.col(c) if c in key else F.col("_best")[c].alias(c) for c in df.columns])

@@ -81,11 +81,6 @@ def repeated_application_ids(spark: SparkSession, root: str) -> DataFrame:
     return apps.repeated_application_ids(inputs.clean_applications(spark, root, lineage=True))
 
 
-def application_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The latest clean version of each application (time, then file, then line)."""
-    return apps.latest_application_versions(inputs.clean_applications(spark, root, lineage=True))
-
-
 def applications_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: decisions, amounts, first and last time and products."""
     return apps.applications_by_customer(inputs.clean_applications(spark, root))
@@ -124,11 +119,6 @@ def calls_typed(spark: SparkSession, root: str) -> DataFrame:
     return calls.type_calls(inputs.raw_calls(spark, root))
 
 
-def calls_keyed_load(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed call table: unique non-null call ids and unsigned 32-bit durations only."""
-    return inputs.keyed_calls(spark, root)
-
-
 def call_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows the keyed load refuses, with the raw duration text and the reason."""
     return calls.key_violations(inputs.calls_with_reasons(spark, root))
@@ -154,11 +144,6 @@ def calls_sample(spark: SparkSession, root: str) -> DataFrame:
     return calls.calls_sample(inputs.keyed_calls(spark, root))
 
 
-def calls_latest_by_key(spark: SparkSession, root: str) -> DataFrame:
-    """The row of each call id from the latest export (then line)."""
-    return calls.latest_calls_by_key(calls.type_calls(inputs.raw_calls(spark, root)))
-
-
 def call_outcome_inconsistencies(spark: SparkSession, root: str) -> DataFrame:
     """Loaded calls whose response, follow-up flag or duration break the status rules."""
     return calls.outcome_inconsistencies(inputs.keyed_calls(spark, root))
@@ -278,12 +263,6 @@ def loan_event_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     return events.bad_messages(inputs.event_snapshot(spark, root))
 
 
-def loan_application_latest_event(spark: SparkSession, root: str) -> DataFrame:
-    """The latest message of each loan application."""
-    parsed = inputs.parsed_events(spark, root, keep=("msg_partition", "msg_offset", "broker_ts"))
-    return events.latest_event_per_application(parsed)
-
-
 def republished_event_copies(spark: SparkSession, root: str) -> DataFrame:
     """Message values published more than once, and how often."""
     return events.republished_copies(inputs.event_snapshot(spark, root))

@@ -1,80 +1,44 @@
 """The keyed call table kept current as nightly exports arrive.
 
-Each micro-batch of arriving exports is reduced to its latest row per call id and merged
-into the table: for every call id the row from the greatest export name, then line,
-wins. The merge is a maximum, so replaying a batch or merging exports in another order
-gives the same table. The table is stored in hash buckets of ``call_id``; a batch reads
-and replaces only the buckets its keys fall in.
+Each micro-batch of arriving exports is merged into the stored table: for every call id the
+row from the greatest export name, then line, wins. Replaying a batch or merging exports in
+another order gives the same table. A batch appends its own rows only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from loanlake.operators import calls
-from loanlake.schemas import CALL_COLUMNS, CALL_LINEAGE_COLUMNS, CALL_TABLE_SCHEMA, RAW_CALL_SCHEMA
+from loanlake.plans.merges import call_table, merge_call_exports
+from loanlake.schemas import RAW_CALL_SCHEMA
 from loanlake.streaming.runs import run_available
 from loanlake.streaming.sources import read_landing_stream
-from loanlake.streaming.tables import overwrite_partitions, read_if_exists
 
 #: Landed export rows kept as a table: the text fields plus export file and line.
 LANDED_CALL_SCHEMA = StructType(
     RAW_CALL_SCHEMA.fields + [StructField("export_file", StringType()), StructField("line_no", LongType())])
 
-TABLE_COLUMNS = CALL_COLUMNS + CALL_LINEAGE_COLUMNS
-STORED_SCHEMA = StructType(
-    CALL_TABLE_SCHEMA.fields + [StructField("export_file", StringType()), StructField("line_no", LongType()),
-                                StructField("bucket", IntegerType())])
 
-#: Number of hash buckets of the stored table; size it so that one bucket holds about
-#: a gigabyte (a 1 TB table: about 1024 buckets).
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(buckets: int) -> F.Column:
-    """The bucket of a call id: Spark's own hash partitioning of ``call_id`` over
-    ``buckets`` partitions, so a table repartitioned on ``call_id`` into that many
-    partitions holds exactly one bucket per task."""
-    return F.pmod(F.hash("call_id"), F.lit(buckets)).cast("int")
-
-
-def merge_exports(batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_exports(batch: DataFrame, table_path: str) -> None:
     """Merge one batch of export rows into the keyed table (idempotent)."""
-    spark = batch.sparkSession
-    latest = calls.latest_calls_by_key(calls.type_calls(batch)).persist()
-    try:
-        # Bucket numbers are bounded by ``buckets``; they select the partitions to replace.
-        touched = [r[0] for r in latest.select(_bucket(buckets)).distinct().collect()]
-        if not touched:
-            return
-        stored = (read_if_exists(spark, table_path, STORED_SCHEMA)
-                  .filter(F.col("bucket").isin(touched)).select(*TABLE_COLUMNS))
-        # Cut the lineage from the stored files before they are replaced.
-        merged = (calls.latest_calls_by_key(stored.unionByName(latest.select(*TABLE_COLUMNS))
-                                            .repartition(buckets, "call_id"))
-                  .withColumn("bucket", _bucket(buckets)).checkpoint(eager=True))
-        overwrite_partitions(merged, table_path, "bucket")
-    finally:
-        latest.unpersist()
+    merge_call_exports(batch, call_table(batch.sparkSession, table_path))
 
 
 def load_call_exports(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                      fmt: str = "parquet", max_files_per_trigger: int | None = 10,
-                      buckets: int = DEFAULT_BUCKETS) -> str:
+                      fmt: str = "parquet", max_files_per_trigger: int | None = 10) -> str:
     """Merge every export landed so far into the keyed table; returns the table path."""
     schema = LANDED_CALL_SCHEMA if fmt != "csv" else RAW_CALL_SCHEMA
     stream = read_landing_stream(spark, landing, schema, fmt, file_column="export_file",
                                  max_files_per_trigger=max_files_per_trigger)
     if "line_no" not in stream.columns:
         stream = stream.withColumn("line_no", F.lit(None).cast("bigint"))
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: merge_exports(batch, table_path, buckets))
+    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: merge_exports(batch, table_path))
     run_available(writer, checkpoint)
     return table_path
 
 
 def read_call_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed call table with its export file and line."""
-    return read_if_exists(spark, table_path, STORED_SCHEMA).select(*TABLE_COLUMNS)
+    return call_table(spark, table_path).read()

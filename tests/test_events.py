@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from loanlake.plans import reports
+from loanlake.plans import merges, reports
 from tests import events_bruteforce as bf
 from tests.compare import diff, norm_rows, spark_rows
 from tests.conftest import table_root
@@ -86,7 +86,7 @@ def test_latest_event(spark, topic):
             best[f["application_id"]] = (k, r, f)
     want = norm_rows([(r.msg_partition, r.msg_offset, *[f[c] for c in bf.FIELDS], r.broker_ts)
                       for _, r, f in best.values()])
-    got = spark_rows(reports.loan_application_latest_event(spark, root))
+    got = spark_rows(merges.loan_application_latest_event(spark, root))
     assert Counter(got) == Counter(want), diff(got, want)
 
 

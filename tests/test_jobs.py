@@ -6,7 +6,7 @@ import os
 from collections import Counter
 
 from loanlake.operators import applications as apps
-from loanlake.plans import jobs, reports
+from loanlake.plans import jobs, merges, reports
 from loanlake.sources import (
     publish_values, read_call_exports_csv, read_intake_csv, read_jsonl_files, read_topic_table,
     write_csv_export,
@@ -75,12 +75,12 @@ def test_csv_export_keeps_line_breaks(spark, scratch):
 def test_calls_job_and_snapshot(spark, scratch):
     raw = spark.read.parquet(f"{ROOT}/call_records.parquet")
     result = jobs.run_calls_job(spark, raw, scratch, show=False)
-    assert rows_of(result.result) == rows_of(reports.calls_keyed_load(spark, ROOT))
+    assert rows_of(result.result) == rows_of(merges.calls_keyed_load(spark, ROOT))
     assert rows_of(spark.read.parquet(result.outputs[jobs.CALL_VIOLATIONS])) == rows_of(reports.call_key_violations(spark, ROOT))
     lines = spark.read.text(result.outputs[jobs.CALLS_SNAPSHOT]).collect()
     assert all('"duration_sec":' in r.value for r in lines)  # null fields written explicitly
     snap = jobs.calls_json_snapshot(spark, ROOT, os.path.join(scratch, "snap"))
-    assert rows_of(snap) == rows_of(reports.calls_keyed_load(spark, ROOT))
+    assert rows_of(snap) == rows_of(merges.calls_keyed_load(spark, ROOT))
 
 
 def test_call_exports_csv(spark, scratch):
@@ -140,7 +140,7 @@ def test_calls_job_with_catalog_table(spark, scratch):
     raw = spark.read.parquet(f"{ROOT}/call_records.parquet")
     result = jobs.run_calls_job(spark, raw, scratch, show=False, catalog_table="calls_keyed_test")
     from loanlake.sources import read_catalog_table
-    assert rows_of(read_catalog_table(spark, "calls_keyed_test")) == rows_of(reports.calls_keyed_load(spark, ROOT))
+    assert rows_of(read_catalog_table(spark, "calls_keyed_test")) == rows_of(merges.calls_keyed_load(spark, ROOT))
     assert result.reports["row_count"].collect()[0].row_count == result.result.count()
     spark.sql("DROP TABLE IF EXISTS calls_keyed_test")
 

@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from loanlake.plans import jobs, reports
+from loanlake.plans import jobs, merges, reports
 from loanlake.plans.duckdb_sql import statements
 from tests.compare import diff, duck_rows, duckdb_views, spark_rows
 from tests.conftest import table_root
@@ -32,7 +32,7 @@ def tables(request):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_matches_statement(spark, tables, name):
     root, con = tables
-    df = getattr(reports, name, None) or getattr(jobs, name)
+    df = next(getattr(m, name) for m in (reports, jobs, merges) if hasattr(m, name))
     df = df(spark, root)
     cols, expected = duck_rows(con, STATEMENTS[name])
     assert df.columns == cols

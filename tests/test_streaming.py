@@ -8,6 +8,7 @@ from collections import Counter
 from loanlake.operators import applications as apps
 from loanlake.operators import calls
 from loanlake.operators import events
+from loanlake.sources.releases import KeyedTable
 from loanlake.streaming import calls_incremental, daily_incremental, events as event_streams, intake
 from tests.rows import application, applications_frame, call, calls_frame
 from tests.test_event_cases import DOC, FULL, snapshot
@@ -70,12 +71,12 @@ def test_call_exports_merge_is_idempotent(spark, scratch):
     e2 = [call(1, "e2", call_id="a", client_response="callback"), call(2, "e2", call_id=None)]
     landing, table, ck = (os.path.join(scratch, d) for d in ("landing", "table", "ck"))
     _land(calls_frame(spark, e2), landing)
-    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    calls_incremental.load_call_exports(spark, landing, table, ck)
     _land(calls_frame(spark, e1), landing)  # an older export arriving later
-    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    calls_incremental.load_call_exports(spark, landing, table, ck)
     want = calls.latest_calls_by_key(calls.type_calls(calls_frame(spark, e1 + e2)))
     assert rows_of(calls_incremental.read_call_table(spark, table)) == rows_of(want)
-    calls_incremental.merge_exports(calls_frame(spark, e1), table, buckets=4)  # re-merge
+    calls_incremental.merge_exports(calls_frame(spark, e1), table)  # re-merge
     assert rows_of(calls_incremental.read_call_table(spark, table)) == rows_of(want)
 
 
@@ -135,20 +136,20 @@ def test_call_merge_survives_a_crash_before_replacing(spark, scratch, monkeypatc
     e2 = [call(1, "e2", call_id="a", client_response="callback"), call(2, "e2", call_id="c")]
     landing, table, ck = (os.path.join(scratch, d) for d in ("landing", "table", "ck"))
     _land(calls_frame(spark, e1), landing)
-    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    calls_incremental.load_call_exports(spark, landing, table, ck)
     _land(calls_frame(spark, e2), landing)
-    real = calls_incremental.overwrite_partitions
+    real = KeyedTable.append
 
-    def crash(df, path, column):
+    def crash(table, new):  # the batch is written, but does not yet belong to the table
         raise RuntimeError("simulated executor loss")
 
-    monkeypatch.setattr(calls_incremental, "overwrite_partitions", crash)
+    monkeypatch.setattr(KeyedTable, "append", crash)
     try:
-        calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+        calls_incremental.load_call_exports(spark, landing, table, ck)
         raise AssertionError("the run should have failed")
     except Exception as err:
         assert "simulated executor loss" in str(err)
-    monkeypatch.setattr(calls_incremental, "overwrite_partitions", real)
-    calls_incremental.load_call_exports(spark, landing, table, ck, buckets=4)
+    monkeypatch.setattr(KeyedTable, "append", real)
+    calls_incremental.load_call_exports(spark, landing, table, ck)
     want = calls.latest_calls_by_key(calls.type_calls(calls_frame(spark, e1 + e2)))
     assert rows_of(calls_incremental.read_call_table(spark, table)) == rows_of(want)
