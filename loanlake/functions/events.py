@@ -9,7 +9,8 @@ Rules of the parse, all with built-in expressions:
 * a field of the wrong JSON type is null while the other fields are kept: integers must
   be JSON integers that fit 32 bits, and text fields must be JSON strings (a number is
   not turned into text), which is why text fields are first read as VARIANT and kept
-  only when the variant holds a string.
+  only when the variant holds a string. An attached document that is no object is a null
+  document; the others are kept.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _TOP_LEVEL = {
     "customer": "struct<customer_id: variant, region: variant>",
     "loan": "struct<amount: int, term_months: int>",
     "scoring": "struct<score: int, risk_level: variant>",
-    "documents": "array<struct<type: variant, status: variant>>",
+    "documents": "array<variant>",
     "decision_status": "variant",
     "submitted_at": "variant",
 }
@@ -49,6 +50,10 @@ def parse_schema(fields: list[str] | None = None) -> str:
     return ", ".join(f"{k} {t}" for k, t in _TOP_LEVEL.items() if k in keys)
 
 
+#: Single quotes and numbers such as NaN are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _json_text(v: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other JSON type."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
@@ -65,17 +70,21 @@ def holds_object(text: Column) -> Column:
     Names and strings must stand in double quotes.
     """
     # Without any field to read, the parse reports only text that is not JSON.
-    broken = F.from_json(text, "_broken string", {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"})["_broken"]
+    broken = F.from_json(text, "_broken string", {"columnNameOfCorruptRecord": "_broken"} | STRICT)["_broken"]
     return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A[ \t\r\n]*\{") & broken.isNull(), F.lit(False))
 
 
 def parse_event_json(text: Column, fields: list[str] | None = None) -> Column:
     """The raw parse of event text: a struct with VARIANT text fields, null when the text
-    is not valid UTF-8 opening with one complete JSON object. Select it once into a
-    column and read it with ``event_fields`` in a later projection, so that the JSON
-    is parsed once per message (Spark keeps the two projections apart because merging
-    them would repeat the parse)."""
-    return F.when(holds_object(text), F.from_json(text, parse_schema(fields)))
+    is not valid UTF-8 opening with one complete JSON object. Read its fields with
+    ``event_fields`` from a column made by ``computed_once``."""
+    return F.when(holds_object(text), F.from_json(text, parse_schema(fields), STRICT))
+
+
+def computed_once(c: Column) -> Column:
+    """Give ``c`` a column of its own in a select. Spark moves filters on its fields neither
+    below the select nor into it, which would compute ``c`` once more for each of them."""
+    return F.explode(F.array(c))
 
 
 def event_fields(j: Column, fields: list[str] | None = None) -> dict[str, Column]:
@@ -107,18 +116,13 @@ def event_fields(j: Column, fields: list[str] | None = None) -> dict[str, Column
         out["submitted_at"] = submitted_at
         out["submitted_ts"] = parse_iso_timestamp(submitted_at)
     if "documents" in wanted:
-        out["documents"] = F.transform(j["documents"], lambda d: F.when(d.isNotNull(), F.struct(
-            _json_text(d["type"]).alias("type"), _json_text(d["status"]).alias("status"))))
+        out["documents"] = F.transform(j["documents"], lambda d: F.when(F.schema_of_variant(d).startswith("OBJECT"), F.struct(
+            *[_json_text(F.variant_get(d, f"$.{name}", "variant")).alias(name) for name in ("type", "status")])))
     if "documents_count" in wanted:
         out["documents_count"] = F.when(j["documents"].isNotNull(), F.size(j["documents"]))
     return out
 
 
-def event_application_id(text: Column) -> Column:
-    """Only the application id of event text (a JSON string), else null."""
-    return _json_text(parse_event_json(text, ["application_id"])["application_id"])
-
-
 def iso_utc_text(ts: Column) -> Column:
     """A timestamp as ISO-8601 UTC text with 'Z' (microseconds only when present)."""
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -18,6 +18,7 @@ from loanlake.functions import (
 )
 from loanlake.functions.rounding import rounded_mean_of_sums
 from loanlake.operators.generic import greatest_rows
+from loanlake.operators.ordered import in_blocks, with_running_totals
 from loanlake.schemas import (
     APPLICATION_COLUMNS, APPLICATION_FIELDS, DAILY_KEYS, ENRICHED_COLUMNS, LINEAGE_COLUMNS,
     MONTHLY_KEYS,
@@ -290,3 +291,54 @@ def funnel_by_channel(clean: DataFrame) -> DataFrame:
     share = F.when(F.col("requested_amount_sum") > 0,
                    F.col("approved_amount_sum").cast("double") / F.col("requested_amount_sum").cast("double"))
     return sums.withColumn("approved_amount_share", share)
+
+
+def recent_applications(latest: DataFrame) -> DataFrame:
+    """Each application with the number and amount of its customer's applications in the last
+    24 hours and 7 days, itself and others of the same second included.
+
+    ``latest`` has one row per application. An application adds to its customer's figures at
+    its own time and is taken off again 24 hours and 7 days later, so that the figures of any
+    moment are running totals. An application of exactly that age no longer counts.
+    """
+    rows = latest.where(F.col("customer_id").isNotNull()).select("application_id", "customer_id", "event_ts", "requested_amount")
+    amount, known = F.coalesce(F.col("requested_amount").cast("long"), F.lit(0)), F.col("requested_amount").isNotNull().cast("long")
+    windows = {"24h": "INTERVAL 24 HOURS", "7d": "INTERVAL 168 HOURS"}
+    changes = [(F.col("event_ts"), {w: 1 for w in windows})] + [
+        (F.col("event_ts") + F.expr(length), {w: -1}) for w, length in windows.items()]
+    figures = {f"{name}_{w}": (value, w) for w in windows for name, value in (("n", F.lit(1)), ("amount", amount), ("known", known))}
+    moments = rows.select("customer_id", F.explode(F.array(*[
+        F.struct(at.alias("moment"), F.lit(sign.get("24h", 0) + sign.get("7d", 0) > 0).alias("applies"),
+                 *[(value * sign.get(w, 0)).cast("long").alias(name) for name, (value, w) in figures.items()])
+        for at, sign in changes])).alias("c")).select("customer_id", "c.*")
+    # Equal times of a customer are one moment, which also bounds what a busy customer sends.
+    moments = moments.groupBy("customer_id", "moment").agg(F.max("applies").alias("applies"), *[F.sum(n).alias(n) for n in figures])
+    totals = with_running_totals(in_blocks(moments, "customer_id", ["moment"]), "customer_id", ["moment"],
+                                 {f"total_{n}": n for n in figures}).where("applies").withColumnRenamed("moment", "event_ts")
+    return rows.join(totals, ["customer_id", "event_ts"]).select(
+        "application_id", "customer_id", "event_ts",
+        *[c for w in windows for c in (F.col(f"total_n_{w}").alias(f"applications_{w}"),
+                                       F.when(F.col(f"total_known_{w}") > 0, F.col(f"total_amount_{w}")).alias(f"requested_amount_{w}"))])
+
+
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """Add up exact sums of the same daily groups, such as those of several deliveries."""
+    merged = sums.groupBy(*DAILY_KEYS, "event_month").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    return merged.withColumn("ratio_sum", F.col("ratio_sum").cast("decimal(38,12)"))
+
+
+#: A time whose parts may have one digit, with a 'T' or a fraction: all that strict times are not.
+LOOSE_TIME = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}([.][0-9]{1,6})?)\z"
+
+
+def with_repaired_times(refused: DataFrame) -> DataFrame:
+    """Read the event times of refused rows once more, less strictly; date and month follow.
+
+    Only rows with an id and a region can become clean. The text of the time stays as sent.
+    """
+    part = [F.regexp_extract("event_time", LOOSE_TIME, i) for i in range(1, 7)]
+    second = part[5].try_cast("decimal(8,6)")
+    time = F.try_make_timestamp(*[p.try_cast("int") for p in part[:5]], second)
+    usable = F.col("application_id").isNotNull() & F.col("region_code").isNotNull() & (second < 60)
+    return refused.withColumn("event_ts", F.coalesce("event_ts", F.when(usable, time))).withColumns(
+        {"event_date": event_date("event_ts"), "event_month": event_month("event_ts")})

@@ -15,6 +15,7 @@ from loanlake.functions import (
     blank_to_null, exact_double_mean, hour_of_day, parse_bool, parse_int64, parse_timestamp,
 )
 from loanlake.operators.generic import greatest_rows
+from loanlake.operators.ordered import in_blocks, with_neighbour
 from loanlake.schemas import CALL_COLUMNS, CALL_FIELDS, CALL_LINEAGE_COLUMNS, UINT32_MAX
 
 CALL_STATUSES = ("answered", "missed", "busy", "failed")
@@ -151,6 +152,23 @@ def clients_due_follow_up(calls: DataFrame) -> DataFrame:
                     F.col("last.client_response").alias("client_response"), "calls_count"))
 
 
+def follow_up_next_call(calls: DataFrame) -> DataFrame:
+    """Every call that asks for a follow-up, with the client's next call and the wait for it.
+
+    Calls without a client or a valid time are left out. Calls of a client at the same time
+    follow each other by call id.
+    """
+    timed = calls.withColumn("call_ts", parse_timestamp("call_time")).where("client_id is not null and call_ts is not null")
+    order = ["call_ts", "call_id"]
+    blocks = in_blocks(timed.select("client_id", *order, "campaign_type", "call_status", "client_response", "follow_up_required"),
+                       "client_id", order)
+    seen = with_neighbour(blocks, "client_id", order, [*order, "call_status", "client_response"], "next")
+    return seen.where("follow_up_required").select(
+        "call_id", "client_id", "campaign_type", "call_ts",
+        *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("call_id", "call_ts", "call_status", "client_response")],
+        (F.col("next.call_ts").cast("long") - F.col("call_ts").cast("long")).alias("wait_sec"))
+
+
 def call_status_by_client(calls: DataFrame) -> DataFrame:
     """Per client: calls by status and total talk time."""
     status = F.col("call_status")

@@ -1,4 +1,4 @@
-"""Customers seen in more than one flow."""
+"""Customers and volumes seen in more than one flow."""
 
 from __future__ import annotations
 
@@ -22,3 +22,16 @@ def customers_across_flows(clean: DataFrame, parsed_events: DataFrame) -> DataFr
     return apps.join(events, "customer_id").select(
         "customer_id", "applications_count", "approved_applications", "events_count",
         "last_event_ts", "last_submitted_ts")
+
+
+def applications_and_messages(clean: DataFrame, parsed_events: DataFrame) -> DataFrame:
+    """Per day and region, the rows of clean applications and of loan-event messages.
+
+    Both sides are counted before they meet. A null day or region is a value of its own.
+    """
+    days = clean.select("event_date", "region_code", F.lit(1).alias("application"), F.lit(0).alias("message")).union(
+        parsed_events.select(F.to_date("submitted_ts"), "region_code", F.lit(0), F.lit(1)))
+    counts = days.groupBy("event_date", "region_code").agg(
+        F.sum("application").alias("applications_count"), F.sum("message").alias("messages_count"))
+    return counts.withColumn("messages_per_application", F.when(
+        F.col("applications_count") > 0, F.col("messages_count") / F.col("applications_count")))

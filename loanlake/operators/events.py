@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.events import (
-    decode_value, encode_event, event_application_id, event_fields, holds_object, parse_event_json,
+    computed_once, decode_value, encode_event, event_fields, parse_event_json,
 )
 from loanlake.operators.generic import greatest_rows
 from loanlake.schemas import EVENT_FIELD_COLUMNS, EVENT_SUMMARY_KEYS, FLAT_EVENT_COLUMNS
@@ -23,11 +23,11 @@ def parse_texts(df: DataFrame, text: F.Column, keep: list[str], fields: list[str
     """Parse event text; keeps ``keep`` columns and the event fields (all of
     ``PARSED_COLUMNS`` plus ``documents``, or only ``fields``).
 
-    Two projections: the JSON is parsed once into a column, then read field by field.
+    The JSON is parsed once into a column, then read field by field.
     """
     names = PARSED_COLUMNS + ["documents"] if fields is None else list(fields)
     parsed = event_fields(F.col("_j"), names)
-    return (df.select(*keep, parse_event_json(text, names).alias("_j"))
+    return (df.select(*keep, computed_once(parse_event_json(text, names)).alias("_j"))
             .select(*keep, *[parsed[c].alias(c) for c in names]))
 
 
@@ -88,18 +88,34 @@ def flat_preview(flat: DataFrame, n: int = 20) -> DataFrame:
                         F.col("doc_index").asc_nulls_first()).limit(n)
 
 
-def bad_messages(snapshot: DataFrame) -> DataFrame:
-    """Messages carrying no usable event, with the first reason that applies."""
-    value = F.col("msg_value")
-    text = decode_value(value)
-    app_id = event_application_id(text)
+def with_reasons(snapshot: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a message carries no usable event; null if it does."""
+    value, event = F.col("msg_value"), F.col("_j")
+    app_id = event_fields(event, ["application_id"])["application_id"]
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.length(value) == 0, F.lit("empty_value"))
-              .when(~holds_object(text), F.lit("not_an_object"))
+              .when(event.isNull(), F.lit("not_an_object"))
               .when(app_id.isNull(), F.lit("no_application_id")))
-    return (snapshot.select("msg_partition", "msg_offset", reason.alias("reason"), "broker_ts",
-                            "msg_value")
-            .filter(F.col("reason").isNotNull()))
+    parsed = snapshot.select("*", computed_once(parse_event_json(decode_value(value), ["application_id"])).alias("_j"))
+    return parsed.select(*snapshot.columns, reason.alias("reason"))
+
+
+def bad_messages(snapshot: DataFrame) -> DataFrame:
+    """Messages carrying no usable event, with the first reason that applies."""
+    return with_reasons(snapshot).where(F.col("reason").isNotNull()).select(
+        "msg_partition", "msg_offset", "reason", "broker_ts", "msg_value")
+
+
+def usable_values(snapshot_with_reasons: DataFrame) -> DataFrame:
+    """One row per distinct value of the usable messages: its first copy, and how many there are.
+
+    Values are equal byte for byte. They are told apart by their digest, so that only one
+    copy per task is sent on.
+    """
+    usable = snapshot_with_reasons.where(F.col("reason").isNull())
+    first = F.min(F.struct(*MESSAGE_ORDER, "msg_value")).alias("first")
+    return usable.groupBy(F.sha2("msg_value", 256).alias("digest")).agg(first, F.count("*").alias("copies_count")).select(
+        "first.msg_partition", "first.msg_offset", "first.msg_value", "copies_count", "digest")
 
 
 #: What makes a message of the topic later than another.
@@ -124,8 +140,8 @@ def republished_copies(snapshot: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("copies"), F.min("broker_ts").alias("first_broker_ts"),
                      F.max("broker_ts").alias("last_broker_ts"))
                 .filter(F.col("copies") >= 2))
-    return repeated.select("msg_value", event_application_id(decode_value(value))
-                           .alias("application_id"), "copies", "first_broker_ts", "last_broker_ts")
+    return parse_texts(repeated, decode_value(value), repeated.columns, ["application_id"]).select(
+        "msg_value", "application_id", "copies", "first_broker_ts", "last_broker_ts")
 
 
 def documents_by_type_status(flat: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from loanlake.sources import (
     write_parquet_overwrite,
 )
 from loanlake.sources.releases import Dataset, Releases
+from loanlake.sources.tables import read_if_exists
 
 #: Dataset names written by the jobs below their output root.
 CLEAN, REJECTED, DAILY, MONTHLY = ("applications_clean", "applications_rejected_rows",
@@ -219,6 +220,40 @@ def event_file_publish(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def run_clean_republish(spark: SparkSession, snapshot: DataFrame, quarantine_path: str, topic_path: str | None = None,
+                        kafka_options: dict[str, str] | None = None, topic: str | None = None,
+                        sent_before: DataFrame | None = None, show: bool = True) -> tuple[DataFrame, int]:
+    """Send each distinct usable value of a topic once to a clean topic; quarantine the rest.
+
+    The clean topic itself tells what was sent before: values it holds are not sent again, so
+    a rerun completes a run that stopped. It is read from ``topic_path``, or given as
+    ``sent_before`` (a frame with ``msg_value``, see ``read_topic_bounded``). The refused
+    messages replace the quarantine, with their reasons. Returns the distinct values with
+    the place of their first copy, and the number of messages sent, which is also printed.
+    """
+    staged = Releases(spark, run_dir(spark, "clean_republish"))
+    usable, refused = staged.write_split(events.with_reasons(snapshot), F.col("reason").isNull(), "messages")
+    staged.load(refused).select("msg_partition", "msg_offset", "reason", "broker_ts", "msg_value").write.mode(
+        "overwrite").parquet(quarantine_path)
+    values = staged.load(staged.write(events.usable_values(staged.load(usable)), "values"))
+    if sent_before is None and topic_path is not None:
+        sent_before = read_if_exists(spark, topic_path, StructType.fromDDL("value binary")).withColumnRenamed("value", "msg_value")
+    new = values if sent_before is None else values.join(
+        sent_before.select(F.sha2("msg_value", 256).alias("digest")), "digest", "left_anti")
+    sent = publish_values(new.select(F.col("msg_value").cast("string").alias("value_text")), "value_text", path=topic_path,
+                          kafka_options=kafka_options, topic=topic)
+    if show:
+        print(f"messages sent: {sent}")
+    return values.drop("digest"), sent
+
+
+def topic_clean_republish(spark: SparkSession, root: str) -> DataFrame:
+    """Republish the landed topic's usable values, each once, to a topic folder below the
+    shared folder; return them."""
+    base = run_dir(spark, "topic_clean_republish")
+    return run_clean_republish(spark, inputs.event_snapshot(spark, root), f"{base}/quarantine", f"{base}/topic")[0]
+
+
 # --- Dashboard ----------------------------------------------------------------------------
 
 def run_dashboard_refresh(spark: SparkSession, daily: DataFrame, monthly: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.operators import applications as apps
-from loanlake.operators import calls, events
+from loanlake.operators import calls, events, history
 from loanlake.plans import inputs, jobs
 from loanlake.session import run_dir, use_utc
 from loanlake.sources.releases import KeyedTable, Releases
@@ -116,3 +116,42 @@ def loan_application_latest_event(spark: SparkSession, root: str) -> DataFrame:
     table.merge(parsed.where(F.col("application_id").isNotNull()).select(
         "msg_partition", "msg_offset", *events.PARSED_COLUMNS, "broker_ts"))
     return table.read()
+
+
+def merge_decisions(snapshot: DataFrame, path: str) -> DataFrame:
+    """Merge topic messages into the stored history of decisions below ``path``; return all of it.
+
+    The versions of every application with an arriving message are worked out again from all
+    its messages, so late ones correct what stands around them. A version is based on as many
+    messages as were known; the row based on most of them counts. Messages never take a
+    version away, hence merging them in any order or again gives the same history.
+    """
+    spark = snapshot.sparkSession
+    messages = KeyedTable(spark, f"{path}/messages", ["application_id", "msg_partition", "msg_offset"], ["broker_ts"])
+    versions = KeyedTable(spark, f"{path}/versions", ["application_id", "version_no"], ["revision"])
+    parsed = events.parse_messages(snapshot, keep=("msg_partition", "msg_offset", "broker_ts"),
+                                   fields=["application_id", "decision_status", "customer_id", "region_code"])
+    known = messages.exists()
+    arrived = messages.write(parsed.where(F.col("application_id").isNotNull()).select(*history.MESSAGE_COLUMNS))
+    messages.append(arrived)
+    touched = messages.releases.load(arrived)
+    if known:
+        touched = messages.read().join(touched.select("application_id").distinct(), "application_id", "left_semi")
+    versions.merge(history.decision_versions(touched))
+    return versions.read().drop("revision")
+
+
+def loan_application_history(spark: SparkSession, root: str) -> DataFrame:
+    """The decisions of every loan application and when each held, from the stored history
+    that the topic's messages were merged into."""
+    return merge_decisions(inputs.event_snapshot(spark, root), run_dir(spark, "decision_history"))
+
+
+def manual_review_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Loan applications that entered and left manual review, and those waiting, per day and region."""
+    return history.review_backlog(loan_application_history(spark, root))
+
+
+def application_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """The number and amount of the customer's recent applications, for each application."""
+    return apps.recent_applications(application_latest_version(spark, root))

@@ -154,6 +154,11 @@ def clients_due_follow_up(spark: SparkSession, root: str) -> DataFrame:
     return calls.clients_due_follow_up(inputs.keyed_calls(spark, root))
 
 
+def follow_up_next_call(spark: SparkSession, root: str) -> DataFrame:
+    """Every call that asked for a follow-up, with the client's next call."""
+    return calls.follow_up_next_call(inputs.keyed_calls(spark, root))
+
+
 def call_status_by_client(spark: SparkSession, root: str) -> DataFrame:
     """Per client: calls by status and total talk time."""
     return calls.call_status_by_client(inputs.keyed_calls(spark, root))
@@ -312,3 +317,9 @@ def customers_across_flows(spark: SparkSession, root: str) -> DataFrame:
     return customers.customers_across_flows(
         inputs.clean_applications(spark, root),
         inputs.parsed_events(spark, root, keep=(), fields=["customer_id", "submitted_ts"]))
+
+
+def events_vs_applications_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Clean applications against loan-event messages, per day and region."""
+    parsed = inputs.parsed_events(spark, root, keep=(), fields=["region_code", "submitted_ts"])
+    return customers.applications_and_messages(inputs.clean_applications(spark, root), parsed)

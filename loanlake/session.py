@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
+    # Of a name that a JSON object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (the quarantine's de-duplication keys, running counts) lives in
     # RocksDB on local disk with its checkpoints in the shared folder, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -36,9 +38,10 @@ def build_session(app_name: str = "loanlake", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Make the session read and format times in UTC (idempotent)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Make the session read and format times in UTC, and read JSON as the jobs do (idempotent)."""
+    for name in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(name, None) != SESSION_DEFAULTS[name]:
+            spark.conf.set(name, SESSION_DEFAULTS[name])
     return spark
 
 

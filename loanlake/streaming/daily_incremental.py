@@ -28,7 +28,8 @@ from loanlake.operators import applications as apps
 from loanlake.schemas import DAILY_KEYS
 from loanlake.streaming.intake import intake_stream
 from loanlake.streaming.runs import run_available
-from loanlake.streaming.tables import overwrite_partitions, read_if_exists
+from loanlake.sources.tables import read_if_exists
+from loanlake.streaming.tables import overwrite_partitions
 
 PARTIALS_SCHEMA = StructType([
     StructField("region_code", StringType()), StructField("product_type", StringType()),

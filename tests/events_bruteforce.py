@@ -8,7 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-_DECODER = json.JSONDecoder()
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_constant=_refuse)
 _JSON_SPACE = " \t\n\r"
 INT32 = (-(2 ** 31), 2 ** 31 - 1)
 

@@ -64,6 +64,20 @@ def test_only_double_quoted_json_is_an_object(spark):
         0: "not_an_object", 1: "not_an_object"}
 
 
+def test_numbers_outside_json_make_a_message_unusable(spark):
+    values = [(FULL % DOC).replace("1000", n) for n in ("NaN", "Infinity", "-INF", "1000")]
+    got = events.parse_messages(snapshot(spark, values)).orderBy("msg_offset").collect()
+    assert [r.application_id for r in got] == [None, None, None, "loan_1"]
+
+
+def test_one_bad_document_leaves_the_others(spark):
+    values = [FULL % docs for docs in (f'{DOC},5,"x",[1],{{"type":7,"status":"pending"}}', '{"type":"a","type":"b"}', "{}")]
+    got = events.parse_messages(snapshot(spark, values)).orderBy("msg_offset").collect()
+    assert [tuple(d) if d else None for d in got[0].documents] == [("passport", "verified"), None, None, None, (None, "pending")]
+    assert [tuple(d) for d in got[1].documents] == [("b", None)] and [tuple(d) for d in got[2].documents] == [(None, None)]
+    assert got[0].documents_count == 5 and got[0].decision_status == "approved"
+
+
 def test_publish_strips_and_skips_blank_lines(spark):
     # Padding below uses tab, no-break space, ideographic space, CR and U+001F.
     lines = [("f1", 1, ""), ("f1", 2, "\t  "), ("f1", 3, "  " + (FULL % DOC) + "　\r"),

@@ -54,3 +54,11 @@ def test_required_fields_reach_the_scan(spark):
 def test_topic_filter_reaches_the_scan(spark):
     p = plan(reports.loan_events_summary(spark, ROOT))
     assert "EqualTo(topic,loan-applications)" in p
+
+
+@pytest.mark.parametrize("job", [reports.loan_events_parsed, reports.loan_event_json_encode, reports.loan_event_bad_messages,
+                                 reports.customers_across_flows, reports.republished_event_copies])
+def test_events_are_parsed_once(spark, job):
+    text = job(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the fields, and once to see whether the text is JSON at all.
+    assert text.count("from_json") == 2
