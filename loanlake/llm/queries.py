@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality, sharding
+from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, ngram_join, packing, quality,
+                          sharding, token_alignment)
 
 SHARDS = 8
 
@@ -72,3 +75,14 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return exact_dedup.deduplicate(documents(spark, root))
+
+
+def documents_joined_by_word_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents that share most of their runs of four words, for each document."""
+    return ngram_join.join_similar(documents(spark, root))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How byte-level and piece-level tokens line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(documents(spark, root), *[open(f, "rb").read() for f in files])
