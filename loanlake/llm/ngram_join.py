@@ -7,7 +7,7 @@ for all sets below, and a branch is left as soon as what remains of it cannot su
 
 Which sets meet is decided by bands of MinHashes. Each band of a set is a key; all sets that
 share a key meet at the least of them, so that any two with a common key are compared. Two sets
-of exactly the similarity asked for share no key in about one case of 200 million. Large
+of exactly the similarity asked for share no key in about one case of 250 million. Large
 meetings are dealt over tasks in pairs of blocks.
 """
 
@@ -28,7 +28,7 @@ from loanlake.llm.storage import stored
 
 #: Words of a run, and the similarity that links two documents, in percent.
 RUN, PERCENT = 4, 85
-BANDS, ROWS = 60, 8
+BANDS, ROWS = 50, 7
 #: Sets of a block. A task compares two blocks at most.
 BLOCK = 1024
 
@@ -177,14 +177,15 @@ def join_similar(docs: DataFrame) -> DataFrame:
     # One document stands for all with the same set.
     copies = stored(sets.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("row_id", "bands")).alias("node"), F.min("doc_id").alias("least")).select("digest", "node.row_id", "node.bands", "least"), "run-set-copies")
-    keys = copies.select(F.explode("bands").alias("key"), F.struct(F.xxhash64("row_id").alias("order"), "row_id").alias("node"))
+    keys = copies.select(F.explode("bands").alias("key"), F.col("row_id").alias("node"))
     centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-    members = stored(keys.join(centres, "key").select(F.col("centre.row_id").alias("centre"), F.col("node.row_id").alias("node")).distinct(), "run-set-meetings")
+    # Both sides are always dealt by key: repeated keys are a steady share of all.
+    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "run-set-meetings")
     blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     meetings = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meetings = meetings.select("centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
-    texts = meetings.join(sets.select(F.col("row_id").alias("node"), "body"), "node")
+    texts = sets.select(F.col("row_id").alias("node"), "body").join(meetings.hint("shuffle_hash"), "node")
     links = stored(texts.groupBy("centre", "x", "y").applyInArrow(links_of_meeting, "a long, b long"), "run-set-links")
     placed = copies.select("digest", "row_id", "least").join(components(links).withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
         "root", F.coalesce("root", "row_id"))
