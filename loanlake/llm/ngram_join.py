@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.arrow import with_text_columns
 from loanlake.llm.groups import components
-from loanlake.llm.shingles import POWERS, TOGETHER, mixed, shingles
+from loanlake.llm.shingles import LOWER, TOGETHER, hashed_words, mixed, shingles
 from loanlake.llm.storage import stored
 
 #: Words of a run, and the similarity that links two documents, in percent.
@@ -32,7 +32,6 @@ BANDS, ROWS = 50, 7
 #: Sets of a block. A task compares two blocks at most.
 BLOCK = 1024
 
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: One odd factor and one mask for each MinHash.
 FACTORS = (mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -53,16 +52,7 @@ def run_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
 
 def sets_together(group: list[bytes]) -> Iterator[np.ndarray]:
     """The sets of several texts, whose words are hashed at once."""
-    codes = np.frombuffer(b"\n".join([*group, b""]), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], WHITE[codes]])))
-    starts, ends = edges[::2], edges[1::2]
-    words = np.zeros(0, np.uint64)
-    if len(starts):
-        letters = codes[~WHITE[codes]].astype(np.uint64) + np.uint64(1)
-        first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
-        place = np.arange(len(letters)) - np.repeat(first, ends - starts)
-        words = mixed(np.add.reduceat(letters * POWERS[place % len(POWERS)], first) + (ends - starts).astype(np.uint64))
-    borders = np.searchsorted(starts, np.cumsum([0, *(len(x) + 1 for x in group)]))
+    words, borders = hashed_words(group, WHITE)
     for a, b in zip(borders[:-1], borders[1:]):
         yield np.unique(shingles(words[a:b], RUN))
 

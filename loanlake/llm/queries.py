@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, ngram_join, packing, quality,
-                          sharding, token_alignment)
+                          ranked_search, sharding, token_alignment)
 
 SHARDS = 8
 
@@ -77,6 +77,11 @@ def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.deduplicate(documents(spark, root))
 
 
+def best_documents_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
 def documents_joined_by_word_runs(spark: SparkSession, root: str) -> DataFrame:
     """The group of documents that share most of their runs of four words, for each document."""
     return ngram_join.join_similar(documents(spark, root))

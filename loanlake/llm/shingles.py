@@ -89,3 +89,25 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     for k in range(size):
         total = total * POWERS[0] + words[k:len(words) - size + 1 + k]
     return mixed(total)
+
+
+def hashed_words(texts: list[bytes], between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of several texts, and where each text starts and the last ends.
+
+    Words are the longest runs of bytes for which ``between`` holds False; it holds True for line ends.
+    """
+    codes = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    outside = between[codes]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], outside])))
+    starts, ends = edges[::2], edges[1::2]
+    words = np.zeros(0, np.uint64)
+    if len(starts):
+        letters = codes[~outside].astype(np.uint64) + np.uint64(1)
+        first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]])
+        place = np.arange(len(letters)) - np.repeat(first, ends - starts)
+        words = mixed(np.add.reduceat(letters * POWERS[place % len(POWERS)], first) + (ends - starts).astype(np.uint64))
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(x) + 1 for x in texts)]))
+
+
+#: A to Z in lower case, all else as it is.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
