@@ -89,12 +89,13 @@ class Segment:
         order = np.lexsort((documents, terms))
         self.ids, self.keys = ids, (terms << DOCUMENT_BITS | documents)[order]
         self.starts = np.searchsorted(self.keys, np.arange(all_terms + 1) << DOCUMENT_BITS)
-        self.table = [(scores << DOCUMENT_BITS | (LAST - documents))[order]]
         longest = int(np.diff(self.starts).max(initial=1))
-        for level in range(1, longest.bit_length()):
-            below, half = self.table[-1], 1 << (level - 1)
-            self.table.append(np.maximum(below, np.concatenate([below[half:], below[-half:]])[:len(below)]))
-        self.flat = np.concatenate(self.table)
+        self.table = np.zeros((longest.bit_length(), len(order)), np.int64)
+        self.table[0] = (scores << DOCUMENT_BITS | (LAST - documents))[order]
+        for level in range(1, len(self.table)):
+            half = 1 << (level - 1)
+            np.maximum(self.table[level - 1, :-half], self.table[level - 1, half:], out=self.table[level, :-half])
+        self.flat = self.table.reshape(-1)
 
     def greatest(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The greatest posting of each stretch; 0 for an empty one."""
