@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.bpe import byte_letters
+from loanlake.llm.bpe import byte_letters, encoder
 from loanlake.llm.shingles import mixed
 from loanlake.llm.storage import stored
 
@@ -31,8 +31,8 @@ from loanlake.llm.storage import stored
 PAIRS = 8_000_000
 #: Counts in one row of a task's array, and arrays that are summed at a time.
 SLICE, FAN = 1 << 16, 32
-#: Letters that are encoded in one call.
-TOGETHER = 1 << 19
+#: Letters that are encoded in one call, and parts whose ids a task keeps.
+TOGETHER, KEPT = 1 << 19, 300_000
 #: Both tokenizers start a new token at a single space between other letters, so texts can be cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 ODD_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
@@ -50,6 +50,7 @@ class Tokenizers:
         self.first.no_truncation()
         self.first.no_padding()
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_level)
+        self.plain = encoder(byte_level.decode()).merges
         letters = byte_letters()
         known = {i: t for t, i in self.first.get_vocab().items()}
         tokens = [known.get(i, "") for i in range(max(known) + 1)]
@@ -59,22 +60,30 @@ class Tokenizers:
                              for i, p in enumerate(pieces)]
         self.first_sizes, self.second_sizes = (np.array(list(map(len, b))) for b in (self.first_bytes, self.second_bytes))
 
-    def encode(self, parts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """The ids of both for a space and each part; None where their bytes differ from that text.
+    def encode(self, parts: list[str]) -> tuple[list[tuple[bytes, bytes] | None], list[np.ndarray]]:
+        """The ids of both for a space and each part, as 32-bit integers, and all pairs of ids that are linked.
 
-        All parts are encoded as one text. If its bytes do not come back, each half is tried by itself.
+        All parts are encoded as one text. If its bytes do not come back, each half is tried by
+        itself; a single part whose bytes differ has None.
         """
         text = " ".join(parts)
         whole = b" " + text.encode()
-        first = self.first.encode(" " + text, add_special_tokens=False).ids
+        # For ASCII, both libraries are the same, and this one is faster.
+        first = self.plain.encode_ordinary(" " + text) if text.isascii() else self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         second = self.second.encode(text)
         if any(b"".join(map(table.__getitem__, ids)) != whole for ids, table in ((first, self.first_bytes), (second, self.second_bytes))):
             middle = len(parts) // 2
-            return self.encode(parts[:middle]) + self.encode(parts[middle:]) if middle else [None]
-        ends = np.cumsum([len(p.encode()) + 1 for p in parts])[:-1]
-        split = [np.split(np.array(ids, np.uint32), np.searchsorted(np.cumsum(sizes[ids]), ends, side="right"))
-                 for ids, sizes in ((first, self.first_sizes), (second, self.second_sizes))]
-        return list(zip(*split))
+            if not middle:
+                return [None], []
+            (a, pairs), (b, others) = self.encode(parts[:middle]), self.encode(parts[middle:])
+            return a + b, pairs + others
+        ends = np.cumsum([len(p) if text.isascii() else len(p.encode()) for p in parts]) + np.arange(1, len(parts) + 1)
+        first, second, split = np.array(first), np.array(second), []
+        for ids, sizes in ((first, self.first_sizes), (second, self.second_sizes)):
+            data, cuts = ids.astype(np.uint32).tobytes(), (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")).tolist()
+            split.append([data[a:b] for a, b in zip([0, *cuts], cuts)])
+        lines = align(first, second, (self.first_sizes, self.second_sizes))
+        return list(zip(*split)), [np.unique(first[lines.left] * len(self.second_sizes) + second[lines.right])]
 
 
 @lru_cache(maxsize=1)
@@ -83,22 +92,40 @@ def tokenizers(byte_level: bytes, piece_level: bytes) -> Tokenizers:
     return Tokenizers(byte_level, piece_level)
 
 
-def encoded_texts(texts: list[str | None], both: Tokenizers) -> Iterator[tuple[bytes, bytes]]:
-    """The ids of both tokenizers for each text, as 32-bit integers; none if their bytes are not those of the text."""
-    cut = [CUT.split(t) if t and ODD_SPACE.search(t) else t.split(" ") if t else [] for t in texts]
-    kept: dict[str, tuple[bytes, bytes] | None] = {}
-    new, size = [], 0
-    for part in [*dict.fromkeys(p for parts in cut for p in parts), None]:
-        if part is None or size > TOGETHER:
-            if new:
-                kept.update(zip(new, [ids and (ids[0].tobytes(), ids[1].tobytes()) for ids in both.encode(new)]))
-            new, size = [], 0
-        if part is not None:
-            new.append(part)
-            size += len(part) + 1
-    for parts in cut:
-        ids = list(map(kept.__getitem__, parts))
-        yield (b"", b"") if None in ids else (b"".join([x[0] for x in ids]), b"".join([x[1] for x in ids]))
+class Encoder:
+    """Encodes texts part by part, and each of the last parts seen only once."""
+
+    def __init__(self, both: Tokenizers) -> None:
+        self.both, self.kept, self.pairs = both, {}, np.zeros(0, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[list[tuple[bytes, bytes]], np.ndarray]:
+        """The ids of both tokenizers for each text, as 32-bit integers, and linked pairs not met before.
+
+        A text whose bytes one of them does not give back has no ids.
+        """
+        if len(self.kept) > KEPT:
+            self.kept.clear()
+        kept, found = self.kept, [self.pairs]
+        cut = [CUT.split(t) if t and ODD_SPACE.search(t) else t.split(" ") if t else [] for t in texts]
+        new = set(p for parts in cut for p in parts).difference(kept)
+        for ascii_only in (True, False):
+            group, size = [], 0
+            for part in [*(p for p in new if p.isascii() == ascii_only), None]:
+                if group and (part is None or size > TOGETHER):
+                    ids, pairs = self.both.encode(group)
+                    kept.update(zip(group, ids))
+                    found += pairs
+                    group, size = [], 0
+                if part is not None:
+                    group.append(part)
+                    size += len(part) + 1
+        known = np.unique(np.concatenate(found))
+        fresh, self.pairs = np.setdiff1d(known, self.pairs, assume_unique=True), known
+        out = []
+        for parts in cut:
+            ids = list(map(kept.__getitem__, parts))
+            out.append((b"", b"") if None in ids else (b"".join([x[0] for x in ids]), b"".join([x[1] for x in ids])))
+        return out, fresh
 
 
 class Alignment(NamedTuple):
@@ -206,12 +233,12 @@ def counted_pairs(encoded: DataFrame, distinct: DataFrame, sizes: tuple[np.ndarr
         hashed, known = sent.value
         totals = np.zeros(len(known), np.int64)
         for _, batch in batches(rows, sizes, low, high):
-            places = hashed.places(batch.pairs)
-            if (known[places] != batch.pairs).any():
-                raise ValueError("the documents changed while their pairs were counted")
             # A document counts once for each pair that it links.
-            once = np.unique(batch.owner * len(known) + places)
-            totals += np.bincount(once % len(known), minlength=len(known)) if len(once) else 0
+            once = np.unique(batch.owner * width * len(sizes[0]) + batch.pairs) % (width * len(sizes[0]))
+            places = hashed.places(once)
+            if (known[places] != once).any():
+                raise ValueError("the documents changed while their pairs were counted")
+            totals += np.bincount(places, minlength=len(known)) if len(once) else 0
         parts = [totals[i:i + SLICE].tobytes() for i in range(0, len(totals), SLICE)]
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "task": pa.array([task] * len(parts), pa.int32()),
@@ -236,21 +263,6 @@ def counted_pairs(encoded: DataFrame, distinct: DataFrame, sizes: tuple[np.ndarr
     return PairTable(hashed, by_place, counts, counts == most[ids])
 
 
-def distinct_pairs(encoded: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Every pair of ids that any document links."""
-    def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.int64)
-        for _, batch in batches(rows, sizes, 0, len(sizes[0])):
-            new = np.unique(batch.pairs)
-            if len(known):
-                new = new[known[np.minimum(np.searchsorted(known, new), len(known) - 1)] != new]
-            if len(new):
-                known = np.union1d(known, new)
-                yield pa.RecordBatch.from_pydict({"pair": new})
-
-    return encoded.select("first", "second").mapInArrow(find, "pair long").distinct()
-
-
 def group_texts(lines: Alignment, docs: np.ndarray) -> list[str]:
     """The groups of each document as text; ``docs`` tells how many first ids each has."""
     groups = int(lines.first_group[-1]) + 1 if len(lines.first) else 0
@@ -311,17 +323,25 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, piece_level: bytes, pai
     the tokenizers does not give back byte by byte.
     """
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(byte_level, piece_level)
-        for batch in rows:
-            ids = list(encoded_texts(batch["text"].to_pylist(), both))
-            yield pa.RecordBatch.from_arrays([batch["row_id"], batch["doc_id"], *(pa.array([x[k] for x in ids], pa.binary()) for k in (0, 1))],
-                                             ["row_id", "doc_id", "first", "second"])
+        encode = Encoder(tokenizers(byte_level, piece_level)).encode
+        for whole in rows:
+            cuts = np.searchsorted(np.cumsum(pc.binary_length(whole["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // (8 * TOGETHER),
+                                   np.arange(1, whole.nbytes // (8 * TOGETHER) + 2))
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), whole.num_rows]):
+                batch = whole.slice(a, b - a)
+                ids, pairs = encode(batch["text"].to_pylist())
+                # One more row takes the new pairs along.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([*batch["row_id"].to_pylist(), None], pa.int64()), pa.array([*batch["doc_id"].to_pylist(), None], pa.int64()),
+                    *(pa.array([*(x[k] for x in ids), None], pa.binary()) for k in (0, 1)), pa.array([None] * len(ids) + [pairs.tolist()], pa.list_(pa.int64()))],
+                    ["row_id", "doc_id", "first", "second", "pairs"])
 
     both = tokenizers(byte_level, piece_level)
     sizes = both.first_sizes, both.second_sizes
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    encoded = stored(rows.mapInArrow(run, "row_id long, doc_id long, first binary, second binary"), "encoded-twice")
-    distinct = stored(distinct_pairs(encoded, sizes), "distinct-pairs")
+    written = stored(rows.mapInArrow(run, "row_id long, doc_id long, first binary, second binary, pairs array<long>"), "encoded-twice")
+    distinct = stored(written.where("row_id is null").select(F.explode("pairs").alias("pair")).distinct(), "distinct-pairs")
+    encoded = written.where("row_id is not null").drop("pairs")
     results = [looked_up(encoded, distinct, sizes, low, high) for low, high in ranges(distinct, sizes, pairs_at_once)]
     if len(results) == 1:
         return results[0].drop("row_id")
