@@ -32,7 +32,7 @@ PAIRS = 8_000_000
 #: Counts in one row of a task's array, and arrays that are summed at a time.
 SLICE, FAN = 1 << 16, 32
 #: Letters that are encoded in one call, and parts whose ids a task keeps.
-TOGETHER, KEPT = 1 << 19, 300_000
+TOGETHER, KEPT = 1 << 19, 100_000
 #: Both tokenizers start a new token at a single space between other letters, so texts can be cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 ODD_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
@@ -61,7 +61,7 @@ class Tokenizers:
         self.first_sizes, self.second_sizes = (np.array(list(map(len, b))) for b in (self.first_bytes, self.second_bytes))
 
     def encode(self, parts: list[str]) -> tuple[list[tuple[bytes, bytes] | None], list[np.ndarray]]:
-        """The ids of both for a space and each part, as 32-bit integers, and all pairs of ids that are linked.
+        """The ids of both for a space and each part, as ``id_type``, and all pairs of ids that are linked.
 
         All parts are encoded as one text. If its bytes do not come back, each half is tried by
         itself; a single part whose bytes differ has None.
@@ -78,14 +78,19 @@ class Tokenizers:
             (a, pairs), (b, others) = self.encode(parts[:middle]), self.encode(parts[middle:])
             return a + b, pairs + others
         ends = np.cumsum([len(p) if text.isascii() else len(p.encode()) for p in parts]) + np.arange(1, len(parts) + 1)
-        first, second, split = np.array(first), np.array(second), []
+        first, second, split, kind = np.array(first), np.array(second), [], id_type((self.first_sizes, self.second_sizes))
         for ids, sizes in ((first, self.first_sizes), (second, self.second_sizes)):
-            data, cuts = ids.astype(np.uint32).tobytes(), (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")).tolist()
+            data, cuts = ids.astype(kind).tobytes(), (kind.itemsize * np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")).tolist()
             split.append([data[a:b] for a, b in zip([0, *cuts], cuts)])
         lines = align(first, second, (self.first_sizes, self.second_sizes))
         return list(zip(*split)), [np.unique(first[lines.left] * len(self.second_sizes) + second[lines.right])]
 
 
+def id_type(sizes: tuple[np.ndarray, np.ndarray]) -> np.dtype:
+    """The smallest integers that hold the ids of both tokenizers."""
+    return np.dtype(np.uint16 if max(map(len, sizes)) <= 1 << 16 else np.uint32)
+
+
 @lru_cache(maxsize=1)
 def tokenizers(byte_level: bytes, piece_level: bytes) -> Tokenizers:
     """One pair of tokenizers per Python worker."""
@@ -99,7 +104,7 @@ class Encoder:
         self.both, self.kept, self.pairs = both, {}, np.zeros(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> tuple[list[tuple[bytes, bytes]], np.ndarray]:
-        """The ids of both tokenizers for each text, as 32-bit integers, and linked pairs not met before.
+        """The ids of both tokenizers for each text, as ``id_type``, and linked pairs not met before.
 
         A text whose bytes one of them does not give back has no ids.
         """
@@ -204,17 +209,18 @@ class Batch(NamedTuple):
 
 def batches(rows: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray], low: int, high: int) -> Iterator[tuple[pa.RecordBatch, Batch]]:
     """Encoded documents lined up again, some at a time, with the links whose first id lies in a range."""
+    kind = id_type(sizes)
     for whole in rows:
         at = 0
         lengths = pc.binary_length(whole["first"]).to_numpy(zero_copy_only=False)
         while at < whole.num_rows:
             # About a million tokens at a time; a longer document is taken by itself.
-            count = max(1, int(np.searchsorted(np.cumsum(lengths[at:]), 4 * TOGETHER)))
+            count = max(1, int(np.searchsorted(np.cumsum(lengths[at:]), kind.itemsize * TOGETHER)))
             part = whole.slice(at, count)
             at += count
-            first, second = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint32).astype(np.int64) for c in ("first", "second"))
+            first, second = (np.frombuffer(b"".join(part[c].to_pylist()), kind).astype(np.int64) for c in ("first", "second"))
             lines = align(first, second, sizes)
-            owner = np.repeat(np.arange(part.num_rows), lengths[at - count:at] // 4)[lines.left]
+            owner = np.repeat(np.arange(part.num_rows), lengths[at - count:at] // kind.itemsize)[lines.left]
             ids = first[lines.left]
             wanted = (ids >= low) & (ids < high)
             yield part, Batch(lines, owner[wanted], ids[wanted] * len(sizes[1]) + second[lines.right[wanted]])
@@ -295,7 +301,7 @@ def looked_up(encoded: DataFrame, distinct: DataFrame, sizes: tuple[np.ndarray,
         table: PairTable = sent.value
         for part, (lines, owner, pairs) in batches(rows, sizes, low, high):
             n = part.num_rows
-            first, second = (pc.binary_length(part[c]).to_numpy(zero_copy_only=False).astype(np.int64) // 4 for c in ("first", "second"))
+            first, second = (pc.binary_length(part[c]).to_numpy(zero_copy_only=False).astype(np.int64) // id_type(sizes).itemsize for c in ("first", "second"))
             places = table.hashed.places(pairs)
             if (table.pairs[places] != pairs).any():
                 raise ValueError("the documents changed after their pairs were counted")
@@ -325,8 +331,8 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, piece_level: bytes, pai
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(tokenizers(byte_level, piece_level)).encode
         for whole in rows:
-            cuts = np.searchsorted(np.cumsum(pc.binary_length(whole["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // (8 * TOGETHER),
-                                   np.arange(1, whole.nbytes // (8 * TOGETHER) + 2))
+            cuts = np.searchsorted(np.cumsum(pc.binary_length(whole["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // (4 * TOGETHER),
+                                   np.arange(1, whole.nbytes // (4 * TOGETHER) + 2))
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), whole.num_rows]):
                 batch = whole.slice(a, b - a)
                 ids, pairs = encode(batch["text"].to_pylist())
