@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,3 +123,23 @@ def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame
         links = compared(pairs)
         roots = components(links.union(roots.select("node", "root")))
     return roots
+
+
+def groups_that_meet(keys: DataFrame, bodies: DataFrame, links: Callable[[pa.Table], pa.Table], block: int) -> DataFrame:
+    """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
+
+    ``keys`` (key, node) says which nodes may be similar, ``bodies`` (node, body) what they
+    consist of. All nodes of a key meet at the least of them, so any two with a common key meet
+    at least once, and a node is sent no further for keys that lead to the same meeting.
+    ``links`` takes the nodes and bodies of a meeting and returns links (a, b) that connect its
+    similar nodes. A meeting of more than ``block`` nodes is dealt over tasks in pairs of blocks.
+    """
+    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
+    # Both sides are always dealt by key: repeated keys are a steady share of all.
+    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "meetings")
+    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
+    met = bodies.join(dealt.hint("shuffle_hash"), "node").groupBy("centre", "x", "y")
+    return components(stored(met.applyInArrow(links, "a long, b long"), "links"))

@@ -11,20 +11,26 @@ compared exactly.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.arrow import with_text_columns
-from loanlake.llm.groups import similar_groups
+from loanlake.llm.groups import groups_that_meet
+from loanlake.llm.ngram_join import meeting_links
 from loanlake.llm.shingles import mixed, shingles, words_by_text
 from loanlake.llm.storage import stored
 
-SIMILARITY = 0.8
-#: At the similarity asked for, 16 bands of 4 registers miss one pair in 4,700.
-BANDS, ROWS = 16, 4
+#: The similarity that links two documents, in percent.
+PERCENT = 80
+#: At the similarity asked for, 48 bands of 7 registers miss one pair in 80,000. Documents that
+#: share a passage, but little else, hardly ever agree in a band.
+BANDS, ROWS = 48, 7
+#: Documents that a task compares with each other, or with as many others.
+BLOCK = 1024
 REGISTERS = BANDS * ROWS
 
 
@@ -54,61 +60,65 @@ def signatures(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int
     return registers.reshape(n, REGISTERS)
 
 
-SKETCH = pa.schema([("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("items", pa.list_(pa.int32()))])
+SKETCH = pa.schema([("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("body", pa.string())])
 
 
 def sketches(texts: list[str | None]) -> list[tuple]:
-    """A digest of the bag, a key per band, and the bag as a set in which repeats are told apart."""
+    """A digest of the bag, a key per band, and the text itself; all null for a text without words."""
     rows = []
     for words, ends in words_by_text(texts):
         bags = [np.sort(shingles(words[a:b])) for a, b in zip(ends[:-1], ends[1:])]
         owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
-        runs = np.concatenate(bags)
-        new = np.ones(len(runs), dtype=bool)
-        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-        first = np.flatnonzero(new)
-        counts = np.diff(np.append(first, len(runs)))
+        runs, first, counts = repeats(bags, owner)
         registers = signatures(runs[first], counts, owner[first], len(bags)).view(np.uint64).reshape(-1, BANDS, ROWS)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bags), 1))
         for k in range(ROWS):
             keys = mixed(keys + registers[:, :, k])
-        repeat = (np.arange(len(runs)) - np.repeat(first, counts)).astype(np.uint64)
-        items = (mixed(runs + repeat * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
-        at = 0
         for bag, bands in zip(bags, keys.view(np.int64)):
-            own = np.sort(items[at:at + len(bag)])
-            own = own[np.diff(own, prepend=~own[:1]) != 0].view(np.int32)
-            rows.append((hashlib.md5(bag.tobytes()).digest(), bands, own) if len(bag) else (None, None, None))
-            at += len(bag)
+            rows.append((hashlib.md5(bag.tobytes()).digest(), bands, texts[len(rows)]) if len(bag) else (None, None, None))
     return rows
 
 
+def repeats(bags: list[np.ndarray], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of some sorted bags, where each different run of a bag starts, and how often it occurs."""
+    runs = np.concatenate(bags)
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    return runs, first, np.diff(np.append(first, len(runs)))
+
+
+def bag_items(texts: list[str]) -> Iterator[np.ndarray]:
+    """Each text's bag of word runs as a set in which repeats are told apart."""
+    for words, ends in words_by_text(texts):
+        for a, b in zip(ends[:-1], ends[1:]):
+            bag = np.sort(shingles(words[a:b]))
+            runs, first, counts = repeats([bag], np.zeros(len(bag), np.int64))
+            repeat = (np.arange(len(runs)) - np.repeat(first, counts)).astype(np.uint64)
+            yield np.unique(mixed(runs + repeat * np.uint64(0x9E3779B97F4A7C15)))
+
+
+def links_of_meeting(met: pa.Table) -> pa.Table:
+    return meeting_links(met, bag_items, PERCENT)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near copies that each document belongs to, and whether it stays.
 
     ``docs`` has row_id (unique; may be generated in the plan), doc_id and text. Returns
     row_id, doc_id, class_id (the doc_id that stays), class_size and kept. The document with
     the least id stays, null ids last. Texts without a word are never copies of each other.
-    The comparison uses 32-bit hashes of the word runs.
     """
     drawn = stored(with_text_columns(docs.select("row_id", F.col("doc_id").cast("long"), F.col("text").cast("string")),
                                      sketches, SKETCH), "sketches")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
     copies = stored(drawn.where("digest is not null").groupBy("digest").agg(
-        F.min(order).alias("first"), F.count("*").alias("n"), F.min("row_id").alias("node")), "copies")
+        F.min(order).alias("first"), F.count("*").alias("n"), F.min(F.struct("row_id", "bands")).alias("node"))
+        .select("digest", "first", "n", F.col("node.row_id").alias("node"), "node.bands"), "copies")
     # One document stands for all with the same bag of word runs.
-    nodes = drawn.withColumnRenamed("row_id", "node").join(copies.select("node"), "node", "left_semi")
-
-    def enough(shared: Column, x: Column, y: Column) -> Column:
-        return shared >= SIMILARITY * (x + y - shared)
-
-    def similar(x: Column, y: Column) -> Column:
-        return enough(F.size(F.array_intersect(x["items"], y["items"])), F.size(x["items"]), F.size(y["items"]))
-
-    groups = similar_groups(nodes.select(F.explode("bands").alias("key"), "node"),
-                            lambda some: drawn.select(F.col("row_id").alias("node"), F.struct("items").alias("about"))
-                            .join(some, "node", "left_semi"), similar, 1 - SIMILARITY, enough)
-    placed = stored(copies.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
+    groups = groups_that_meet(copies.select(F.explode("bands").alias("key"), "node"),
+                              drawn.select(F.col("row_id").alias("node"), "body"), links_of_meeting, BLOCK)
+    placed = stored(copies.drop("bands").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
     classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
     verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")
     return drawn.select("row_id", "doc_id", "digest").join(verdict, "digest", "left").select(

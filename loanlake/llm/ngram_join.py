@@ -14,7 +14,7 @@ meetings are dealt over tasks in pairs of blocks.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.arrow import with_text_columns
-from loanlake.llm.groups import components
+from loanlake.llm.groups import groups_that_meet
 from loanlake.llm.shingles import LOWER, TOGETHER, hashed_words, mixed, shingles
 from loanlake.llm.storage import stored
 
@@ -145,15 +145,18 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ.argmax()) if differ.any() else size
 
 
-def links_of_meeting(met: pa.Table) -> pa.Table:
-    """The links (a, b) that connect the similar documents of one meeting."""
+def meeting_links(met: pa.Table, sets: Callable[[list[str]], Iterable[np.ndarray]], percent: int) -> pa.Table:
+    """The links (a, b) that connect the nodes of a meeting whose bodies have similar sets."""
     met = met.sort_by("node")
     nodes = met["node"].to_pylist()
-    found = linked(list(run_sets(met["body"].to_pylist())))
-    pairs = [(nodes[i], nodes[first]) for i, first in enumerate(found) if first != i]
+    pairs = [(nodes[i], nodes[first]) for i, first in enumerate(linked(list(sets(met["body"].to_pylist())), percent)) if first != i]
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
 
+def links_of_meeting(met: pa.Table) -> pa.Table:
+    return meeting_links(met, run_sets, PERCENT)
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -168,18 +171,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
     copies = stored(sets.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("row_id", "bands")).alias("node"), F.min("doc_id").alias("least")).select("digest", "node.row_id", "node.bands", "least"), "run-set-copies")
     keys = copies.select(F.explode("bands").alias("key"), F.col("row_id").alias("node"))
-    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-    # Both sides are always dealt by key: repeated keys are a steady share of all.
-    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "run-set-meetings")
-    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meetings = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    meetings = meetings.select("centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
-    texts = sets.select(F.col("row_id").alias("node"), "body").join(meetings.hint("shuffle_hash"), "node")
-    links = stored(texts.groupBy("centre", "x", "y").applyInArrow(links_of_meeting, "a long, b long"), "run-set-links")
-    placed = copies.select("digest", "row_id", "least").join(components(links).withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
+    groups = groups_that_meet(keys, sets.select(F.col("row_id").alias("node"), "body"), links_of_meeting, BLOCK)
+    placed = copies.select("digest", "row_id", "least").join(groups.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
         "root", F.coalesce("root", "row_id"))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = stored(placed.join(least, "root").select("digest", "component_id"), "run-set-groups")
-    return sets.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
+    found = stored(placed.join(least, "root").select("digest", "component_id"), "run-set-groups")
+    return sets.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
