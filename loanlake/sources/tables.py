@@ -41,22 +41,16 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-                    partition_column: str | None = None, lower_bound: int | None = None,
-                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Read a whole database table over JDBC.
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int, upper_bound: int,
+                    num_partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a whole database table over JDBC in ``num_partitions`` parallel range queries.
 
-    With a numeric ``partition_column`` and its bounds the read is split into
-    ``num_partitions`` parallel range queries instead of one connection.
+    ``partition_column`` is a number, date or time. Its bounds only shape the ranges: rows
+    beyond them are read too.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                  .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
-    return reader.load()
+    options = {"url": url, "dbtable": table, "partitionColumn": partition_column, "lowerBound": lower_bound,
+               "upperBound": upper_bound, "numPartitions": num_partitions}
+    return spark.read.format("jdbc").options(**(properties or {}), **options).load()
 
 
 def save_catalog_table(df: DataFrame, name: str, path: str | None = None) -> str:

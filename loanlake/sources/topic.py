@@ -9,6 +9,7 @@ Both give the same columns, so every later step is shared.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,14 @@ def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
                        security_protocol: str | None = None,
                        sasl_mechanism: str | None = None,
                        jaas_config: str | None = None,
-                       min_partitions: int | None = None) -> dict[str, str]:
+                       min_partitions: int | None = None,
+                       end_offsets: dict[int, int] | None = None) -> dict[str, str]:
     """Options of a bounded Kafka read; a security option is set only when non-empty.
 
-    The end offsets are resolved once, when the read is planned, so one run sees one
-    snapshot even while producers keep writing. Offsets lost to retention fail the read
+    ``end_offsets`` gives the offset after the last message of each partition, so that all
+    actions of a run see one snapshot while producers keep writing. Without it, each action
+    reads up to what is latest then: read the topic once and go on from what was written, as
+    the jobs do. Offsets lost to retention fail the read
     (Spark's default) rather than silently shrinking the snapshot. ``min_partitions``
     splits large topic partitions over more Spark tasks.
     """
@@ -50,7 +54,7 @@ def kafka_read_options(servers: str, topic: str = DEFAULT_TOPIC,
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "endingOffsets": "latest",
+        "endingOffsets": json.dumps({topic: {str(p): o for p, o in end_offsets.items()}}) if end_offsets else "latest",
     }
     if min_partitions:
         options["minPartitions"] = str(min_partitions)
@@ -81,13 +85,14 @@ def read_topic_bounded(spark: SparkSession, servers: str, topic: str = DEFAULT_T
                        security_protocol: str | None = None,
                        sasl_mechanism: str | None = None,
                        jaas_config: str | None = None,
-                       min_partitions: int | None = None) -> DataFrame:
+                       min_partitions: int | None = None,
+                       end_offsets: dict[int, int] | None = None) -> DataFrame:
     """Bounded read of ``topic`` from a Kafka cluster, in snapshot columns.
 
     Needs the Spark Kafka connector on the classpath.
     """
     options = kafka_read_options(servers, topic, security_protocol, sasl_mechanism, jaas_config,
-                                 min_partitions)
+                                 min_partitions, end_offsets)
     raw = spark.read.format("kafka").options(**options).load()
     return raw.select(
         F.col("topic"), F.col("partition").alias("msg_partition"),

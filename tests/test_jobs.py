@@ -119,6 +119,7 @@ def test_kafka_options_only_when_given(monkeypatch):
     opts = kafka_read_options("b:9092", "t", "SASL_SSL", "SCRAM-SHA-512", "jaas", min_partitions=64)
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.jaas.config"] == "jaas"
     assert opts["minPartitions"] == "64" and "failOnDataLoss" not in opts
+    assert kafka_read_options("b:9092", "t", end_offsets={0: 5, 11: 7})["endingOffsets"] == '{"t": {"0": 5, "11": 7}}'
     for login in (kafka_read_options("b:9092", "t", jaas_config="jaas"), kafka_write_options("b:9092", jaas_config="jaas")):
         assert (login["kafka.security.protocol"], login["kafka.sasl.mechanism"]) == ("SASL_SSL", "SCRAM-SHA-512")
     monkeypatch.delenv("LOANLAKE_KAFKA_USERNAME", raising=False)
