@@ -8,11 +8,11 @@ one of its length, is rejected.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ SIZES = range(1, 33)
 #: Characters taken at a time.
 CHUNK = 1 << 20
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Numbers such as a raised two or a Roman eight are no letters.
+LETTER = regex.compile(r"\p{L}")
 CODE = np.zeros(256, dtype=np.uint32)
 CODE[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
 

@@ -143,7 +143,7 @@ def test_language_of_held_out_texts(spark):
     model = language.train(table.where("doc_id < 40"))
     out = language.identify(table.where("doc_id >= 40"), model, carry=("lang",)).collect()
     assert len(out) == 40 and all(r["lang"] == r["lang_pred"] and not r["rejected"] and 0 <= r["score"] <= 1 for r in out)
-    odd = language.identify(spark.createDataFrame([(1, None), (2, ""), (3, "12 !")], "doc_id long, text string"), model)
+    odd = language.identify(spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "² ½ ① Ⅷ _")], "doc_id long, text string"), model)
     assert {(r["lang_pred"], r["rejected"]) for r in odd.collect()} == {("und", True)}
 
 
