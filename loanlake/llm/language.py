@@ -8,7 +8,6 @@ one of its length, is rejected.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
