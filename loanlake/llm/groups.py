@@ -5,18 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.storage import stored
 
-#: Keys with at most so many items have all their pairs compared.
-SMALL = 12
-#: Nodes outside a key's largest group that are compared with all nodes of that key.
-STRAYS = 1024
-#: Rounds after which all nodes outside a key's largest group are compared, however many.
-ROUNDS = 4
-
 
 def components(edges: DataFrame) -> DataFrame:
     """The connected components of ``edges`` (a, b): each node that has an edge, with the least node as ``root``.
@@ -40,106 +33,28 @@ def components(edges: DataFrame) -> DataFrame:
         state = reached
 
 
-def star_pairs(large: DataFrame) -> DataFrame:
-    """Each node (``node``) of each key beside the key's centre: the node that shares most with others."""
-    weight = large.groupBy("node").agg(F.sum("n").alias("weight"))
-    own = stored(large.join(weight, "node").select("key", F.struct("weight", "node").alias("own")), "weighted")
-    centres = own.groupBy("key").agg(F.max("own").alias("centre"))
-    return own.join(centres, "key").where("own.node <> centre.node").select(
-        F.col("own.node").alias("node"), F.col("centre.node").alias("centre")).distinct()
-
-
-def similar_groups(members: DataFrame, describe: Callable[[DataFrame], DataFrame], similar: Callable[[Column, Column], Column],
-                   differ: float, enough: Callable[[Column, Column, Column], Column],
-                   likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
-    """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
-
-    ``members`` (key, node) says which nodes share a key and may thus be similar. ``describe``
-    takes such nodes and returns node and ``about``, a struct that ``similar`` compares; its
-    field ``items`` is an array of what the node consists of. With ``likely``, members also
-    have a ``sketch``, and pairs whose sketches it refuses are not looked at again.
-
-    ``enough`` tells from the number of common items and both sizes whether nodes may be similar.
+def meetings(keys: DataFrame, block: int) -> DataFrame:
+    """Bring nodes with a common key together. Returns centre, x, y, node: one meeting for each centre, x and y.
 
-    Up to ``SMALL`` nodes of a key are all compared with each other. Among more, all are
-    compared with one centre, as most changed copies are like their original. What this leaves
-    in different groups is looked at again: two nodes that are like each other, but not both
-    like the centre, have an item in common that the centre lacks, or both lie mostly within
-    the centre. Each such item makes a key. Of a node's items only the rarest are needed:
-    similar nodes lack at most the share ``differ`` of each other's items, so that they meet in
-    one of as many and one more. What many texts have in common thus makes no keys. Only pairs
-    from different groups are compared, and keys with many small groups get a centre again.
+    All nodes of a key meet at the least of them, so any two with a common key meet at least
+    once, and a node is sent no further for keys that lead to the same meeting. A meeting of
+    more than ``block`` nodes is dealt over several in pairs of blocks, x and y.
     """
-    if likely is None:
-        members = members.withColumn("sketch", F.lit(None).cast("long"))
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(sizes, "key"), "members")
-    together = shared.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("node", "sketch"))).alias("all"))
-    pairs = together.select(F.posexplode("all").alias("i", "x"), "all").select("x", F.explode(F.slice("all", F.col("i") + 2, SMALL)).alias("y"))
-    if likely is not None:
-        pairs = pairs.where(likely(F.col("x.sketch"), F.col("y.sketch")))
-    spokes = stored(star_pairs(shared.where(F.col("n") > SMALL)), "spokes")
-    pairs = stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(
-        spokes.select(F.least("node", "centre"), F.greatest("node", "centre"))).distinct(), "pairs")
-    about = stored(describe(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "described")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
-                .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b"))
-        return stored(both.where(similar(F.col("x"), F.col("y"))).select("a", "b"), "links")
-
-    links = compared(pairs)
-    roots = components(links)
-    for turn in range(1, ROUNDS + 1):
-        if spokes is None or spokes.isEmpty():
-            break
-        grouped = about.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "about.items")
-        around = spokes.join(grouped, "node").join(grouped.select(F.col("node").alias("centre"), F.col("items").alias("held")), "centre")
-        # The tolerance makes up for shares such as 1 - 0.8, which is just below 0.2.
-        allowed = F.floor(differ * F.size("items") + 1e-6).cast("int")
-        own = F.array_except("items", "held")
-        # ``inside`` bounds what two nodes of a key can have in common.
-        keys = F.transform(own, lambda item: F.struct(F.xxhash64("centre", item).alias("key"), F.size("items").alias("inside")))
-        inner = F.struct(F.xxhash64("centre").alias("key"), (F.size("items") - F.size(own)).alias("inside"))
-        keys = F.when(F.size(own) <= allowed, F.array_append(keys, inner)).otherwise(keys)
-        keyed = around.select(F.explode(keys).alias("k"), "node", "root", "centre", F.size("items").alias("size"), (allowed + 1).alias("most")).select("k.*", "*").drop("k")
-        sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("open"))
-        rarest = Window.partitionBy("node", "centre").orderBy("n", "key")
-        left = keyed.join(sizes, "key").withColumn("rank", F.row_number().over(rarest)).where("rank <= most and open")
-        left = stored(left.select("key", "node", "root", "n", "inside", "size"), "members")
-        by_root = left.groupBy("key", "root").agg(F.count("*").alias("n"))
-        main = by_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"))
-        placed = stored(left.join(main.select("key", F.col("main.root").alias("main"), (F.col("total") - F.col("main.n")).alias("strays")), "key"), "placed")
-        few = F.lit(True) if turn == ROUNDS else F.col("strays") <= STRAYS
-        x = placed.where(few & (F.col("root") != F.col("main"))).alias("x")
-        met = x.join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
-                     & ((F.col("y.root") == F.col("x.main")) | (F.col("x.node") < F.col("y.node")))
-                     & enough(F.least("x.inside", "y.inside"), F.col("x.size"), F.col("y.size")))
-        pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        many = placed.where(~few)
-        spokes = None if many.isEmpty() else stored(star_pairs(many), "spokes")
-        if spokes is not None:
-            pairs = pairs.union(spokes.select(F.least("node", "centre"), F.greatest("node", "centre")))
-        links = compared(pairs)
-        roots = components(links.union(roots.select("node", "root")))
-    return roots
+    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
+    # Both sides are always dealt by key: repeated keys are a steady share of all.
+    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "meetings")
+    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return dealt.select("centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
 
 
 def groups_that_meet(keys: DataFrame, bodies: DataFrame, links: Callable[[pa.Table], pa.Table], block: int) -> DataFrame:
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
     ``keys`` (key, node) says which nodes may be similar, ``bodies`` (node, body) what they
-    consist of. All nodes of a key meet at the least of them, so any two with a common key meet
-    at least once, and a node is sent no further for keys that lead to the same meeting.
-    ``links`` takes the nodes and bodies of a meeting and returns links (a, b) that connect its
-    similar nodes. A meeting of more than ``block`` nodes is dealt over tasks in pairs of blocks.
+    consist of. ``links`` takes the nodes and bodies of a meeting of at most two blocks and
+    returns links (a, b) that connect its similar nodes.
     """
-    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-    # Both sides are always dealt by key: repeated keys are a steady share of all.
-    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "meetings")
-    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
-    met = bodies.join(dealt.hint("shuffle_hash"), "node").groupBy("centre", "x", "y")
+    met = bodies.join(meetings(keys, block).hint("shuffle_hash"), "node").groupBy("centre", "x", "y")
     return components(stored(met.applyInArrow(links, "a long, b long"), "links"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from loanlake.llm import (bpe, exact_dedup, groups, html_text, language, licences, line_dedup, near_dedup, packing, quality,
+from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality,
                           sharding)
 
 SCHEMA = "doc_id long, text string, kept string, lang string"
@@ -176,24 +176,6 @@ def test_near_copies_against_all_pairs(docs):
     assert sorted(r["class_size"] for r in out if r["kept"]) == sorted(Counter(group).values())
 
 
-def test_large_key_links_pairs_of_just_the_similarity(spark):
-    sets = [[1, 2, 3, 4, 6, 7], [1, 2, 3, 4, 5], [1, 2, 3, 4], *([100 * i + k for k in range(5)] for i in range(1, 13))]
-    table = spark.createDataFrame(list(enumerate(sets)), "node long, items array<long>")
-    # The second key makes the first node the centre.
-    members = spark.createDataFrame([(1, i) for i in range(len(sets))] + [(2, 0)] + [(2, 100 + i) for i in range(12)], "key long, node long")
-
-    def enough(shared, x, y):
-        return shared >= 0.8 * (x + y - shared)
-
-    def similar(x, y):
-        return enough(F.size(F.array_intersect(x["items"], y["items"])), F.size(x["items"]), F.size(y["items"]))
-
-    found = groups.similar_groups(members, lambda some: table.join(some, "node", "left_semi").select("node", F.struct("items").alias("about")),
-                                  similar, 1 - 0.8, enough).collect()
-    alike = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if len({*x} & {*y}) >= 0.8 * len({*x} | {*y})}
-    assert alike == {(2, 1)} and {(r["node"], r["root"]) for r in found} == {(1, 1), (2, 1)}
-
-
 def test_repeated_and_changed_lines_go_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today"
     rows = [(1, f"{line}\nown words one"), (2, f"Another start\n{line.upper()}!\n\n"), (3, None), (4, ""), (5, "own words one")]
@@ -211,6 +193,44 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
+def test_edits_are_counted_exactly():
+    rng = random.Random(4)
+    for _ in range(3000):
+        a = "".join(rng.choices("abcé", k=rng.randint(0, 12)))
+        b = "".join(rng.choices("abcé", k=rng.randint(0, 12))) if rng.random() < 0.5 else a[:5] + rng.choice("ab") + a[rng.randint(4, 7):]
+        assert [line_dedup.within_edits(a, b, most) for most in range(13)] == [edits(a, b) <= most for most in range(13)]
+
+
+def test_meeting_links_what_comparing_all_pairs_links():
+    """Made-up lines in families of changed copies; each link must hold and no group may be missed."""
+    rng, lines = random.Random(5), ["x", "é", "xy"]
+    for _ in range(12):
+        lines.append(sentence(rng, rng.randint(4, 12)))
+        for _ in range(6):
+            at = rng.randrange(len(lines[-1]))
+            lines.append(lines[-1][:at] + "zz"[:rng.randint(0, 2)] + lines[-1][at + 1:])
+    alike = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if 10 * edits(a, b) <= max(len(a), len(b))}
+    found = set(line_dedup.linked_lines(list(range(len(lines))), lines))
+
+    def grouped(links):
+        group = list(range(len(lines)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return Counter(group)
+
+    assert found <= alike and sorted(grouped(found).values()) == sorted(grouped(alike).values())
+
+
+def test_long_lines_large_groups_and_clashing_columns(spark):
+    """Two made-up lines of 80,000 letters, 1,500 copies of one line that differ in a number, and a column named like a result."""
+    rng = random.Random(9)
+    long, line = "".join(rng.choices("abcdefgh ", k=80_000)), sentence(rng, 30)
+    rows = [(0, long, 7), (1, f"y{long[1:-1]}z", 7), *((i, f"{line} {i}", 7) for i in range(2, 1502))]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int"))
+    assert out.columns == ["doc_id", "text", "n_lines", "n_removed"]
+    assert [r["doc_id"] for r in out.where("n_removed = 0").orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_lines_with_a_changed_word_or_letter_go(spark):
     """Made-up lines of 12 to 40 words, each once as it is, once with another word and once with another letter."""
     rng, rows = random.Random(8), []
