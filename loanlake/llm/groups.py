@@ -33,16 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
         state = reached
 
 
-def meetings(keys: DataFrame, block: int) -> DataFrame:
-    """Bring nodes with a common key together. Returns centre, x, y, node: one meeting for each centre, x and y.
-
-    All nodes of a key meet at the least of them, so any two with a common key meet at least
-    once, and a node is sent no further for keys that lead to the same meeting. A meeting of
-    more than ``block`` nodes is dealt over several in pairs of blocks, x and y.
-    """
-    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-    # Both sides are always dealt by key: repeated keys are a steady share of all.
-    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "meetings")
+def in_blocks(members: DataFrame, block: int) -> DataFrame:
+    """Deal meetings (centre, node) of more than ``block`` nodes over several in pairs of blocks: centre, x, y, node."""
     blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "centre").select("centre", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -53,8 +45,13 @@ def groups_that_meet(keys: DataFrame, bodies: DataFrame, links: Callable[[pa.Tab
     """Group nodes that are linked, directly or over others. Returns node, root for linked nodes.
 
     ``keys`` (key, node) says which nodes may be similar, ``bodies`` (node, body) what they
-    consist of. ``links`` takes the nodes and bodies of a meeting of at most two blocks and
-    returns links (a, b) that connect its similar nodes.
+    consist of. All nodes of a key meet at the least of them, so any two with a common key meet
+    at least once, and a node is sent no further for keys that lead to the same meeting.
+    ``links`` takes the nodes and bodies of a meeting of at most two blocks and returns links
+    (a, b) that connect its similar nodes.
     """
-    met = bodies.join(meetings(keys, block).hint("shuffle_hash"), "node").groupBy("centre", "x", "y")
+    centres = keys.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
+    # Both sides are always dealt by key: repeated keys are a steady share of all.
+    members = stored(keys.join(centres.hint("shuffle_hash"), "key").select("centre", "node").distinct(), "meetings")
+    met = bodies.join(in_blocks(members, block).hint("shuffle_hash"), "node").groupBy("centre", "x", "y")
     return components(stored(met.applyInArrow(links, "a long, b long"), "links"))
