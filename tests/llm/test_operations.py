@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 import re
+import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -16,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality,
-                          sharding)
+                          sharding, storage)
 
 SCHEMA = "doc_id long, text string, kept string, lang string"
 
@@ -201,6 +204,19 @@ def test_edits_are_counted_exactly():
         assert [line_dedup.within_edits(a, b, most) for most in range(13)] == [edits(a, b) <= most for most in range(13)]
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffles():
+        return set(glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffles()
+    written = storage.stored(spark.range(1000).repartition(5, "id"), "numbers")
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert written.count() == 1000
+
+
 def test_meeting_links_what_comparing_all_pairs_links():
     """Made-up lines in families of changed copies; each link must hold and no group may be missed."""
     rng, lines = random.Random(5), ["x", "é", "xy"]
