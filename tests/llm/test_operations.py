@@ -204,6 +204,28 @@ def test_edits_are_counted_exactly():
         assert [line_dedup.within_edits(a, b, most) for most in range(13)] == [edits(a, b) <= most for most in range(13)]
 
 
+def test_edits_to_many_lines_are_counted_exactly():
+    rng = random.Random(6)
+    for _ in range(500):
+        a, *others = ("".join(rng.choices("abcé", k=rng.randint(1, 14))) for _ in range(rng.randint(2, 7)))
+        assert line_dedup.edits_to(a, others) == [edits(a, b) for b in others]
+
+
+def test_unlike_lines_of_common_words_hardly_meet(spark):
+    """Made-up lines that draw their words from a short list, so that many share short runs of letters, and one changed copy."""
+    rng = random.Random(7)
+    words = sentence(rng, 60).split()
+    lines = [" ".join(rng.choices(words, k=30)) for _ in range(2000)]
+    lines.append(lines[0].replace(" ", " x", 1))
+    hashes = [row[0][0] for row in line_dedup.line_hashes(lines)]
+    met = line_dedup.lines_that_meet(spark.createDataFrame([(i, h["size"], h["keys"]) for i, h in enumerate(hashes)], "node long, size int, keys binary"))
+    centres = {}
+    for r in met.collect():
+        centres.setdefault(r["centre"], set()).add(r["node"])
+    assert any({0, 2000} <= nodes for nodes in centres.values())
+    assert sum(map(len, centres.values())) < len(lines)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffles():
         return set(glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))
