@@ -22,7 +22,7 @@ from loanlake.llm.arrow import with_text_columns
 from loanlake.llm.groups import groups_that_meet
 from loanlake.llm.ngram_join import meeting_links
 from loanlake.llm.shingles import mixed, shingles, words_by_text
-from loanlake.llm.storage import stored
+from loanlake.llm.storage import stored, working_tables
 
 #: The similarity that links two documents, in percent.
 PERCENT = 80
@@ -102,26 +102,30 @@ def links_of_meeting(met: pa.Table) -> pa.Table:
     return meeting_links(met, bag_items, PERCENT)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, fixed: bool = False) -> DataFrame:
     """The class of near copies that each document belongs to, and whether it stays.
 
     ``docs`` has row_id (unique; may be generated in the plan), doc_id and text. Returns
     row_id, doc_id, class_id (the doc_id that stays), class_size and kept. The document with
     the least id stays, null ids last. Texts without a word are never copies of each other.
+    If ``docs`` is ``fixed``, so that a row has the same id each time, its texts are read again
+    instead of being stored once more.
     """
-    drawn = stored(with_text_columns(docs.select("row_id", F.col("doc_id").cast("long"), F.col("text").cast("string")),
-                                     sketches, SKETCH), "sketches")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
-    copies = stored(drawn.where("digest is not null").groupBy("digest").agg(
-        F.min(order).alias("first"), F.count("*").alias("n"), F.min(F.struct("row_id", "bands")).alias("node"))
-        .select("digest", "first", "n", F.col("node.row_id").alias("node"), "node.bands"), "copies")
-    # One document stands for all with the same bag of word runs.
-    groups = groups_that_meet(copies.select(F.explode("bands").alias("key"), "node"),
-                              drawn.select(F.col("row_id").alias("node"), "body"), links_of_meeting, BLOCK)
-    placed = stored(copies.drop("bands").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
-    classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
-    verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")
-    return drawn.select("row_id", "doc_id", "digest").join(verdict, "digest", "left").select(
-        "row_id", "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
-        F.coalesce(F.col("first.row_id") == F.col("row_id"), F.lit(True)).alias("kept"))
+    with working_tables(docs.sparkSession):
+        texts = docs.select("row_id", F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        # Without a body, the last field is left out.
+        drawn = stored(with_text_columns(texts, sketches, SKETCH.remove(2) if fixed else SKETCH), "sketches")
+        bodies = texts.select(F.col("row_id").alias("node"), F.col("text").alias("body")) if fixed else drawn.select(F.col("row_id").alias("node"), "body")
+        order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+        copies = stored(drawn.where("digest is not null").groupBy("digest").agg(
+            F.min(order).alias("first"), F.count("*").alias("n"), F.min(F.struct("row_id", "bands")).alias("node"))
+            .select("digest", "first", "n", F.col("node.row_id").alias("node"), "node.bands"), "copies")
+        # One document stands for all with the same bag of word runs.
+        groups = groups_that_meet(copies.select(F.explode("bands").alias("key"), "node"), bodies, links_of_meeting, BLOCK)
+        placed = stored(copies.drop("bands").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "copies")
+        classes = placed.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_size"))
+        verdict = stored(placed.select("digest", "root").join(classes, "root").select("digest", "first", "class_size"), "classes")
+        return stored(drawn.select("row_id", "doc_id", "digest").join(verdict, "digest", "left").select(
+            "row_id", "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+            F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
+            F.coalesce(F.col("first.row_id") == F.col("row_id"), F.lit(True)).alias("kept")), "verdicts", last=True)

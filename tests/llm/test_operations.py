@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from loanlake.llm import (bpe, exact_dedup, html_text, language, licences, line_dedup, near_dedup, packing, quality,
                           sharding, storage)
+from loanlake.session import shared_dir
 
 SCHEMA = "doc_id long, text string, kept string, lang string"
 
@@ -239,6 +240,27 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert written.count() == 1000
 
 
+def test_working_tables_are_freed(spark, docs):
+    """Of the tables stored on the way, only those that the result reads are left."""
+    def tables():
+        return {os.path.basename(os.path.dirname(path)) for path in glob.glob(f"{runs}/*/*")}
+
+    runs = f"{shared_dir(spark).removeprefix('file:')}/loanlake-runs"
+    with storage.working_tables(spark):
+        gone, kept = (storage.stored(spark.range(3), name, last=name == "kept-trial") for name in ("gone-trial", "kept-trial"))
+        assert gone.count() == 3 and {"gone-trial", "kept-trial"} <= tables()
+    assert kept.count() == 3 and "gone-trial" not in tables()
+    before = set(glob.glob(f"{runs}/*/*"))
+    line_dedup.without_repeated_lines(docs).count()
+    near_dedup.near_duplicates(docs.withColumn("row_id", F.monotonically_increasing_id())).count()
+    assert sorted(path.split("/")[-2] for path in set(glob.glob(f"{runs}/*/*")) - before) == ["documents", "removed-lines", "verdicts"]
+
+
+def test_near_copies_with_fixed_row_ids(docs):
+    rows = storage.with_row_ids(docs).select("row_id", "document.doc_id", "document.text")
+    assert sorted(map(str, near_dedup.near_duplicates(rows, fixed=True).collect())) == sorted(map(str, near_dedup.near_duplicates(rows).collect()))
+
+
 def test_meeting_links_what_comparing_all_pairs_links():
     """Made-up lines in families of changed copies; each link must hold and no group may be missed."""
     rng, lines = random.Random(5), ["x", "é", "xy"]
