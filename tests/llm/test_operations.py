@@ -261,6 +261,17 @@ def test_near_copies_with_fixed_row_ids(docs):
     assert sorted(map(str, near_dedup.near_duplicates(rows, fixed=True).collect())) == sorted(map(str, near_dedup.near_duplicates(rows).collect()))
 
 
+def test_edits_of_many_pairs_at_once():
+    """Made-up pairs of up to 90 letters, some of them unlike, compared with counting the edits of each."""
+    rng = random.Random(12)
+    for letters in ("abcé", "abж"):
+        for _ in range(60):
+            left = ["".join(rng.choices(letters, k=rng.randint(20, 90))) for _ in range(12)]
+            right = [a[:9] + rng.choice(letters) * rng.randint(0, 3) + a[rng.randint(9, 13):] if rng.random() < 0.7 else a[::-1] for a in left]
+            most = np.array([abs(len(a) - len(b)) + rng.randint(0, 9) for a, b in zip(left, right)])
+            assert line_dedup.pairs_within_edits(left, right, most).tolist() == [edits(a, b) <= k for a, b, k in zip(left, right, most)]
+
+
 def test_meeting_links_what_comparing_all_pairs_links():
     """Made-up lines in families of changed copies; each link must hold and no group may be missed."""
     rng, lines = random.Random(5), ["x", "é", "xy"]
