@@ -32,6 +32,6 @@ def greatest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     The maximum of a struct is a partial aggregate: however many rows a key has, each task
     passes on one of them.
     """
-    rest = [c for c in df.columns if c not in key]
-    best = F.max(F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)], *rest)).alias("_best")
+    rest = [c for c in df.columns if c not in [*key, *order]]
+    best = F.max(F.struct(*order, *rest)).alias("_best")
     return df.groupBy(*key).agg(best).select(*[F.col(c) if c in key else F.col("_best")[c].alias(c) for c in df.columns])
