application_velocity: combine equal times before the running totals

Symptom: Counting each customer's recent applications shuffled many times the size of its input.
Evidence: Every application was turned into three changes with six figures each, and these were grouped, sorted into blocks and dealt once more for the running totals: 3.8 million rows and about 115 MB each time over 0.03 GB. Grouping came after the rows were tripled and merged under 1 percent of them.
Fix: Applications of a customer at the same second are combined first, and only then turned into changes that carry one count, one amount and their kind. Running totals deal the stored rows before the columns to add up are worked out, and look at other blocks only for groups that cross a border.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1176 s, shuffle 5.87 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.34 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 5854 -> 4670 s, shuffle 33.80 -> 22.60 GB, spill 13.63 -> 6.76 GB, read 9.28 -> 7.67 GB, longest task 79 -> 63 s, peak JVM execution memory of a task 906 -> 1208 MB; with hot keys, at 1 GB of input CPU 1569 -> 1142 s, shuffle 5.87 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.34 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -302,23 +302,23 @@ def recent_applications(latest: DataFrame) -> DataFrame:
     moment are running totals. An application of exactly that age no longer counts.
     """
     rows = latest.where(F.col("customer_id").isNotNull()).select("application_id", "customer_id", "event_ts", "requested_amount")
-    amount, known = F.coalesce(F.col("requested_amount").cast("long"), F.lit(0)), F.col("requested_amount").isNotNull().cast("long")
-    windows = {"24h": "INTERVAL 24 HOURS", "7d": "INTERVAL 168 HOURS"}
-    changes = [(F.col("event_ts"), {w: 1 for w in windows})] + [
-        (F.col("event_ts") + F.expr(length), {w: -1}) for w, length in windows.items()]
-    figures = {f"{name}_{w}": (value, w) for w in windows for name, value in (("n", F.lit(1)), ("amount", amount), ("known", known))}
-    moments = rows.select("customer_id", F.explode(F.array(*[
-        F.struct(at.alias("moment"), F.lit(sign.get("24h", 0) + sign.get("7d", 0) > 0).alias("applies"),
-                 *[(value * sign.get(w, 0)).cast("long").alias(name) for name, (value, w) in figures.items()])
-        for at, sign in changes])).alias("c")).select("customer_id", "c.*")
     # Equal times of a customer are one moment, which also bounds what a busy customer sends.
-    moments = moments.groupBy("customer_id", "moment").agg(F.max("applies").alias("applies"), *[F.sum(n).alias(n) for n in figures])
-    totals = with_running_totals(in_blocks(moments, "customer_id", ["moment"]), "customer_id", ["moment"],
-                                 {f"total_{n}": n for n in figures}).where("applies").withColumnRenamed("moment", "event_ts")
-    return rows.join(totals, ["customer_id", "event_ts"]).select(
-        "application_id", "customer_id", "event_ts",
-        *[c for w in windows for c in (F.col(f"total_n_{w}").alias(f"applications_{w}"),
-                                       F.when(F.col(f"total_known_{w}") > 0, F.col(f"total_amount_{w}")).alias(f"requested_amount_{w}"))])
+    times = rows.groupBy("customer_id", "event_ts").agg(
+        F.count("*").alias("n"), F.sum("requested_amount").alias("amount"), F.count("requested_amount").alias("known"))
+    # The kinds of change are numbered as they count at one moment: what leaves a window goes first.
+    windows = {"24h": (1, "INTERVAL 24 HOURS"), "7d": (2, "INTERVAL 168 HOURS")}
+    added = 3
+    changes = [F.struct((F.col("event_ts") + F.expr(length)).alias("moment"), F.lit(kind).alias("change")) for kind, length in windows.values()]
+    changes.append(F.struct(F.col("event_ts").alias("moment"), F.lit(added).alias("change")))
+    moments = times.withColumn("c", F.explode(F.array(*changes))).select("customer_id", "c.*", "n", "amount", "known")
+    figures = {f"{name}_{w}": F.when(F.col("change") == added, F.col(name)).when(F.col("change") == kind, -F.col(name))
+               for w, (kind, _) in windows.items() for name in ("n", "amount", "known")}
+    order = ["moment", "change"]
+    totals = with_running_totals(in_blocks(moments, "customer_id", order), "customer_id", order, figures).where(F.col("change") == added)
+    recent = totals.select("customer_id", F.col("moment").alias("event_ts"), *[c for w in windows for c in (
+        F.col(f"n_{w}").alias(f"applications_{w}"),
+        F.when(F.col(f"known_{w}") > 0, F.col(f"amount_{w}")).alias(f"requested_amount_{w}"))])
+    return rows.drop("requested_amount").join(recent, ["customer_id", "event_ts"]).select("application_id", *recent.columns)
 
 
 def merged_sums(sums: DataFrame) -> DataFrame:

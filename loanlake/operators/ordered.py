@@ -50,14 +50,14 @@ def with_neighbour(blocks: DataFrame, group: str, order: list[str], columns: lis
 
 def with_running_totals(blocks: DataFrame, group: str, order: list[str], totals: dict[str, str | Column]) -> DataFrame:
     """Add the sum of each column over the group's rows up to and including this one, as {name: column}."""
-    parts = blocks.select("*", *[(F.col(c) if isinstance(c, str) else c).alias(f"_{n}") for n, c in totals.items()])
+    sums = [F.sum(c).alias(f"_{n}") for n, c in totals.items()]
     # Only the first and the last group of a block can go on in another one.
     ends = blocks.groupBy(BLOCK).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
-    sums = (parts.groupBy(BLOCK, group).agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in totals])
-            .join(F.broadcast(ends), BLOCK).where(F.array_contains("_ends", F.col(group))))
+    crossing = blocks.join(F.broadcast(ends), BLOCK).where(F.array_contains("_ends", F.col(group))).groupBy(BLOCK, group).agg(*sums)
     before = Window.partitionBy(group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(BLOCK, group, *[F.sum(f"_{n}").over(before).alias(f"_before_{n}") for n in totals])
+    carried = crossing.select(BLOCK, group, *[F.sum(f"_{n}").over(before).alias(f"_before_{n}") for n in totals])
     up_to = _inside(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = parts.select("*", *[F.sum(f"_{n}").over(up_to).alias(n) for n in totals])
+    # Rows are dealt before the columns to add up are worked out, so that these need not travel.
+    inside = blocks.repartition(BLOCK, group).select("*", *[F.sum(c).over(up_to).alias(n) for n, c in totals.items()])
     return inside.join(F.broadcast(carried), [BLOCK, group], "left").select(
         *blocks.columns, *[(F.coalesce(n, F.lit(0)) + F.coalesce(f"_before_{n}", F.lit(0))).alias(n) for n in totals])

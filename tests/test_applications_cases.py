@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from loanlake.operators import applications as apps
-from loanlake.operators import dashboard, quality
+from loanlake.operators import dashboard, ordered, quality
 from tests.rows import application, applications_frame
 
 
@@ -156,6 +157,37 @@ def test_latest_version_and_repeats(spark):
     assert (rep.rows_count, rep.distinct_rows, rep.files_count) == (4, 2, 2)
 
 
+def test_recent_applications_equal_a_plain_loop(spark):
+    draw = random.Random(5)
+    start, hour = dt.datetime(2026, 5, 1), dt.timedelta(hours=1)
+    # Times a whole number of hours apart often meet the exact ends of both windows, and each other.
+    rows = [(f"app{i}", draw.choice(["busy"] * 6 + ["b", "c", "", None]), start + hour * 12 * draw.randrange(60), draw.choice([None, 0, -5, 100, 2 ** 31 - 1]))
+            for i in range(400)] + [("alone", "d", start, None)]
+    latest = spark.createDataFrame(rows, "application_id string, customer_id string, event_ts timestamp, requested_amount int")
+    want = {}
+    for app, customer, at, _ in rows:
+        if customer is not None:
+            want[app] = (customer, at)
+            for length in (24, 168):
+                recent = [r[3] for r in rows if r[1] == customer and at - length * hour < r[2] <= at]
+                known = [v for v in recent if v is not None]
+                want[app] += (len(recent), sum(known) if known else None)
+    found = apps.recent_applications(latest)
+    assert found.columns == ["application_id", "customer_id", "event_ts", "applications_24h", "requested_amount_24h",
+                             "applications_7d", "requested_amount_7d"]
+    assert sorted(map(tuple, found.collect())) == sorted((app, *figures) for app, figures in want.items())
+
+
+def test_times_of_a_customer_are_combined_before_moments_are_made(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(apps, "in_blocks", lambda moments, *by: dealt.append(moments) or ordered.in_blocks(moments, *by))
+    rows = [(f"app{i}", "a", dt.datetime(2026, 5, 1), 1) for i in range(5)]
+    assert apps.recent_applications(spark.createDataFrame(
+        rows, "application_id string, customer_id string, event_ts timestamp, requested_amount int")).count() == 5
+    plan = dealt[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_direct_rounded_means_equal_the_sum_path(spark):
     from collections import Counter
 

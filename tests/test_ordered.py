@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from loanlake.operators.ordered import BLOCK, in_blocks, with_neighbour, with_running_totals
 
 
@@ -30,6 +32,15 @@ def test_large_groups_span_blocks_and_equal_plain_loops(spark):
             assert found[row[2]] == (after, group[k - 1][2] if k else None, total)
 
 
+def test_columns_to_add_up_do_not_travel(spark):
+    blocks = in_blocks(spark.createDataFrame([("a", 1, 2), ("a", 2, 3)], "g string, t int, v int"), "g", ["t"])
+    got = with_running_totals(blocks, "g", ["t"], {"twice": F.col("v") * 2})
+    assert sorted(r.twice for r in got.collect()) == [4, 10]
+    plan = got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert "Relation" in plan[dealt + 1]
+
+
 def test_no_rows(spark):
     blocks = in_blocks(spark.createDataFrame([], "g string, t int"), "g", ["t"])
     assert with_running_totals(with_neighbour(blocks, "g", ["t"], ["t"], "n"), "g", ["t"], {"s": "t"}).count() == 0
