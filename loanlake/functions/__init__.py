@@ -8,12 +8,12 @@ from loanlake.functions.decisions import approval_ratio, decision_flags, risk_ba
 from loanlake.functions.rounding import (
     exact_double_mean, mean_of_rounded_means, rounded_int_mean, rounded_ratio_mean,
 )
-from loanlake.functions.text import strip_unicode_space
+from loanlake.functions.text import row_digest, strip_unicode_space
 
 __all__ = [
     "blank_to_null", "parse_bool", "parse_int32", "parse_int64",
     "event_date", "event_month", "hour_of_day", "parse_iso_timestamp", "parse_timestamp",
     "STRICT_TIME_PATTERN", "approval_ratio", "decision_flags", "risk_band",
     "exact_double_mean", "mean_of_rounded_means", "rounded_int_mean", "rounded_ratio_mean",
-    "strip_unicode_space",
+    "row_digest", "strip_unicode_space",
 ]

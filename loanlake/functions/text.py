repeated_application_ids: deal digests instead of whole rows

Symptom: Finding application ids on several rows shuffled several times the size of the input, though few ids repeat.
Evidence: To count the different rows of each id, every clean row was dealt with all its 14 fields: 115 of the 190 MB that a run over 0.03 GB shuffled.
Fix: Each row is reduced to 16 bytes of its SHA-256 before rows are told apart. Lengths and nulls are part of what is digested, so that values which moved to another field still count as different. Two different rows of one id would only be taken for equal if these 128 bits agreed by chance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 579 s, shuffle 1.98 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 2444 -> 2329 s, shuffle 11.95 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 653 -> 570 s, shuffle 1.96 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -14,3 +14,14 @@ def strip_unicode_space(c: Column | str) -> Column:
     """Remove white space from both ends of the text; the inside is untouched."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(c, _EDGE_SPACE, "")
+
+
+def row_digest(*columns: str) -> Column:
+    """16 bytes that tell rows of any values apart, as the start of their SHA-256.
+
+    Every value follows its length in bytes and a null has the length -1, so that values
+    which only stand in other columns, or are split otherwise, give another digest.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    row = F.concat_ws(" ", *[part for t in texts for part in (F.coalesce(F.octet_length(t), F.lit(-1)), t)])
+    return F.substring(F.unhex(F.sha2(row, 256)), 1, 16)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions import (
     approval_ratio, blank_to_null, decision_flags, event_date, event_month, parse_bool,
-    parse_int32, parse_timestamp,
+    parse_int32, parse_timestamp, row_digest,
 )
 from loanlake.functions.rounding import rounded_mean_of_sums
 from loanlake.operators.generic import greatest_rows
@@ -249,7 +249,8 @@ def repeated_application_ids(clean: DataFrame) -> DataFrame:
     """Ids on two or more clean rows, telling exact re-deliveries from resubmissions.
 
     ``distinct_rows`` counts distinct 14-field rows (nulls equal): first the distinct
-    (id, row) pairs are found, then counted per id, so no group is ever collected.
+    (id, row) pairs are found, then counted per id, so no group is ever collected. Most ids
+    have one row only, hence a digest stands for the row where the pairs are dealt.
     """
     rows_per_id = clean.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("rows_count"),
@@ -257,7 +258,8 @@ def repeated_application_ids(clean: DataFrame) -> DataFrame:
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
     ).filter(F.col("rows_count") >= 2)
-    variants = (clean.select(*APPLICATION_COLUMNS).distinct()
+    fields = [c for c in APPLICATION_COLUMNS if c != "application_id"]
+    variants = (clean.select("application_id", row_digest(*fields).alias("digest")).distinct()
                 .groupBy("application_id").agg(F.count(F.lit(1)).alias("distinct_rows")))
     return (rows_per_id.join(variants, "application_id")
             .select("application_id", "rows_count", "distinct_rows", "files_count",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -157,6 +158,23 @@ def test_latest_version_and_repeats(spark):
     assert (rep.rows_count, rep.distinct_rows, rep.files_count) == (4, 2, 2)
 
 
+def test_repeats_tell_rows_apart_by_every_field(spark):
+    # Made-up values that look alike once they are joined, moved to another field or left out.
+    variants = [{}, {"customer_id": None}, {"customer_id": "-1"}, {"customer_id": "a b", "product_type": "c"},
+                {"customer_id": "a", "product_type": "b c"}, {"customer_id": "a 1 b", "product_type": None},
+                {"customer_id": "a", "product_type": "b"}, {"customer_id": "A", "product_type": "b"},
+                {"requested_amount": None, "term_months": "5"}, {"requested_amount": "5", "term_months": None},
+                {"employee_review_flag": None}, {"event_time": "2026-05-01 10:00:01"}]
+    rows = [application(i, **v) for i, v in enumerate(variants)] + [application(99, source_file="other", **v) for v in variants[:4]]
+    rows += [application(1, application_id="twice")] * 2 + [application(1, application_id="once")]
+    found = apps.repeated_application_ids(apps.clean_applications(enriched(spark, rows)))
+    assert {r.application_id: (r.rows_count, r.distinct_rows, r.files_count) for r in found.collect()} == {
+        "app_202605_000000001": (16, 12, 2), "twice": (2, 1, 1)}
+    # Whole rows are never dealt by key.
+    keys = re.findall(r"Aggregate \[(.*?)\]", found._jdf.queryExecution().optimizedPlan().toString())
+    assert len(keys) == 3 and all(k.count("#") <= 2 for k in keys)
+
+
 def test_recent_applications_equal_a_plain_loop(spark):
     draw = random.Random(5)
     start, hour = dt.datetime(2026, 5, 1), dt.timedelta(hours=1)
